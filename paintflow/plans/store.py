@@ -26,10 +26,18 @@ LOG_SCHEMA = "version long, table_name string, mode string, path string, meta st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in spark.checkpoint.dir."""
-    d = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in spark.checkpoint.dir.
+
+    Only when the session has none, one is set under the session's warehouse
+    folder (spark.sql.warehouse.dir), the other location a cluster configures
+    as shared storage.
+    """
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir (a shared folder) to run stored jobs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
+        d = sc.getCheckpointDir()
     return d.rstrip("/")
 
 
