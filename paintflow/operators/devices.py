@@ -191,7 +191,7 @@ def init_positions(positions: DataFrame, current: DataFrame, as_of) -> DataFrame
 # Dictionaries and orders ----------------------------------------------------
 
 
-def _last_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
+def last_per_key(batch: DataFrame, key: str, order_col: str) -> DataFrame:
     cols = [c for c in batch.columns if c not in (key, order_col)]
     g = batch.groupBy(key).agg(F.max_by(F.struct(*cols), order_col).alias("_r"))
     return g.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
@@ -210,7 +210,7 @@ def upsert_dictionary(target: DataFrame, batch: DataFrame, key: str, as_of, fiel
         b = b.withColumn("description", F.coalesce("description", F.lit("")))
     if "sort_order" in b.columns:
         b = b.withColumn("sort_order", F.coalesce("sort_order", F.lit(0)))
-    b = _last_per_key(b.select(key, *fields, order_col), key, order_col)
+    b = last_per_key(b.select(key, *fields, order_col), key, order_col)
     at = F.lit(as_of).cast("timestamp")
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns])
     j = t.join(b, t[f"t_{key}"] == b[key], "full_outer")
@@ -243,7 +243,7 @@ ORDER_FIELDS = (
 def upsert_project_orders(target: DataFrame, batch: DataFrame, as_of, order_col: str = "batch_order") -> DataFrame:
     """Upsert orders by project_vehicle_no: order fields overwritten, created_at kept."""
     key = "project_vehicle_no"
-    b = _last_per_key(batch.select(key, *ORDER_FIELDS, order_col), key, order_col)
+    b = last_per_key(batch.select(key, *ORDER_FIELDS, order_col), key, order_col)
     at = F.lit(as_of).cast("timestamp")
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in target.columns])
     j = t.join(b, t[f"t_{key}"] == b[key], "full_outer")
