@@ -19,6 +19,8 @@ table as applying them at once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,28 +62,51 @@ _NUMBER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Parse every landed message once; keep the fields the later steps need.
 
-    Adds: is_object, type, has_tag, raw_tag, value, value_is_number, ts.
+    Adds: is_object, type, raw_tag, value, value_is_number, ts, has_value.
+    The parse is projected on its own so that it runs once per row: the
+    parsed variant is referenced by many later expressions, and the optimizer
+    does not inline an expensive expression into several consumers.
     """
-    v = F.try_parse_json("message")
-    tag_v = F.try_variant_get(v, "$.tag", "variant")
-    value_v = F.try_variant_get(v, "$.value", "variant")
-    ts_v = F.try_variant_get(v, "$.ts", "variant")
-    value_kind = F.schema_of_variant(value_v)
+    parsed = raw.select(
+        "seq", "received_at", "message",
+        F.try_parse_json("message").alias("_v"),
+    )
+    fields = parsed.select(
+        "seq", "received_at",
+        (F.col("_v").isNotNull() & F.regexp_like(F.col("message"), F.lit(r"^\s*\{"))).alias("is_object"),
+        F.try_variant_get("_v", "$.type", "string").alias("_type"),
+        F.try_variant_get("_v", "$.tag", "variant").alias("_tag"),
+        F.try_variant_get("_v", "$.value", "variant").alias("_value"),
+        F.try_variant_get("_v", "$.ts", "variant").alias("_ts"),
+    )
+    kinds = fields.select(
+        "seq", "received_at", "is_object", "_type", "_tag", "_value", "_ts",
+        F.schema_of_variant("_tag").alias("_tag_kind"),
+        F.schema_of_variant("_value").alias("_value_kind"),
+        F.schema_of_variant("_ts").alias("_ts_kind"),
+    )
+    # Parse metrics (messages seen, JSON objects among them). The observation
+    # also keeps filters on the parsed fields from being pushed below the
+    # parse, where they would re-parse each message once per referenced field.
+    kinds = kinds.observe(
+        f"message_parse_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(F.col("is_object")).alias("json_objects"),
+    )
+    obj = F.col("is_object")
+    value_kind = F.col("_value_kind")
     is_number = value_kind.isin(*_NUMBER_KINDS) | value_kind.startswith("DECIMAL")
-    is_object = v.isNotNull() & F.regexp_like(F.col("message"), F.lit(r"^\s*\{"))
-    raw_tag = F.when(F.schema_of_variant(tag_v) == "STRING", tag_v.cast("string"))
-    value = F.when(value_v.isNull() | (value_kind == "VOID"), F.lit("")).otherwise(value_v.cast("string"))
-    ts = F.when(F.schema_of_variant(ts_v) == "STRING", ts_v.cast("string")).otherwise(F.lit(""))
-    return raw.select(
+    present = F.col("_value").isNotNull() & (value_kind != "VOID")
+    return kinds.select(
         "seq",
         "received_at",
-        is_object.alias("is_object"),
-        F.when(is_object, F.try_variant_get(v, "$.type", "string")).alias("type"),
-        F.when(is_object, raw_tag).alias("raw_tag"),
-        F.when(is_object, value).alias("value"),
-        F.coalesce(is_object & is_number, F.lit(False)).alias("value_is_number"),
-        F.when(is_object, ts).alias("ts"),
-        F.when(is_object, value_v.isNotNull() & (value_kind != "VOID")).alias("has_value"),
+        F.coalesce(obj, F.lit(False)).alias("is_object"),
+        F.when(obj, F.col("_type")).alias("type"),
+        F.when(obj & (F.col("_tag_kind") == "STRING"), F.col("_tag").cast("string")).alias("raw_tag"),
+        F.when(obj, F.when(present, F.col("_value").cast("string")).otherwise(F.lit(""))).alias("value"),
+        F.coalesce(obj & is_number, F.lit(False)).alias("value_is_number"),
+        F.when(obj, F.when(F.col("_ts_kind") == "STRING", F.col("_ts").cast("string")).otherwise(F.lit(""))).alias("ts"),
+        F.when(obj, present).alias("has_value"),
     )
 
 
