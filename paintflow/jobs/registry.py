@@ -30,3 +30,7 @@ def stranded_bodies(spark: SparkSession, tables_dir: str, as_of=None, hours: flo
     w = Warehouse(spark, tables_dir)
     at = as_of if as_of is not None else w.passes.agg(F.max("date_evt")).scalar()
     return registry.stranded_bodies(w.registry, at, hours)
+
+
+def station_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return registry.station_throughput(Warehouse(spark, tables_dir).passes)

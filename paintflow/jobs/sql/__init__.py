@@ -15,7 +15,8 @@ _REF = re.compile(r"@([a-z0-9_]+)@")
 
 
 def available() -> list[str]:
-    return sorted(p.stem for p in _DIR.glob("*.sql"))
+    """Queries with reference SQL (files starting with '_' are shared parts)."""
+    return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
 def reference_sql(name: str) -> str:

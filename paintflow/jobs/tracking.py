@@ -123,3 +123,8 @@ def position_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 def position_at_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tracking(spark, tables_dir)
     return trk.position_at_inspection(t.detections, t.applied_telegrams, t.positions)
+
+
+def carrier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tracking(spark, tables_dir)
+    return trk.carrier_changes(t.routed(dedupe=True), t.positions)

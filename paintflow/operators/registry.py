@@ -207,3 +207,19 @@ def stranded_bodies(registry: DataFrame, as_of, hours: float = 24) -> DataFrame:
         .select("vehicle_id", "retention_checkpoint_station", "retention_checkpoint_pass_at", dwell.alias("dwell_hours"))
         .where(F.col("dwell_hours") >= hours)
     )
+
+
+def station_throughput(passes: DataFrame) -> DataFrame:
+    """Per read/write station and shop day: passes, distinct bodies and empty-skid passes.
+
+    Copies of a pass (same id) count once. A body counts when the pass is not
+    an empty skid and its body id is not blank.
+    """
+    p = passes.select("id", "rw_station_id", "date_evt", "skid_is_empty", "body_id").dropDuplicates(["id"])
+    empty = F.coalesce(F.col("skid_is_empty") == 1, F.lit(False))
+    body = F.when(~empty & (F.trim("body_id") != ""), F.col("body_id"))
+    return p.groupBy("rw_station_id", F.to_date("date_evt").alias("day")).agg(
+        F.count(F.lit(1)).alias("passes"),
+        F.countDistinct(body).alias("bodies"),
+        F.count_if(empty).alias("empty_skid_passes"),
+    )

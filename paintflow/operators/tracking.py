@@ -188,7 +188,7 @@ def decode_body_telegrams(routed: DataFrame) -> DataFrame:
 def carrier_ts_instant() -> "F.Column":
     ok = F.coalesce(F.regexp_like(F.col("ts"), F.lit(CARRIER_TS_PATTERN)), F.lit(False))
     # The cast reads the trailing 'Z' as UTC, whatever the session zone is.
-    return F.when(ok, F.col("ts").cast("timestamp"))
+    return F.when(ok, F.col("ts").try_cast("timestamp"))
 
 
 def with_update_time(routed: DataFrame) -> DataFrame:
@@ -386,65 +386,100 @@ def occupancy_stats(positions: DataFrame) -> DataFrame:
 # History-based queries ------------------------------------------------------
 
 
+def mark_run_starts(df: DataFrame, key: str, seq: str, value: str, slice_col: str) -> DataFrame:
+    """Flag `_start` on rows whose value differs from the previous row of their key.
+
+    Rows are ordered by `seq` within each key. The comparison runs in two
+    levels so that a key holding a large share of the rows is split over many
+    tasks: a window per (key, slice) finds changes inside a slice, and one
+    summary row per slice (its first and last value) is stitched per key to
+    decide the first row of each slice. Slices must follow the seq order.
+    """
+    in_slice = Window.partitionBy(key, slice_col).orderBy(seq)
+    t = df.withColumn("_prev", F.lag(value).over(in_slice)).withColumn("_rn", F.row_number().over(in_slice))
+    slices = df.groupBy(key, slice_col).agg(F.max_by(value, seq).alias("_last_value"))
+    by_key = Window.partitionBy(key).orderBy(F.asc_nulls_first(slice_col))
+    slices = slices.select(
+        key, slice_col,
+        F.lag("_last_value").over(by_key).alias("_prev_slice_value"),
+        F.lag(F.lit(1)).over(by_key).isNotNull().alias("_has_prev_slice"),
+    )
+    t = t.join(slices, [key, slice_col], "left")
+    first_in_slice = F.col("_rn") == 1
+    prev = F.when(first_in_slice, F.col("_prev_slice_value")).otherwise(F.col("_prev"))
+    has_prev = F.when(first_in_slice, F.col("_has_prev_slice")).otherwise(F.lit(True))
+    starts = ~has_prev | ~F.col(value).eqNullSafe(prev)
+    return t.withColumn("_start", starts).drop("_prev", "_rn", "_prev_slice_value", "_has_prev_slice")
+
+
+def assign_runs(marked: DataFrame, key: str, seq: str, slice_col: str) -> DataFrame:
+    """Add `_run`: the seq of the latest run start at or before each row (same two levels)."""
+    in_slice = Window.partitionBy(key, slice_col).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    t = marked.withColumn("_in", F.max(F.when(F.col("_start"), F.col(seq))).over(in_slice))
+    last = marked.groupBy(key, slice_col).agg(F.max(F.when(F.col("_start"), F.col(seq))).alias("_ls"))
+    by_key = Window.partitionBy(key).orderBy(F.asc_nulls_first(slice_col)).rowsBetween(Window.unboundedPreceding, -1)
+    last = last.select(key, slice_col, F.max("_ls").over(by_key).alias("_carry"))
+    t = t.join(last, [key, slice_col], "left")
+    return t.withColumn("_run", F.coalesce("_in", "_carry")).drop("_in", "_carry")
+
+
 def position_dwell_times(telegrams: DataFrame) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
     One row per stay with its arrival, the next stay's arrival as departure,
     the dwell in seconds (NULL while open) and the telegram count. `telegrams`
-    must hold one row per message (copies removed).
-
-    Runs are found in two levels so that a tag with a very large share of
-    the messages is still split over many tasks: first within (tag, day)
-    slices, then the slices' boundaries are stitched with a per-tag window
-    over one summary row per slice.
+    must hold one row per message (copies removed). Slices are calendar days
+    of received_at, so the hot tag of a line is spread over its days.
     """
     t = telegrams.select(
         F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id",
         F.to_date(F.col("received_at")).alias("_slice"),
     )
-    in_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
-    t = t.withColumn("_prev", F.lag("vehicle_id").over(in_slice)).withColumn(
-        "_rn", F.row_number().over(in_slice)
-    )
-    # Per slice: first and last vehicle id; stitched to find whether a slice's first row starts a stay.
-    slices = t.groupBy("tag", "_slice").agg(
-        F.min_by("vehicle_id", "seq").alias("_first_vid"), F.max_by("vehicle_id", "seq").alias("_last_vid")
-    )
-    by_tag = Window.partitionBy("tag").orderBy("_slice")
-    slices = slices.withColumn("_prev_slice_vid", F.lag("_last_vid").over(by_tag)).withColumn(
-        "_has_prev_slice", F.lag("_slice").over(by_tag).isNotNull()
-    )
-    t = t.join(slices.select("tag", "_slice", "_prev_slice_vid", "_has_prev_slice"), ["tag", "_slice"], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_slice_vid")).otherwise(F.col("_prev"))
-    has_prev = F.when(F.col("_rn") == 1, F.col("_has_prev_slice")).otherwise(F.lit(True))
-    starts = ~has_prev | ~F.col("vehicle_id").eqNullSafe(prev)
-    t = t.withColumn("_start", starts)
-    # Stay id: seq of the latest start at or before the row; a slice's leading
-    # rows without a start belong to the previous slices' last start.
-    t = t.withColumn("_start_seq", F.max(F.when(F.col("_start"), F.col("seq"))).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-    last_start = t.groupBy("tag", "_slice").agg(F.max(F.when(F.col("_start"), F.col("seq"))).alias("_ls"))
-    last_start = last_start.withColumn(
-        "_carry", F.max("_ls").over(by_tag.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    t = t.join(last_start.select("tag", "_slice", "_carry"), ["tag", "_slice"], "left")
-    t = t.withColumn("_stay", F.coalesce("_start_seq", "_carry"))
-    stays = t.groupBy("tag", "_stay").agg(
+    runs = assign_runs(mark_run_starts(t, "tag", "seq", "vehicle_id", "_slice"), "tag", "seq", "_slice")
+    stays = runs.groupBy("tag", "_run").agg(
         F.min_by("received_at", "seq").alias("arrived_at"),
         F.min_by("vehicle_id", "seq").alias("vehicle_id"),
         F.count(F.lit(1)).alias("telegrams"),
     )
-    # Departure: the next stay's arrival, within (tag, slice of the stay start) then carried across slices.
+    # Departure: the next stay's arrival, inside the day of the stay's start,
+    # else the first arrival of the next day that has one.
     stays = stays.withColumn("_slice", F.to_date("arrived_at"))
-    nxt_in = Window.partitionBy("tag", "_slice").orderBy("_stay")
+    nxt_in = Window.partitionBy("tag", "_slice").orderBy("_run")
     stays = stays.withColumn("_next", F.lead("arrived_at").over(nxt_in))
-    first_of_slice = stays.groupBy("tag", "_slice").agg(F.min_by("arrived_at", "_stay").alias("_fa"))
-    first_of_slice = first_of_slice.withColumn("_next_slice_first", F.lead("_fa").over(by_tag))
-    stays = stays.join(first_of_slice.select("tag", "_slice", "_next_slice_first"), ["tag", "_slice"], "left")
+    firsts = stays.groupBy("tag", "_slice").agg(F.min_by("arrived_at", "_run").alias("_fa"))
+    firsts = firsts.select("tag", "_slice", F.lead("_fa").over(Window.partitionBy("tag").orderBy("_slice")).alias("_next_slice_first"))
+    stays = stays.join(firsts, ["tag", "_slice"], "left")
     left_at = F.coalesce("_next", "_next_slice_first")
     dwell = (F.unix_micros(left_at) - F.unix_micros("arrived_at")) / F.lit(1e6)
     return stays.select("tag", "arrived_at", "vehicle_id", left_at.alias("left_at"), dwell.alias("dwell_seconds"), "telegrams")
 
 
+def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per position: how often its carrier number changed in the messages, and when last.
+
+    The sequence of a position starts with its stored carrier_id, followed by
+    its applied carrier values in seq order; each adjacent pair with different
+    values is a change, stamped with the update time of the message.
+    """
+    r = with_update_time(routed).where(is_applied_carrier())
+    msgs = r.select(F.col("body_tag").alias("tag"), "seq", F.col("value").alias("carrier"), "update_time",
+                    F.to_date("received_at").alias("_slice"))
+    known = positions.select(F.col("tag").alias("_pt")).distinct()
+    msgs = msgs.join(known, msgs["tag"] == known["_pt"], "left_semi")
+    start = positions.select(
+        "tag", F.lit(None).cast("bigint").alias("seq"), F.col("carrier_id").alias("carrier"),
+        F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("date").alias("_slice"),
+    ).withColumn("seq", F.lit(-(2**63)).cast("bigint"))
+    marked = mark_run_starts(start.unionByName(msgs), "tag", "seq", "carrier", "_slice")
+    changes = marked.where(F.col("_start") & (F.col("seq") > F.lit(-(2**63)).cast("bigint")))
+    per = changes.groupBy("tag").agg(F.count(F.lit(1)).alias("changes"), F.max_by("update_time", "seq").alias("last_changed_at"))
+    out = positions.select(F.col("id").alias("position_id"), "tag", F.col("carrier_id").alias("start_carrier_id")).join(per, "tag", "left")
+    return out.select(
+        "position_id", "tag", "start_carrier_id",
+        F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"), "last_changed_at",
+    )
+
+
 def position_at_inspection(detections: DataFrame, telegrams: DataFrame, positions: DataFrame) -> DataFrame:
     """For each inspection, the last telegram of that vehicle at or before the inspection.
 
