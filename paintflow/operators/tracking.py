@@ -506,21 +506,27 @@ def position_at_inspection(detections: DataFrame, telegrams: DataFrame, position
         "history_id",
         "detect_time",
     )
+    # Only telegrams of inspected vehicles take part in the ordering.
+    tel = tel.join(det.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
     u = tel.unionByName(det).withColumn("_day", F.to_date("_t"))
     w = Window.partitionBy("vehicle_id", "_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     u = u.withColumn("_best_in_day", F.max_by("_tel", F.col("_tel.seq")).over(w))
-    day_best = tel.withColumn("_day", F.to_date("_t")).groupBy("vehicle_id", "_day").agg(
+    # One row per (vehicle, day) holding telegrams or inspections: the best
+    # telegram of the day, and the best of all earlier days carried forward.
+    tel_days = tel.withColumn("_day", F.to_date("_t")).groupBy("vehicle_id", "_day").agg(
         F.max_by("_tel", F.col("_tel.seq")).alias("_db")
     )
+    det_days = det.select("vehicle_id", F.to_date("_t").alias("_day"), F.lit(None).cast(tel.schema["_tel"].dataType).alias("_db"))
+    days = tel_days.unionByName(det_days).groupBy("vehicle_id", "_day").agg(F.max_by("_db", F.col("_db.seq")).alias("_db"))
     carry_w = Window.partitionBy("vehicle_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    day_best = day_best.withColumn("_carry", F.max_by("_db", F.col("_db.seq")).over(carry_w))
-    d = u.where(F.col("_kind") == 1).join(day_best.select("vehicle_id", "_day", "_carry"), ["vehicle_id", "_day"], "left")
+    days = days.withColumn("_carry", F.max_by("_db", F.col("_db.seq")).over(carry_w))
+    d = u.where(F.col("_kind") == 1).join(days.select("vehicle_id", "_day", "_carry"), ["vehicle_id", "_day"], "left")
     best = F.when(
         F.col("_carry").isNull() | (F.coalesce(F.col("_best_in_day.seq"), F.lit(-(2**62))) > F.col("_carry.seq")),
         F.col("_best_in_day"),
     ).otherwise(F.col("_carry"))
     d = d.withColumn("_b", best)
-    pos = positions.select(F.col("tag").alias("_ptag"), F.col("id").alias("position_id")).dropDuplicates(["_ptag"])
+    pos = positions.groupBy(F.col("tag").alias("_ptag")).agg(F.min("id").alias("position_id"))
     d = d.join(pos, F.col("_b.tag") == pos["_ptag"], "left")
     return d.select(
         "history_id", "vehicle_id", "detect_time", F.col("_b.tag").alias("tag"), "position_id",
