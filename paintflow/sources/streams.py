@@ -17,9 +17,11 @@ def landed_stream(spark: SparkSession, path: str, schema: str, max_files_per_tri
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    # A glob path lets the same call watch a folder or a single landed file.
+    # A glob path lets the same call watch a folder or a single landed file
+    # (the file source needs a folder unless the path is a pattern).
     glob = path.rstrip("/")
-    glob = glob[:-1] + f"[{glob[-1]}]"
+    if not any(ch in glob for ch in "*?[{"):
+        glob = glob[:-1] + f"[{glob[-1]}]"
     return reader.parquet(glob)
 
 
