@@ -11,6 +11,13 @@ With batch_size=None one run handles every new id in a single pass: both
 source scans are then the range filter `history_id > low`, which Parquet
 statistics prune. With a batch size the run loops over id batches, each one a
 commit of its own, like a job that must bound its work per transaction.
+
+Storage is range-parted: a run writes only the rows it recomputed, ids in
+(low, high], as a new immutable part, and the commit records for every live
+part the id range it is authoritative for (older parts are clipped to ids at
+or below `low`). A refresh therefore costs the size of its batch, not of the
+table. When the part list grows long, or retention deletes rows, the table is
+compacted into one part.
 """
 
 from __future__ import annotations
@@ -32,9 +39,44 @@ SUMMARY_SCHEMA = (
 )
 
 
+MAX_PARTS = 32
+
+
+def summary_parts(store: TableStore) -> list[dict]:
+    return list(store.meta(SUMMARY_TABLE).get("parts", []))
+
+
+def read_summary_parts(spark: SparkSession, parts: list[dict]) -> DataFrame:
+    frames = []
+    for p in parts:
+        df = spark.read.schema(SUMMARY_SCHEMA).parquet(p["path"])
+        cond = F.lit(True)
+        if p.get("lo") is not None:
+            cond = cond & (F.col("history_id") > p["lo"])
+        if p.get("hi") is not None:
+            cond = cond & (F.col("history_id") <= p["hi"])
+        frames.append(df.where(cond))
+    if not frames:
+        return spark.createDataFrame([], SUMMARY_SCHEMA)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def stored_summary(store: TableStore) -> DataFrame:
-    df = store.read(SUMMARY_TABLE, SUMMARY_SCHEMA)
-    return df if df is not None else store.spark.createDataFrame([], SUMMARY_SCHEMA)
+    return read_summary_parts(store.spark, summary_parts(store))
+
+
+def clip_parts(parts: list[dict], low: int) -> list[dict]:
+    """Parts restricted to ids <= low; parts left empty are dropped."""
+    out = []
+    for p in parts:
+        lo, hi = p.get("lo"), p.get("hi")
+        hi = low if hi is None else min(hi, low)
+        if lo is None or lo < hi:
+            out.append({**p, "hi": hi})
+    return out
 
 
 def stored_watermark(store: TableStore) -> tuple[int, str | None]:
@@ -74,21 +116,24 @@ def refresh_defect_summary(
             bounds = new_ids.agg(F.count(F.lit(1)).alias("n"), F.min("history_id").alias("lo"), F.max("history_id").alias("hi")).first()
             high = bounds.hi if batch_size is not None else None
             rows = _recompute(inspections, detail, model_map, low, high if bounds.n else w_id)
-            current = stored_summary(store)
-            merged = defects.upsert_summary(current, rows)
             state = spark.createDataFrame([(w_id, w_time)], "history_id bigint, date_time string").select(
                 "history_id", F.col("date_time").cast("timestamp_ntz")
             ) if store.exists(SUMMARY_TABLE) else None
             wm = defects.summary_watermark(state, None, rows.where(F.col("history_id") > w_id), "from_zero").first()
-            kept = defects.apply_retention(merged, retention, n, months, as_of)
             counts = rows.agg(F.count(F.lit(1)).alias("c"), F.min("history_id").alias("lo"), F.max("history_id").alias("hi")).first()
             run.set(candidate_count=counts.c, upserted_count=counts.c, batch_min_id=counts.lo, batch_max_id=counts.hi,
                     watermark_after=wm.watermark_history_id)
             meta = {"history_id": wm.watermark_history_id, "date_time": wm.watermark_date_time}
-            if retention != "off":
-                report = defects.retention_report(merged, kept).first()
-                meta["retention"] = report.asDict()
-            store.publish({SUMMARY_TABLE: kept}, {SUMMARY_TABLE: meta})
+            part_hi = high if (batch_size is not None and bounds.n) else (None if bounds.n or batch_size is None else w_id)
+            parts = clip_parts(summary_parts(store), low) + [{"path": store.stage(SUMMARY_TABLE, rows), "lo": low, "hi": part_hi}]
+            if retention != "off" or len(parts) > MAX_PARTS:
+                merged = read_summary_parts(spark, parts)
+                kept = defects.apply_retention(merged, retention, n, months, as_of)
+                if retention != "off":
+                    meta["retention"] = defects.retention_report(merged, kept).first().asDict()
+                parts = [{"path": store.stage(SUMMARY_TABLE, kept), "lo": None, "hi": None}]
+            meta["parts"] = parts
+            store.commit({SUMMARY_TABLE: parts[-1]["path"]}, {SUMMARY_TABLE: meta})
         if bounds.n == 0 or batch_size is None:
             break
     return stored_summary(store)

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators import defects
-from paintflow.plans.defect_refresh import SUMMARY_SCHEMA, SUMMARY_TABLE, stored_summary
+from paintflow.plans.defect_refresh import (
+    MAX_PARTS,
+    SUMMARY_SCHEMA,
+    SUMMARY_TABLE,
+    clip_parts,
+    read_summary_parts,
+    stored_summary,
+    summary_parts,
+)
 from paintflow.plans.store import TableStore
 from paintflow.streaming.common import already_applied, run_available
 
@@ -73,7 +81,8 @@ def stream_defect_summary(
             old_pending = store.read(PENDING, PENDING_SCHEMA)
             frames = [counts] if old_pending is None else [counts, old_pending]
             pend = _sum_counts(frames).where(F.col("history_id") > low)
-            current = stored_summary(store)
+            parts = summary_parts(store)
+            current = read_summary_parts(spark, parts)
             # New inspections with every count gathered so far.
             new_rows = defects.attach_model_attributes(
                 ins.join(pend, "history_id", "left").select(
@@ -91,16 +100,26 @@ def stream_defect_summary(
                     if c != "total_defect_count"
                 ]
             ).withColumn("total_defect_count", sum(F.col(c) for c in defects.STATION_COUNTS).cast("int"))
-            upd = upd.select(*defects.SUMMARY_COLUMNS)
-            changed = new_rows.unionByName(upd)
-            summary = defects.upsert_summary(current, changed)
+            changed = new_rows.unionByName(upd.select(*defects.SUMMARY_COLUMNS))
+            late = ins.where(F.col("history_id") <= low).limit(1).count() > 0
+            if late or not parts or len(parts) >= MAX_PARTS:
+                # Compaction (or inspections older than the window): one part for the whole table.
+                path = store.stage(SUMMARY_TABLE, defects.upsert_summary(current, changed))
+                parts = [{"path": path, "lo": None, "hi": None}]
+            else:
+                # Only the window above `low` changes: write it as a new part.
+                window = defects.upsert_summary(current.where(F.col("history_id") > low), changed)
+                path = store.stage(SUMMARY_TABLE, window)
+                parts = clip_parts(parts, low) + [{"path": path, "lo": low, "hi": None}]
+            summary = read_summary_parts(spark, parts)
             placed = summary.select("history_id")
             top = ins.agg(F.max("history_id").alias("h"), F.max_by("date_time", "history_id").alias("t")).first()
             if top.h is not None and top.h > w_id:
                 w_id, w_time = int(top.h), top.t
             still = pend.join(placed, "history_id", "left_anti").where(F.col("history_id") > (w_id - replay if w_id > 0 else 0))
-            m = {"history_id": w_id, "date_time": w_time, "batch_id": batch_id}
-            store.publish({SUMMARY_TABLE: summary, PENDING: still}, {SUMMARY_TABLE: m, PENDING: m})
+            m = {"history_id": w_id, "date_time": w_time, "batch_id": batch_id, "parts": parts}
+            staged = {SUMMARY_TABLE: path, PENDING: store.stage(PENDING, still)}
+            store.commit(staged, {SUMMARY_TABLE: m, PENDING: m})
         finally:
             batch.unpersist()
 

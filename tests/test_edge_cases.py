@@ -238,3 +238,15 @@ def test_padded_serial_and_rework_flags(spark):
     carriers = make(spark, "carrier_types", [])
     over = warehouse.mart_position_current_overview(allp, warehouse.dim_process_area(areas, "2026-01-03"), codes, carriers).first()
     assert over.is_rework is True
+
+
+def test_row_retention_boundary_matches_a_sort(spark):
+    import random
+
+    rng = random.Random(7)
+    for _ in range(4):
+        ids = rng.sample(range(1, 10 ** rng.randint(2, 7)), k=rng.randint(1, 80))
+        df = spark.createDataFrame([(i,) for i in ids], "history_id bigint")
+        for n in (1, 3, len(ids), len(ids) + 2):
+            got = sorted(r[0] for r in defects.retain_last_rows(df, n).collect())
+            assert got == sorted(ids)[-n:] if n <= len(ids) else sorted(ids)

@@ -185,3 +185,14 @@ def test_tag_log_keeps_every_data_change_once(spark, odd):
 
 def test_select_candidates_job_defaults(spark, tiny):
     assert jdef.select_candidates(spark, tiny).where(~F.col("is_new")).count() == 0
+
+
+def test_refresh_writes_only_its_window(spark, tiny):
+    w = Warehouse(spark, tiny)
+    s = store(spark, "t-parts")
+    out = defect_refresh.refresh_defect_summary(spark, s, w.inspections, w.detail, w.model_map, replay=3, batch_size=10)
+    assert_same(spark_rows(out), spark_rows(w.summary), "parted summary")
+    parts = defect_refresh.summary_parts(s)
+    assert len(parts) > 1
+    for p in parts:
+        assert spark.read.parquet(p["path"]).count() <= 10 + 3
