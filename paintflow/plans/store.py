@@ -19,10 +19,13 @@ import datetime as dt
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import namedtuple
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version long, table_name string, mode string, path string, meta string, committed_at timestamp"
+_LogRow = namedtuple("_LogRow", "version table_name mode path meta committed_at")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -47,20 +50,33 @@ def fresh_root(spark: SparkSession, name: str) -> str:
 
 
 class TableStore:
+    """Tables under one root with a commit log.
+
+    One writer per store is assumed (as for the tables it replaces), so the
+    log is read once and then kept in memory, extended by this writer's own
+    commits; `reload()` re-reads it.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/_commits"
+        self._cache: list | None = None
 
     # commit log -----------------------------------------------------------
+    def reload(self) -> None:
+        self._cache = None
+
     def _log(self) -> list:
-        try:
-            rows = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()
-        except Exception as e:  # no log yet: an empty store
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return []
-            raise
-        return sorted(rows, key=lambda r: (r.version, r.table_name))
+        if self._cache is None:
+            try:
+                rows = [tuple(r) for r in self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path).collect()]
+            except Exception as e:  # no log yet: an empty store
+                if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                    raise
+                rows = []
+            self._cache = rows
+        return [_LogRow(*r) for r in sorted(self._cache, key=lambda r: (r[0], r[1]))]
 
     def last_version(self) -> int:
         log = self._log()
@@ -95,6 +111,12 @@ class TableStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
+    def stage_counted(self, name: str, df: DataFrame) -> tuple[str, int]:
+        """Like stage, and also returns the row count, observed during the write."""
+        obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+        path = self.stage(name, df.observe(obs, F.count(F.lit(1)).alias("rows")))
+        return path, int(obs.get["rows"])
+
     def commit(self, staged: dict[str, str], meta: dict[str, dict] | None = None, mode: dict[str, str] | None = None) -> int:
         """Make staged parts visible with one log append; returns the version."""
         meta = meta or {}
@@ -106,6 +128,8 @@ class TableStore:
             for name, path in staged.items()
         ]
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path)
+        if self._cache is not None:
+            self._cache.extend(rows)
         return version
 
     def publish(self, tables: dict[str, DataFrame], meta: dict[str, dict] | None = None, mode: dict[str, str] | None = None) -> int:

@@ -12,6 +12,8 @@ table descriptions in the commit metadata).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,11 +84,18 @@ class _Snapshot(Warehouse):
         return self._registry
 
 
+def _stage_all(store: TableStore, frames: dict[str, DataFrame], threads: int = 4) -> dict[str, tuple[str, int]]:
+    """Stage independent tables with concurrent Spark jobs."""
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        futures = {name: pool.submit(store.stage_counted, name, df) for name, df in frames.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def refresh_warehouse(spark: SparkSession, store: TableStore, tables_dir: str, as_of) -> DataFrame:
     """Reload source copies, refresh the registry, then publish every fact and mart at once."""
     with Run(spark, store.root, "refresh_warehouse") as run:
-        src = {name: read_table(spark, tables_dir, name) for name in ODS_TABLES}
-        staged = {f"ods_{name}": store.stage(f"ods_{name}", df) for name, df in src.items()}
+        src = {f"ods_{name}": read_table(spark, tables_dir, name) for name in ODS_TABLES}
+        staged = {name: path for name, (path, _) in _stage_all(store, src).items()}
         paths = {name: staged[f"ods_{name}"] for name in ODS_TABLES}
         orders = spark.read.schema(SCHEMAS["project_orders"]).parquet(paths["project_orders"])
         reg = registry_refresh.refresh_carbody_registry(spark, store, read_table(spark, tables_dir, "station_passes"), orders, as_of)
@@ -97,23 +106,28 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, tables_dir: str, a
         summary = spark.read.schema(defect_refresh.SUMMARY_SCHEMA).parquet(staged["ods_defect_summary"])
         reg_snapshot = reg.drop("etl_loaded_at")
         w = _Snapshot(spark, paths, summary, reg_snapshot, as_of)
-        outputs = {
-            "rebuild_carbody_registry": reg_snapshot,
-            "fct_position_current_all": w.all_positions,
-            "fct_vehicle_position_current": w.tracking,
-            "fct_abnormal_vehicle_current": w.abnormal,
-            "fct_vehicle_defect_detection": w.detections,
-            "fct_vehicle_defect_enriched": w.enriched,
-            "dim_process_area": w.dim_area,
-            "dim_vehicle_profile": w.profile,
-            "mart_vehicle_quality_360": w.quality360,
-            "mart_abnormal_vehicle_current": w.abnormal_mart,
-            "mart_position_current_overview": w.overview,
-            "source_watermarks": w.watermarks,
-        }
-        for name, df in outputs.items():
-            staged[name] = store.stage(name, with_descriptions(df))
-        counts = {name: spark.read.parquet(staged[name]).count() for name in outputs}
+        # Staged in dependency waves; each later wave reads the staged copies of
+        # the earlier ones, so no fact is computed twice and lineage stays short.
+        # Tables of one wave are independent and are written by concurrent jobs.
+        waves = [
+            [("rebuild_carbody_registry", None), ("fct_position_current_all", "all_positions"),
+             ("fct_vehicle_defect_detection", "detections"), ("dim_process_area", "dim_area"),
+             ("source_watermarks", "watermarks")],
+            [("fct_vehicle_position_current", "tracking"), ("fct_abnormal_vehicle_current", "abnormal"),
+             ("fct_vehicle_defect_enriched", "enriched")],
+            [("dim_vehicle_profile", "profile"), ("mart_vehicle_quality_360", "quality360"),
+             ("mart_abnormal_vehicle_current", "abnormal_mart"), ("mart_position_current_overview", "overview")],
+        ]
+        outputs = []
+        counts = {}
+        for wave in waves:
+            frames = {name: (reg_snapshot if attr is None else getattr(w, attr)) for name, attr in wave}
+            written = _stage_all(store, {name: with_descriptions(df) for name, df in frames.items()})
+            for name, attr in wave:
+                staged[name], counts[name] = written[name]
+                if attr is not None:
+                    setattr(w, attr, spark.read.parquet(staged[name]))
+                outputs.append(name)
         meta = {name: {"description": TABLE_DESCRIPTIONS.get(name, ""), "row_count": counts[name]} for name in outputs}
         store.commit(staged, meta)
         run.set(upserted_count=sum(counts.values()), message="published " + ", ".join(outputs))

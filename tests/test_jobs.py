@@ -196,3 +196,27 @@ def test_refresh_writes_only_its_window(spark, tiny):
     assert len(parts) > 1
     for p in parts:
         assert spark.read.parquet(p["path"]).count() <= 10 + 3
+
+
+def test_warehouse_refresh_publishes_all_tables_at_once(spark, tiny):
+    from paintflow.plans import warehouse_refresh
+
+    s = store(spark, "t-wh")
+    counts = {r.table_name: r.row_count for r in warehouse_refresh.refresh_warehouse(spark, s, tiny, "2026-07-01 00:00:00").collect()}
+    assert len(counts) == 12
+    assert counts["fct_position_current_all"] == counts["mart_position_current_overview"]
+    assert counts["fct_vehicle_defect_enriched"] == counts["mart_vehicle_quality_360"]
+    w = Warehouse(spark, tiny)
+    assert counts["rebuild_carbody_registry"] == w.registry.count()
+    profile = s.read("dim_vehicle_profile")
+    assert profile.select("vehicle_id").distinct().count() == profile.count() == counts["dim_vehicle_profile"]
+    assert profile.schema["vehicle_id"].metadata.get("comment")
+    version = s.last_version()
+    empty = tempfile.mkdtemp(prefix="paintflow-missing-")
+    with pytest.raises(Exception):
+        warehouse_refresh.refresh_warehouse(spark, s, empty, "2026-07-02 00:00:00")
+    s.reload()
+    assert s.last_version() == version
+    assert s.read("dim_vehicle_profile").count() == counts["dim_vehicle_profile"]
+    statuses = [r.status for r in audit.read_run_log(spark, s.root).where(F.col("job_name") == "refresh_warehouse").collect()]
+    assert sorted(statuses) == ["failed", "success"]
