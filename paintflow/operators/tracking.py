@@ -124,7 +124,12 @@ def decode_messages(raw: DataFrame, dedupe: bool = True) -> DataFrame:
     With dedupe=False copies of a message are kept; callers that only take
     maxima per key skip the shuffle that removing them costs.
     """
-    p = parse_messages(raw).where(is_data_change())
+    return decode_parsed(parse_messages(raw), dedupe)
+
+
+def decode_parsed(parsed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """decode_messages over the output of parse_messages."""
+    p = parsed.where(is_data_change())
     out = p.select("seq", "received_at", F.col("raw_tag").alias("tag"), "value", "value_is_number", "ts")
     return out.dropDuplicates(["seq"]) if dedupe else out
 
@@ -326,7 +331,12 @@ def discover_codes(telegrams: DataFrame, codes: DataFrame) -> DataFrame:
 
 def rejected_messages(raw: DataFrame, routes: DataFrame, positions: DataFrame) -> DataFrame:
     """Every landed message that changes no position, with the first reason that holds."""
-    p = parse_messages(raw).dropDuplicates(["seq"])
+    return rejected_parsed(parse_messages(raw), routes, positions)
+
+
+def rejected_parsed(parsed: DataFrame, routes: DataFrame, positions: DataFrame) -> DataFrame:
+    """rejected_messages over the output of parse_messages."""
+    p = parsed.dropDuplicates(["seq"])
     carriers = routes.where(F.col("kind") == "carrier").select(F.col("route_tag").alias("_rt"), F.col("body_tag").alias("_bt"))
     known = positions.select(F.col("tag").alias("_pt")).distinct()
     p = p.withColumn("_nt", F.when(F.col("raw_tag").isNotNull(), normalize_tag("raw_tag")))

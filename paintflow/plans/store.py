@@ -20,6 +20,7 @@ import json
 import uuid
 
 from collections import namedtuple
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -132,13 +133,20 @@ class TableStore:
             self._cache.extend(rows)
         return version
 
+    def stage_many(self, tables: dict[str, DataFrame], threads: int = 4) -> dict[str, str]:
+        """Stage independent tables with concurrent Spark jobs; returns their paths."""
+        if len(tables) <= 1:
+            return {name: self.stage(name, df) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            futures = {name: pool.submit(self.stage, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def publish(self, tables: dict[str, DataFrame], meta: dict[str, dict] | None = None, mode: dict[str, str] | None = None) -> int:
         """Write the tables, then commit them with one log append; returns the version.
 
         mode per table is 'full' (replace) or 'append' (add rows).
         """
-        staged = {name: self.stage(name, df) for name, df in tables.items()}
-        return self.commit(staged, meta, mode)
+        return self.commit(self.stage_many(tables), meta, mode)
 
 
 def append_rows(spark: SparkSession, path: str, rows: list, schema: str) -> None:

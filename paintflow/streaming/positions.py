@@ -49,9 +49,9 @@ def track_positions_stream(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         if already_applied(store, POSITIONS, batch_id):
             return
-        batch = batch.persist()
+        parsed = trk.parse_messages(batch).persist()
         try:
-            routed = trk.routed_messages(batch, routes, dedupe=False)
+            routed = trk.route_messages(trk.decode_parsed(parsed, dedupe=False), routes)
             upd = trk.position_updates(routed).join(known_tags, F.col("body_tag") == F.col("_pt"), "left_semi")
             old = store.read(STATE, STATE_SCHEMA)
             state = upd if old is None else trk.merge_position_updates(old, upd)
@@ -60,7 +60,7 @@ def track_positions_stream(
             all_codes = codes.select("kind", "code") if seen is None else codes.select("kind", "code").unionByName(seen.select("kind", "code"))
             tel = trk.applied_telegrams(routed, positions)
             new_codes = trk.discover_codes(tel, all_codes)
-            rejected = trk.rejected_messages(batch, routes, positions)
+            rejected = trk.rejected_parsed(parsed, routes, positions)
             meta = {"batch_id": batch_id}
             store.publish(
                 {STATE: state, POSITIONS: table, NEW_CODES: new_codes, REJECTED: rejected},
@@ -68,7 +68,7 @@ def track_positions_stream(
                 {NEW_CODES: "append" if seen is not None else "full", REJECTED: "append" if store.exists(REJECTED) else "full"},
             )
         finally:
-            batch.unpersist()
+            parsed.unpersist()
 
     return run_available(messages, apply_batch, checkpoint, trigger_once)
 
