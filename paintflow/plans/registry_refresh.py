@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from paintflow.operators import registry as reg
 from paintflow.plans.audit import Run
 from paintflow.plans.store import TableStore
+from paintflow.sources.increments import read_increment
 from paintflow.sources.tables import PASS_COLUMNS
 
 PASS_COPY = "station_passes"
+MAX_APPEND_PARTS = 64
 REGISTRY = "carbody_registry"
 REGISTRY_SCHEMA = (
     "vehicle_id string, first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, first_rw_station string, "
@@ -46,12 +48,17 @@ def sync_station_passes(spark: SparkSession, store: TableStore, source: DataFram
     """Append passes above the copy's largest id; copies of a pass land once."""
     w = copy_watermark(store)
     with Run(spark, store.root, "sync_station_passes", watermark_before=w) as run:
-        new = source.where(F.col("id") > w).dropDuplicates(["id"])
+        new = read_increment(source, "id", w).dropDuplicates(["id"])
         stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).first()
         run.set(candidate_count=stats.n, upserted_count=stats.n, batch_min_id=stats.lo, batch_max_id=stats.hi)
         if stats.n:
-            mode = "append" if store.exists(PASS_COPY) else "full"
-            store.publish({PASS_COPY: new}, {PASS_COPY: {"max_id": stats.hi}}, {PASS_COPY: mode})
+            parts = len(store.entries(PASS_COPY))
+            if parts >= MAX_APPEND_PARTS:
+                # Compact the copy and the new rows into one full part.
+                store.publish({PASS_COPY: pass_copy(store).unionByName(new)}, {PASS_COPY: {"max_id": stats.hi}}, {PASS_COPY: "full"})
+            else:
+                mode = "append" if parts else "full"
+                store.publish({PASS_COPY: new}, {PASS_COPY: {"max_id": stats.hi}}, {PASS_COPY: mode})
             run.set(watermark_after=stats.hi)
         else:
             run.set(watermark_after=w)

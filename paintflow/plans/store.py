@@ -83,17 +83,17 @@ class TableStore:
         log = self._log()
         return max((r.version for r in log), default=0)
 
-    def _entries(self, name: str) -> list:
+    def entries(self, name: str) -> list:
         entries = [r for r in self._log() if r.table_name == name]
         last_full = max((i for i, r in enumerate(entries) if r.mode == "full"), default=None)
         return [] if last_full is None else entries[last_full:]
 
     # reading --------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self._entries(name))
+        return bool(self.entries(name))
 
     def read(self, name: str, schema: str | None = None) -> DataFrame | None:
-        entries = self._entries(name)
+        entries = self.entries(name)
         if not entries:
             return None
         reader = self.spark.read
@@ -102,7 +102,7 @@ class TableStore:
         return reader.parquet(*[r.path for r in entries])
 
     def meta(self, name: str) -> dict:
-        entries = self._entries(name)
+        entries = self.entries(name)
         return json.loads(entries[-1].meta) if entries else {}
 
     # writing --------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-_DEVICE = (
+DEVICE_STRUCT = (
     "struct<id: string, type: string, plc: string, tag: string, RBindex: string, "
     "remark: string, process_area: string, carrier_type: string, "
     "tag_carrier_id: string, carrier_id: string, DataSkidNo: string, tagSkidNo: string>"
@@ -39,7 +39,7 @@ SCHEMAS: dict[str, str] = {
     "device_files": (
         "file_id bigint, file_name string, description string, version string, "
         "last_modified string, "
-        f"config array<struct<plc: string, devices: array<{_DEVICE}>>>, "
+        f"config array<struct<plc: string, devices: array<{DEVICE_STRUCT}>>>, "
         "metadata struct<totalDevices: int, deviceTypes: array<string>>"
     ),
     "rb_positions": POSITION_COLUMNS,

@@ -250,3 +250,33 @@ def test_row_retention_boundary_matches_a_sort(spark):
         for n in (1, 3, len(ids), len(ids) + 2):
             got = sorted(r[0] for r in defects.retain_last_rows(df, n).collect())
             assert got == sorted(ids)[-n:] if n <= len(ids) else sorted(ids)
+
+
+def test_device_json_files_match_the_table_form(spark, tmp_path):
+    import json
+
+    from paintflow.operators import devices
+    from paintflow.sources.device_json import read_device_files
+
+    # Made-up device files for the test.
+    docs = [
+        {"description": "a", "version": "1", "lastModified": "2026-01-01", "metadata": {"totalDevices": 3},
+         "config": {"P2": [{"tag": "P2.x.BodyData", "RBindex": "1"}], "P1": [{"tag": ".y", "plc": "P1", "DataSkidNo": ".c"}, {"tag": "z"}]}},
+        {"description": "b", "version": "2", "lastModified": "2026-02-01", "metadata": {"totalDevices": 9},
+         "config": {"P1": [{"tag": ".y2"}]}},
+    ]
+    paths = []
+    for i, d in enumerate(docs):
+        p = tmp_path / f"dev{i}.json"
+        p.write_text(json.dumps(d))
+        paths.append(str(p))
+    files = read_device_files(spark, paths)
+    assert [r.file_id for r in files.orderBy("file_id").collect()] == [1, 2]
+    flat = devices.read_devices(files).orderBy("file_id", "plc_index", "device_index").collect()
+    assert [(r.file_id, r.plc_key, r.device_index, r.tag) for r in flat] == [
+        (1, "P2", 0, "P2.x.BodyData"), (1, "P1", 0, ".y"), (1, "P1", 1, "z"), (2, "P1", 0, ".y2")]
+    assert flat[0].type == "advise" and flat[0].remark == ""
+    current = {(r.plc, r.tag) for r in devices.merge_devices_replace(devices.read_devices(files)).collect()}
+    assert current == {("P2", "P2.x.BodyData"), ("P1", ".y2")}
+    summary = {r.file_id: (r.device_count, list(r.plcs), r.matches) for r in devices.device_summary(files).collect()}
+    assert summary == {1: (3, ["P1", "P2"], True), 2: (1, ["P1"], False)}
