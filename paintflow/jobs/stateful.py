@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.context import Warehouse
 from paintflow.plans import audit, defect_refresh, registry_refresh, warehouse_refresh
-from paintflow.plans.store import TableStore, fresh_root
+from paintflow.plans.store import TableStore
 
 
 def _store(spark: SparkSession, name: str) -> TableStore:
-    return TableStore(spark, fresh_root(spark, name))
+    return TableStore.create(spark, name)
 
 
 def refresh_defect_summary(spark: SparkSession, tables_dir: str, replay: int = 500, batch_size: int | None = None) -> DataFrame:

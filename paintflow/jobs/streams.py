@@ -24,7 +24,7 @@ from paintflow.streaming import tag_log as slog
 def track_positions_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The position table after the message stream has been applied."""
     t = Tracking(spark, tables_dir)
-    store = TableStore(spark, fresh_root(spark, "positions"))
+    store = TableStore.create(spark, "positions")
     messages = table_stream(spark, tables_dir, "tag_messages", max_files_per_trigger)
     spos.track_positions_stream(spark, store, messages, t.positions, t.routes, t.codes, f"{store.root}/_checkpoint")
     return spos.current_positions(store, t.positions)
@@ -41,7 +41,7 @@ def archive_tag_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_carbody_registry(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """The registry folded from the station-pass stream (without the load stamp)."""
     t = Tracking(spark, tables_dir, as_of)
-    store = TableStore(spark, fresh_root(spark, "registry_stream"))
+    store = TableStore.create(spark, "registry_stream")
     passes = table_stream(spark, tables_dir, "station_passes")
     sreg.stream_carbody_registry(spark, store, passes, t.orders, t.as_of, f"{store.root}/_checkpoint")
     return stored_registry(store).drop("etl_loaded_at")
@@ -50,7 +50,7 @@ def stream_carbody_registry(spark: SparkSession, tables_dir: str, as_of=None) ->
 def stream_defect_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The defect summary maintained from the inspection and finding streams."""
     t = Tracking(spark, tables_dir)
-    store = TableStore(spark, fresh_root(spark, "defects_stream"))
+    store = TableStore.create(spark, "defects_stream")
     ins = table_stream(spark, tables_dir, "inspections")
     det = table_stream(spark, tables_dir, "inspection_defects")
     sdef.stream_defect_summary(spark, store, ins, det, t.model_map, f"{store.root}/_checkpoint")

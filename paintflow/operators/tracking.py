@@ -422,46 +422,70 @@ def mark_run_starts(df: DataFrame, key: str, seq: str, value: str, slice_col: st
     return t.withColumn("_start", starts).drop("_prev", "_rn", "_prev_slice_value", "_has_prev_slice")
 
 
-def assign_runs(marked: DataFrame, key: str, seq: str, slice_col: str) -> DataFrame:
-    """Add `_run`: the seq of the latest run start at or before each row (same two levels)."""
-    in_slice = Window.partitionBy(key, slice_col).orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    t = marked.withColumn("_in", F.max(F.when(F.col("_start"), F.col(seq))).over(in_slice))
-    last = marked.groupBy(key, slice_col).agg(F.max(F.when(F.col("_start"), F.col(seq))).alias("_ls"))
-    by_key = Window.partitionBy(key).orderBy(F.asc_nulls_first(slice_col)).rowsBetween(Window.unboundedPreceding, -1)
-    last = last.select(key, slice_col, F.max("_ls").over(by_key).alias("_carry"))
-    t = t.join(last, [key, slice_col], "left")
-    return t.withColumn("_run", F.coalesce("_in", "_carry")).drop("_in", "_carry")
-
-
 def position_dwell_times(telegrams: DataFrame) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
     One row per stay with its arrival, the next stay's arrival as departure,
     the dwell in seconds (NULL while open) and the telegram count. `telegrams`
-    must hold one row per message (copies removed). Slices are calendar days
-    of received_at, so the hot tag of a line is spread over its days.
+    must hold one row per message (copies removed).
+
+    Two levels keep a tag with a large share of the messages spread over many
+    tasks: rows are ordered only within (tag, day) slices, and the slices of a
+    tag are stitched through one summary row per slice (first and last
+    vehicle, first stay start inside the slice), which is all the cross-slice
+    information a run needs.
     """
     t = telegrams.select(
         F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id",
         F.to_date(F.col("received_at")).alias("_slice"),
     )
-    runs = assign_runs(mark_run_starts(t, "tag", "seq", "vehicle_id", "_slice"), "tag", "seq", "_slice")
-    stays = runs.groupBy("tag", "_run").agg(
+    w_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
+    t = t.withColumn("_rn", F.row_number().over(w_slice)).withColumn(
+        "_inner_start", (F.col("_rn") > 1) & ~F.col("vehicle_id").eqNullSafe(F.lag("vehicle_id").over(w_slice))
+    )
+    slices = t.groupBy("tag", "_slice").agg(
+        F.min("seq").alias("_first_seq"),
+        F.min_by("received_at", "seq").alias("_first_at"),
+        F.min_by("vehicle_id", "seq").alias("_first_vid"),
+        F.max_by("vehicle_id", "seq").alias("_last_vid"),
+        F.max(F.when(F.col("_inner_start"), F.col("seq"))).alias("_inner_last"),
+        F.min(F.when(F.col("_inner_start"), F.col("received_at"))).alias("_inner_first_at"),
+    )
+    w_tag = Window.partitionBy("tag").orderBy("_slice")
+    prev_last = F.lag("_last_vid").over(w_tag)
+    has_prev = F.lag("_first_seq").over(w_tag).isNotNull()
+    slices = slices.withColumn("_first_start", ~has_prev | ~F.col("_first_vid").eqNullSafe(prev_last))
+    slices = slices.withColumn(
+        "_last_start", F.coalesce("_inner_last", F.when(F.col("_first_start"), F.col("_first_seq")))
+    ).withColumn(
+        "_first_start_at", F.when(F.col("_first_start"), F.col("_first_at")).otherwise(F.col("_inner_first_at"))
+    )
+    slices = slices.select(
+        "tag", "_slice", "_first_start",
+        F.max("_last_start").over(w_tag.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
+        F.min("_first_start_at").over(w_tag.rowsBetween(1, Window.unboundedFollowing)).alias("_next_slice_start_at"),
+    )
+    t = t.join(slices, ["tag", "_slice"], "left")
+    start = F.when(F.col("_rn") == 1, F.col("_first_start")).otherwise(F.col("_inner_start"))
+    t = t.withColumn("_start", start)
+    running = w_slice.rowsBetween(Window.unboundedPreceding, 0)
+    following = w_slice.rowsBetween(1, Window.unboundedFollowing)
+    t = t.withColumn("_run", F.coalesce(F.max(F.when(F.col("_start"), F.col("seq"))).over(running), F.col("_carry")))
+    t = t.withColumn(
+        "_left_at",
+        F.when(
+            F.col("_start"),
+            F.coalesce(F.min(F.when(F.col("_start"), F.col("received_at"))).over(following), F.col("_next_slice_start_at")),
+        ),
+    )
+    stays = t.groupBy("tag", "_run").agg(
         F.min_by("received_at", "seq").alias("arrived_at"),
         F.min_by("vehicle_id", "seq").alias("vehicle_id"),
+        F.max("_left_at").alias("left_at"),
         F.count(F.lit(1)).alias("telegrams"),
     )
-    # Departure: the next stay's arrival, inside the day of the stay's start,
-    # else the first arrival of the next day that has one.
-    stays = stays.withColumn("_slice", F.to_date("arrived_at"))
-    nxt_in = Window.partitionBy("tag", "_slice").orderBy("_run")
-    stays = stays.withColumn("_next", F.lead("arrived_at").over(nxt_in))
-    firsts = stays.groupBy("tag", "_slice").agg(F.min_by("arrived_at", "_run").alias("_fa"))
-    firsts = firsts.select("tag", "_slice", F.lead("_fa").over(Window.partitionBy("tag").orderBy("_slice")).alias("_next_slice_first"))
-    stays = stays.join(firsts, ["tag", "_slice"], "left")
-    left_at = F.coalesce("_next", "_next_slice_first")
-    dwell = (F.unix_micros(left_at) - F.unix_micros("arrived_at")) / F.lit(1e6)
-    return stays.select("tag", "arrived_at", "vehicle_id", left_at.alias("left_at"), dwell.alias("dwell_seconds"), "telegrams")
+    dwell = (F.unix_micros("left_at") - F.unix_micros("arrived_at")) / F.lit(1e6)
+    return stays.select("tag", "arrived_at", "vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams")
 
 
 def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:

@@ -58,11 +58,17 @@ class TableStore:
     commits; `reload()` re-reads it.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, empty: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_path = f"{self.root}/_commits"
-        self._cache: list | None = None
+        # A store known to be new starts with an empty log instead of probing for one.
+        self._cache: list | None = [] if empty else None
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str) -> "TableStore":
+        """A new, empty store in a fresh folder under the work root."""
+        return cls(spark, fresh_root(spark, name), empty=True)
 
     # commit log -----------------------------------------------------------
     def reload(self) -> None:

@@ -31,7 +31,7 @@ from tests.rows import make, ntz
 
 
 def store(spark, name):
-    return TableStore(spark, fresh_root(spark, name))
+    return TableStore.create(spark, name)
 
 
 def split_files(spark, df, col, parts):
