@@ -164,7 +164,15 @@ def fct_vehicle_defect_enriched(registry: DataFrame, summary: DataFrame) -> Data
         "total_defect_count",
     )
     r = registry.select(*ENRICHED_REGISTRY_COLUMNS)
-    j = r.join(s, r["vehicle_id"] == s["_serial"], "left").drop("_serial")
+    # Written as inner join plus the unmatched bodies rather than one left
+    # join: a serial inspected very often is then a skewed key of an inner
+    # join, which adaptive execution can split on both sides, and the
+    # unmatched side only needs the distinct serials (pre-aggregated).
+    matched = r.join(s, r["vehicle_id"] == s["_serial"], "inner").drop("_serial")
+    serials = s.select("_serial").distinct()
+    unmatched = r.join(serials, r["vehicle_id"] == serials["_serial"], "left_anti")
+    padding = [F.lit(None).cast(s.schema[c].dataType).alias(c) for c in s.columns if c != "_serial"]
+    j = matched.unionByName(unmatched.select(*ENRICHED_REGISTRY_COLUMNS, *padding))
     return j.withColumn("has_defect_record", F.col("history_id").isNotNull())
 
 

@@ -280,3 +280,32 @@ def test_device_json_files_match_the_table_form(spark, tmp_path):
     assert current == {("P2", "P2.x.BodyData"), ("P1", ".y2")}
     summary = {r.file_id: (r.device_count, list(r.plcs), r.matches) for r in devices.device_summary(files).collect()}
     assert summary == {1: (3, ["P1", "P2"], True), 2: (1, ["P1"], False)}
+
+
+def test_dwell_runs_across_day_slices_match_a_plain_scan(spark):
+    import datetime as dt
+    import random
+
+    rng = random.Random(11)
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows, t = [], start
+    for seq in range(1, 400):
+        t = t + dt.timedelta(minutes=rng.choice([1, 5, 30, 240, 900]))
+        tag = ".hot" if rng.random() < 0.8 else ".cold"
+        vid = rng.choice(["V1", "V1", "V2", "V3"])
+        rows.append((seq, t, tag, vid))
+    tel = spark.createDataFrame(rows, "seq bigint, received_at timestamp, body_tag string, vehicle_id string")
+    got = sorted((r.tag, r.arrived_at, r.vehicle_id, r.left_at, r.telegrams) for r in tracking.position_dwell_times(tel).collect())
+    want = []
+    for tag in (".hot", ".cold"):
+        seqs = [r for r in rows if r[2] == tag]
+        stays = []
+        for r in seqs:
+            if not stays or stays[-1][2] != r[3]:
+                stays.append([r[1], None, r[3], 1])
+            else:
+                stays[-1][3] += 1
+        for i, s in enumerate(stays):
+            left = stays[i + 1][0] if i + 1 < len(stays) else None
+            want.append((tag, s[0].replace(tzinfo=None), s[2], left.replace(tzinfo=None) if left else None, s[3]))
+    assert got == sorted(want)
