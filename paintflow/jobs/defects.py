@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.jobs.context import Warehouse
+from paintflow.plans import maintenance
+from paintflow.plans.store import TableStore
 from paintflow.operators import defects
 
 
@@ -41,9 +43,10 @@ def retain_last_months(spark: SparkSession, tables_dir: str, as_of=None, months:
 
 
 def apply_retention(spark: SparkSession, tables_dir: str, mode: str = "off", n: int = 60000, months: int = 3, as_of=None) -> DataFrame:
+    """Rows kept by the retention policy, written with a before/deleted/after report."""
     w = Warehouse(spark, tables_dir)
     at = as_of if as_of is not None else _latest_inspection_time(w)
-    return defects.apply_retention(w.summary, mode, n, months, at)
+    return maintenance.retain(spark, TableStore.create(spark, "retention"), w.summary, mode, n, months, at)
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

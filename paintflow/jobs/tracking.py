@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.jobs.context import Warehouse
+from paintflow.plans import maintenance
+from paintflow.plans.store import TableStore
 from paintflow.operators import devices as dev
 from paintflow.operators import tracking as trk
 
@@ -75,9 +77,14 @@ def apply_carrier_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def track_positions_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All landed messages applied to the position table in one run."""
+    """All landed messages applied to the position table in one run.
+
+    Writes the position table, the new codes and the quarantine to a new store
+    and returns the stored position table.
+    """
     t = Tracking(spark, tables_dir)
-    return trk.track_positions(t.positions, t.routed())
+    store = TableStore.create(spark, "positions_batch")
+    return maintenance.apply_messages(spark, store, t.raw, t.positions, t.routes, t.codes, t.as_of)
 
 
 def discover_codes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.context import Warehouse
+from paintflow.plans import maintenance
+from paintflow.plans.store import TableStore
 from paintflow.operators import warehouse
 
 
@@ -63,4 +65,6 @@ def mart_position_current_overview(spark: SparkSession, tables_dir: str, as_of=N
 
 
 def source_watermarks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    return Warehouse(spark, tables_dir, as_of).watermarks
+    """Freshness marks, upserted into the watermark table of a new store."""
+    w = Warehouse(spark, tables_dir, as_of)
+    return maintenance.upsert_watermarks(spark, TableStore.create(spark, "watermarks"), w.watermarks)

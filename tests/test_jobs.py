@@ -220,3 +220,33 @@ def test_warehouse_refresh_publishes_all_tables_at_once(spark, tiny):
     assert s.read("dim_vehicle_profile").count() == counts["dim_vehicle_profile"]
     statuses = [r.status for r in audit.read_run_log(spark, s.root).where(F.col("job_name") == "refresh_warehouse").collect()]
     assert sorted(statuses) == ["failed", "success"]
+
+
+def test_batch_tracking_writes_positions_codes_and_quarantine(spark, tiny):
+    from paintflow.plans import maintenance
+
+    t = Tracking(spark, tiny)
+    s = store(spark, "t-track")
+    out = maintenance.apply_messages(spark, s, t.raw, t.positions, t.routes, t.codes, t.as_of)
+    assert_same(spark_rows(out), spark_rows(trk.track_positions(t.positions, t.routed())), "positions")
+    new = trk.discover_codes(trk.applied_telegrams(t.routed(), t.positions), t.codes)
+    codes = s.read(maintenance.CODES)
+    assert codes.count() == t.codes.count() + new.count()
+    assert codes.select("kind", "code").distinct().count() == codes.count()
+    assert_same(spark_rows(s.read(maintenance.QUARANTINE)), spark_rows(trk.rejected_messages(t.raw, t.routes, t.positions)), "quarantine")
+    # A second run over the same messages changes nothing and finds no new code.
+    again = maintenance.apply_messages(spark, s, t.raw, t.positions, t.routes, t.codes, t.as_of)
+    assert_same(spark_rows(again), spark_rows(out), "rerun")
+    assert s.read(maintenance.CODES).count() == codes.count()
+
+
+def test_watermark_table_is_upserted_by_name(spark, tiny):
+    from paintflow.plans import maintenance
+
+    w = Warehouse(spark, tiny, "2026-07-01 00:00:00")
+    s = store(spark, "t-wm")
+    maintenance.upsert_watermarks(spark, s, w.watermarks)
+    later = Warehouse(spark, tiny, "2026-07-02 00:00:00").watermarks
+    out = maintenance.upsert_watermarks(spark, s, later)
+    assert out.count() == 3
+    assert {r.updated_at.day for r in out.collect()} == {2}
