@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators import tracking as trk
+from paintflow.plans.maintenance import CODE_COLUMNS, code_rows, current_table
 from paintflow.plans.store import TableStore
 from paintflow.streaming.common import already_applied, run_available
 
 STATE = "position_state"
 POSITIONS = "positions"
-NEW_CODES = "discovered_codes"
+NEW_CODES = "vehicle_codes"
 REJECTED = "rejected_messages"
 
 STATE_SCHEMA = (
@@ -30,7 +31,6 @@ STATE_SCHEMA = (
     "carrier struct<carrier_id: string, update_time: timestamp, seq: bigint>, "
     "last struct<update_time: timestamp, seq: bigint>"
 )
-CODES_SCHEMA = "kind string, code string, name string, is_defined boolean, first_seen timestamp"
 
 
 def track_positions_stream(
@@ -56,16 +56,20 @@ def track_positions_stream(
             old = store.read(STATE, STATE_SCHEMA)
             state = upd if old is None else trk.merge_position_updates(old, upd)
             table = trk.apply_position_updates(positions, state)
-            seen = store.read(NEW_CODES, CODES_SCHEMA)
-            all_codes = codes.select("kind", "code") if seen is None else codes.select("kind", "code").unionByName(seen.select("kind", "code"))
+            # The code dictionary grows by appended parts; its first part is the start dictionary.
+            dictionary = current_table(store, NEW_CODES, codes.select(*CODE_COLUMNS))
             tel = trk.applied_telegrams(routed, positions)
-            new_codes = trk.discover_codes(tel, all_codes)
+            # New codes are stamped with the micro-batch's latest landing time, not the clock.
+            stamp = routed.agg(F.max("received_at")).scalar()
+            new_codes = code_rows(trk.discover_codes(tel, dictionary), dictionary, stamp)
+            if not store.exists(NEW_CODES):
+                new_codes = codes.select(*CODE_COLUMNS).unionByName(new_codes)
             rejected = trk.rejected_parsed(parsed, routes, positions)
             meta = {"batch_id": batch_id}
             store.publish(
                 {STATE: state, POSITIONS: table, NEW_CODES: new_codes, REJECTED: rejected},
                 {STATE: meta, POSITIONS: meta, NEW_CODES: meta, REJECTED: meta},
-                {NEW_CODES: "append" if seen is not None else "full", REJECTED: "append" if store.exists(REJECTED) else "full"},
+                {NEW_CODES: "append" if store.exists(NEW_CODES) else "full", REJECTED: "append" if store.exists(REJECTED) else "full"},
             )
         finally:
             parsed.unpersist()

@@ -143,9 +143,11 @@ def test_position_stream_equals_batch_for_any_split_and_restart(spark, small):
     spos.track_positions_stream(spark, s, stream, t.positions, t.routes, t.codes, cp)
     assert_same(spark_rows(spos.current_positions(s, t.positions)), want, "stream vs batch")
     assert int(s.meta(spos.POSITIONS)["batch_id"]) >= 3
-    new_codes = spark_rows(s.read(spos.NEW_CODES).select("kind", "code"))
+    stored_codes = s.read(spos.NEW_CODES)
+    new_codes = spark_rows(stored_codes.join(t.codes.select("kind", "code"), ["kind", "code"], "left_anti").select("kind", "code"))
     all_codes = spark_rows(trk.discover_codes(trk.applied_telegrams(t.routed(), t.positions), t.codes).select("kind", "code"))
     assert new_codes == all_codes
+    assert stored_codes.count() == t.codes.count() + len(all_codes)
 
 
 def test_registry_stream_keeps_counts_for_any_split(spark, small):
