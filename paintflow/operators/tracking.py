@@ -422,7 +422,16 @@ def mark_run_starts(df: DataFrame, key: str, seq: str, value: str, slice_col: st
     return t.withColumn("_start", starts).drop("_prev", "_rn", "_prev_slice_value", "_has_prev_slice")
 
 
-def position_dwell_times(telegrams: DataFrame) -> DataFrame:
+# Width of the time slices that ordered per-key computations are split into.
+SLICE_UNIT = "hour"
+
+
+def time_slice(c: str | F.Column, unit: str = SLICE_UNIT) -> F.Column:
+    """The slice a time falls in (a truncated timestamp)."""
+    return F.date_trunc(unit, F.col(c) if isinstance(c, str) else c)
+
+
+def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
     One row per stay with its arrival, the next stay's arrival as departure,
@@ -430,14 +439,14 @@ def position_dwell_times(telegrams: DataFrame) -> DataFrame:
     must hold one row per message (copies removed).
 
     Two levels keep a tag with a large share of the messages spread over many
-    tasks: rows are ordered only within (tag, day) slices, and the slices of a
+    tasks: rows are ordered only within (tag, time slice) slices, and the slices of a
     tag are stitched through one summary row per slice (first and last
     vehicle, first stay start inside the slice), which is all the cross-slice
     information a run needs.
     """
     t = telegrams.select(
         F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id",
-        F.to_date(F.col("received_at")).alias("_slice"),
+        time_slice("received_at", slice_unit).alias("_slice"),
     )
     w_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
     t = t.withColumn("_rn", F.row_number().over(w_slice)).withColumn(
@@ -497,7 +506,7 @@ def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
     """
     r = with_update_time(routed).where(is_applied_carrier())
     msgs = r.select(F.col("body_tag").alias("tag"), "seq", F.col("value").alias("carrier"), "update_time",
-                    F.to_date("received_at").alias("_slice"))
+                    time_slice("received_at").alias("_slice"))
     known = positions.select(F.col("tag").alias("_pt")).distinct()
     msgs = msgs.join(known, msgs["tag"] == known["_pt"], "left_semi")
     start = positions.select(
@@ -514,15 +523,15 @@ def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def position_at_inspection(detections: DataFrame, telegrams: DataFrame, positions: DataFrame) -> DataFrame:
+def position_at_inspection(detections: DataFrame, telegrams: DataFrame, positions: DataFrame, slice_unit: str = SLICE_UNIT) -> DataFrame:
     """For each inspection, the last telegram of that vehicle at or before the inspection.
 
     An as-of join expressed as a union plus a running maximum: telegrams and
     inspections of one vehicle are ordered by shop time (telegrams first on
     ties) and each inspection takes the highest-seq telegram seen so far.
-    The window is keyed by (vehicle, day) with the carried maximum of earlier
-    days joined back from one summary row per (vehicle, day), so a placeholder
-    vehicle id with very many telegrams is split across tasks.
+    The window is keyed by (vehicle, time slice) with the carried maximum of
+    earlier slices joined back from one summary row per (vehicle, slice), so a
+    placeholder vehicle id with very many telegrams is split across tasks.
     """
     tel = telegrams.select(
         trim_spaces("vehicle_id").alias("vehicle_id"),
@@ -542,15 +551,15 @@ def position_at_inspection(detections: DataFrame, telegrams: DataFrame, position
     )
     # Only telegrams of inspected vehicles take part in the ordering.
     tel = tel.join(det.select("vehicle_id").distinct(), "vehicle_id", "left_semi")
-    u = tel.unionByName(det).withColumn("_day", F.to_date("_t"))
+    u = tel.unionByName(det).withColumn("_day", time_slice("_t", slice_unit))
     w = Window.partitionBy("vehicle_id", "_day").orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
     u = u.withColumn("_best_in_day", F.max_by("_tel", F.col("_tel.seq")).over(w))
     # One row per (vehicle, day) holding telegrams or inspections: the best
     # telegram of the day, and the best of all earlier days carried forward.
-    tel_days = tel.withColumn("_day", F.to_date("_t")).groupBy("vehicle_id", "_day").agg(
+    tel_days = tel.withColumn("_day", time_slice("_t", slice_unit)).groupBy("vehicle_id", "_day").agg(
         F.max_by("_tel", F.col("_tel.seq")).alias("_db")
     )
-    det_days = det.select("vehicle_id", F.to_date("_t").alias("_day"), F.lit(None).cast(tel.schema["_tel"].dataType).alias("_db"))
+    det_days = det.select("vehicle_id", time_slice("_t", slice_unit).alias("_day"), F.lit(None).cast(tel.schema["_tel"].dataType).alias("_db"))
     days = tel_days.unionByName(det_days).groupBy("vehicle_id", "_day").agg(F.max_by("_db", F.col("_db.seq")).alias("_db"))
     carry_w = Window.partitionBy("vehicle_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_carry", F.max_by("_db", F.col("_db.seq")).over(carry_w))
