@@ -511,7 +511,7 @@ def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
     msgs = msgs.join(known, msgs["tag"] == known["_pt"], "left_semi")
     start = positions.select(
         "tag", F.lit(None).cast("bigint").alias("seq"), F.col("carrier_id").alias("carrier"),
-        F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("date").alias("_slice"),
+        F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("timestamp").alias("_slice"),
     ).withColumn("seq", F.lit(-(2**63)).cast("bigint"))
     marked = mark_run_starts(start.unionByName(msgs), "tag", "seq", "carrier", "_slice")
     changes = marked.where(F.col("_start") & (F.col("seq") > F.lit(-(2**63)).cast("bigint")))
