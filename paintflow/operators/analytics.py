@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paintflow.functions.columns import trim_spaces
-from paintflow.operators.warehouse import latest_position_order, usable_serial
+from paintflow.operators.warehouse import latest_position_order
 
 STATION_COUNTS = [f"station_{s}_defect_count" for s in (1, 2, 3, 4, 5)]
 
@@ -209,7 +209,3 @@ def high_defect_inspections(detections: DataFrame, z: float = 3.0) -> DataFrame:
         "history_id", "vehicle_id", "model", "total_defect_count", "model_mean", "model_stddev",
         ((F.col("total_defect_count") - F.col("model_mean")) / F.col("model_stddev")).alias("z_score"),
     )
-
-
-def detections_of_usable(summary: DataFrame) -> DataFrame:
-    return summary.where(usable_serial())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators.devices import last_per_key, upsert_dictionary
-from paintflow.sources.seeds import read_seed, seed_rows
+from paintflow.sources.seeds import read_dictionaries
 
 
 def upsert_models(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -24,13 +24,13 @@ def upsert_models(target: DataFrame, batch: DataFrame) -> DataFrame:
 
 def seed_dictionaries(spark: SparkSession, seed_paths, areas: DataFrame, carrier_types: DataFrame, models: DataFrame, as_of) -> dict[str, DataFrame]:
     """The three dictionaries after upserting the seed files' rows."""
-    seed = read_seed(spark, seed_paths)
+    seed = read_dictionaries(spark, seed_paths)
     return {
-        "process_areas": upsert_dictionary(areas, seed_rows(seed, "process_areas"), "area_name", as_of),
+        "process_areas": upsert_dictionary(areas, seed["process_areas"], "area_name", as_of),
         "carrier_types": upsert_dictionary(
-            carrier_types, seed_rows(seed, "carrier_types"), "type_code", as_of, fields=("type_name_cn", "description", "sort_order")
+            carrier_types, seed["carrier_types"], "type_code", as_of, fields=("type_name_cn", "description", "sort_order")
         ),
-        "model_attributes": upsert_models(models, seed_rows(seed, "models")),
+        "model_attributes": upsert_models(models, seed["models"]),
     }
 
 

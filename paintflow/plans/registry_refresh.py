@@ -44,35 +44,49 @@ def copy_watermark(store: TableStore) -> int:
     return int(store.meta(PASS_COPY).get("max_id") or 0)
 
 
-def sync_station_passes(spark: SparkSession, store: TableStore, source: DataFrame) -> DataFrame:
-    """Append passes above the copy's largest id; copies of a pass land once."""
-    w = copy_watermark(store)
-    with Run(spark, store.root, "sync_station_passes", watermark_before=w) as run:
-        new = read_increment(source, "id", w).dropDuplicates(["id"])
-        stats = new.agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).first()
-        run.set(candidate_count=stats.n, upserted_count=stats.n, batch_min_id=stats.lo, batch_max_id=stats.hi)
+def append_increment(spark: SparkSession, store: TableStore, table: str, source: DataFrame, id_col: str = "id", job: str | None = None) -> int:
+    """Append the source rows whose id is above the stored copy's largest id.
+
+    The copy's watermark is its largest id, committed with each append, so a
+    rerun on unchanged input appends nothing; copies of a row land once. Past
+    MAX_APPEND_PARTS appends the copy is compacted into one part. Returns the
+    number of rows appended.
+    """
+    w = int(store.meta(table).get("max_id") or 0)
+    with Run(spark, store.root, job or f"append_{table}", watermark_before=w) as run:
+        new = read_increment(source, id_col, w).dropDuplicates([id_col])
+        stats = new.agg(F.count(F.lit(1)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
+        run.set(candidate_count=stats.n, upserted_count=stats.n, batch_min_id=stats.lo, batch_max_id=stats.hi, watermark_after=w)
         if stats.n:
-            parts = len(store.entries(PASS_COPY))
+            parts = len(store.entries(table))
+            meta = {table: {"max_id": stats.hi}}
             if parts >= MAX_APPEND_PARTS:
-                # Compact the copy and the new rows into one full part.
-                store.publish({PASS_COPY: pass_copy(store).unionByName(new)}, {PASS_COPY: {"max_id": stats.hi}}, {PASS_COPY: "full"})
+                store.publish({table: store.read(table).unionByName(new)}, meta, {table: "full"})
             else:
-                mode = "append" if parts else "full"
-                store.publish({PASS_COPY: new}, {PASS_COPY: {"max_id": stats.hi}}, {PASS_COPY: mode})
+                store.publish({table: new}, meta, {table: "append" if parts else "full"})
             run.set(watermark_after=stats.hi)
-        else:
-            run.set(watermark_after=w)
+    return int(stats.n)
+
+
+def reload_snapshot(spark: SparkSession, store: TableStore, table: str, source: DataFrame, id_col: str = "id", job: str | None = None) -> None:
+    """Replace a stored copy with a full reload; its watermark becomes its largest id."""
+    before = int(store.meta(table).get("max_id") or 0)
+    with Run(spark, store.root, job or f"reload_{table}", watermark_before=before) as run:
+        rows = source.dropDuplicates([id_col])
+        hi = rows.agg(F.max(id_col)).first()[0]
+        store.publish({table: rows}, {table: {"max_id": hi or 0}}, {table: "full"})
+        run.set(watermark_after=hi or 0)
+
+
+def sync_station_passes(spark: SparkSession, store: TableStore, source: DataFrame) -> DataFrame:
+    """Append passes above the copy's largest id; copies of a pass land once."""
+    append_increment(spark, store, PASS_COPY, source, "id", "sync_station_passes")
     return pass_copy(store)
 
 
 def reload_station_passes(spark: SparkSession, store: TableStore, source: DataFrame) -> DataFrame:
-    """Replace the copy with a full reload; its watermark becomes its largest id."""
-    before = copy_watermark(store)
-    with Run(spark, store.root, "reload_station_passes", watermark_before=before) as run:
-        rows = source.dropDuplicates(["id"])
-        hi = rows.agg(F.max("id")).first()[0]
-        store.publish({PASS_COPY: rows}, {PASS_COPY: {"max_id": hi or 0}}, {PASS_COPY: "full"})
-        run.set(watermark_after=hi or 0)
+    """Replace the copy with a full reload; the registry is left alone."""
+    reload_snapshot(spark, store, PASS_COPY, source, "id", "reload_station_passes")
     return pass_copy(store)
 
 

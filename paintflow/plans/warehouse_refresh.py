@@ -15,12 +15,11 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paintflow.jobs.context import Warehouse
 from paintflow.plans import defect_refresh, registry_refresh
 from paintflow.plans.audit import Run
-from paintflow.plans.store import TableStore
+from paintflow.plans.store import TableStore, with_comments
 from paintflow.sources.tables import SCHEMAS, read_table
 
 ODS_TABLES = ("rb_positions", "project_orders", "vehicle_codes", "process_areas", "carrier_types", "model_attributes")
@@ -52,10 +51,7 @@ COLUMN_DESCRIPTIONS = {
 
 
 def with_descriptions(df: DataFrame) -> DataFrame:
-    for c, text in COLUMN_DESCRIPTIONS.items():
-        if c in df.columns:
-            df = df.withMetadata(c, {"comment": text})
-    return df
+    return with_comments(df, COLUMN_DESCRIPTIONS)
 
 
 class _Snapshot(Warehouse):

@@ -45,3 +45,9 @@ def seed_rows(seed: DataFrame, which: str) -> DataFrame:
     if which == "models":
         return rows.select("model", "type_name", "black_roof", "batch_order")
     raise ValueError(f"unknown dictionary {which!r}")
+
+
+def read_dictionaries(spark: SparkSession, paths) -> dict[str, DataFrame]:
+    """Areas, carrier types and the model map from seed files, each with a batch_order."""
+    seed = read_seed(spark, paths)
+    return {which: seed_rows(seed, which) for which in ("process_areas", "carrier_types", "models")}

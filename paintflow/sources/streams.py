@@ -28,3 +28,8 @@ def landed_stream(spark: SparkSession, path: str, schema: str, max_files_per_tri
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream over one source table of a tables folder, with its declared schema."""
     return landed_stream(spark, table_path(tables_dir, name), SCHEMAS[name], max_files_per_trigger)
+
+
+def read_message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The conveyor messages landed at `path`, as an unbounded stream in the envelope schema."""
+    return landed_stream(spark, path, SCHEMAS["tag_messages"], max_files_per_trigger)

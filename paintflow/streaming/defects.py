@@ -24,7 +24,6 @@ from paintflow.plans.defect_refresh import (
     SUMMARY_TABLE,
     clip_parts,
     read_summary_parts,
-    stored_summary,
     summary_parts,
 )
 from paintflow.plans.store import TableStore
@@ -126,8 +125,4 @@ def stream_defect_summary(
     return run_available(unified_stream(inspections, detail), apply_batch, checkpoint, trigger_once)
 
 
-def stored_stream_summary(store: TableStore) -> DataFrame:
-    return stored_summary(store)
-
-
 __all__ = ["stream_defect_summary", "unified_stream", "SUMMARY_SCHEMA"]
