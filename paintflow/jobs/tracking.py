@@ -88,14 +88,18 @@ def track_positions_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def discover_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes first seen in applied telegrams, appended to the code dictionary of a new store."""
     t = Tracking(spark, tables_dir)
     tel = trk.applied_telegrams(t.routed(), t.positions)
-    return trk.discover_codes(tel, t.codes)
+    new = trk.discover_codes(tel, t.codes)
+    return maintenance.append_codes(spark, TableStore.create(spark, "codes"), t.codes, new, t.as_of)
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that change no position, written to the quarantine table of a new store."""
     t = Tracking(spark, tables_dir)
-    return trk.rejected_messages(t.raw, t.routes, t.positions)
+    rejected = trk.rejected_messages(t.raw, t.routes, t.positions)
+    return maintenance.quarantine(spark, TableStore.create(spark, "quarantine"), rejected)
 
 
 def find_position(spark: SparkSession, tables_dir: str, tag: str | None = None, rb_index: str | None = None) -> DataFrame:

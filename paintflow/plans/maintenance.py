@@ -102,3 +102,29 @@ def retain(spark: SparkSession, store: TableStore, summary: DataFrame, mode: str
         run.set(message=f"before {report.rows_before}, deleted {report.rows_deleted}, after {report.rows_after}",
                 candidate_count=report.rows_before, upserted_count=report.rows_after)
     return store.read("defect_summary_retained")
+
+
+def append_codes(spark: SparkSession, store: TableStore, codes: DataFrame, new: DataFrame, as_of) -> DataFrame:
+    """Append discovered codes to the stored code dictionary; returns the appended codes."""
+    with Run(spark, store.root, "discover_codes") as run:
+        dictionary = current_table(store, CODES, codes.select(*CODE_COLUMNS))
+        rows = code_rows(new.join(dictionary.select("kind", "code"), ["kind", "code"], "left_anti"), dictionary, as_of)
+        if store.exists(CODES):
+            path, n = store.stage_counted(CODES, rows)
+            store.commit({CODES: path}, mode={CODES: "append"})
+        else:
+            path, n = store.stage_counted(CODES, codes.select(*CODE_COLUMNS).unionByName(rows))
+            store.commit({CODES: path})
+        run.set(upserted_count=n)
+    return spark.read.parquet(path).join(codes.select("kind", "code"), ["kind", "code"], "left_anti").select(
+        "kind", "code", "name", "is_defined", "first_seen"
+    )
+
+
+def quarantine(spark: SparkSession, store: TableStore, rejected: DataFrame) -> DataFrame:
+    """Append rejected messages to the quarantine table; returns the table."""
+    with Run(spark, store.root, "rejected_messages") as run:
+        path, n = store.stage_counted(QUARANTINE, rejected)
+        store.commit({QUARANTINE: path}, mode={QUARANTINE: "append" if store.exists(QUARANTINE) else "full"})
+        run.set(upserted_count=n)
+    return store.read(QUARANTINE)
