@@ -252,3 +252,31 @@ def test_watermark_table_is_upserted_by_name(spark, tiny):
     out = maintenance.upsert_watermarks(spark, s, later)
     assert out.count() == 3
     assert {r.updated_at.day for r in out.collect()} == {2}
+
+
+def test_redelivered_micro_batch_is_not_counted_twice(spark, tiny):
+    import os
+
+    w = Warehouse(spark, tiny)
+    folder, _ = split_files(spark, w.passes, "id", 3)
+    s = store(spark, "t-redeliver")
+    cp = f"{s.root}/_checkpoint"
+
+    def run():
+        stream = landed_stream(spark, folder + "/*", SCHEMAS["station_passes"], max_files_per_trigger=1)
+        sreg.stream_carbody_registry(spark, s, stream, w.orders, "2026-07-01 00:00:00", cp)
+
+    run()
+    want = {r.vehicle_id: r.station_pass_count for r in w.registry.collect()}
+    got = {r.vehicle_id: r.station_pass_count for r in registry_refresh.stored_registry(s).collect()}
+    assert got == want
+    # Forget that the last micro-batch was committed: Spark delivers it again on restart.
+    commits = f"{cp}/commits".removeprefix("file:")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    s.reload()
+    run()
+    got_again = {r.vehicle_id: r.station_pass_count for r in registry_refresh.stored_registry(s).collect()}
+    assert got_again == want
