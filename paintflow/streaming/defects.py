@@ -2,9 +2,9 @@
 
 Both streams are mapped to one shape and unioned; each micro-batch
 pre-aggregates its findings to counts per inspection and zone. Counts add to
-stored rows inside the replay window (history_id above the watermark minus
-`replay`); findings for older inspections are not applied, as in the batch
-refresh. Findings whose inspection has not arrived yet wait in a pending
+stored rows inside the replay window (history_id at most `replay` below the
+highest id already processed); findings for older inspections are not
+applied. Findings whose inspection has not arrived yet wait in a pending
 table (also bounded by the replay window). New inspections are inserted with
 their pending and current counts. Summary, pending counts, watermark and
 batch id are committed together.
@@ -73,7 +73,9 @@ def stream_defect_summary(
             meta = store.meta(SUMMARY_TABLE)
             w_id = int(meta.get("history_id") or 0)
             w_time = meta.get("date_time")
-            low = w_id - replay if w_id > 0 else w_id
+            # Findings apply to ids at most `replay` below the processed maximum;
+            # `low` is the exclusive lower bound of that window.
+            low = w_id - replay - 1 if w_id > 0 else w_id
             ins = batch.where("is_inspection").select("history_id", *[c.split()[0] for c in _INSPECTION_FIELDS.split(", ")])
             ins = ins.dropDuplicates(["history_id"])
             counts = defects.station_counts(batch.where(~F.col("is_inspection")).select("history_id", "station", "diameter"))
@@ -115,7 +117,7 @@ def stream_defect_summary(
             top = ins.agg(F.max("history_id").alias("h"), F.max_by("date_time", "history_id").alias("t")).first()
             if top.h is not None and top.h > w_id:
                 w_id, w_time = int(top.h), top.t
-            still = pend.join(placed, "history_id", "left_anti").where(F.col("history_id") > (w_id - replay if w_id > 0 else 0))
+            still = pend.join(placed, "history_id", "left_anti").where(F.col("history_id") >= (w_id - replay if w_id > 0 else 0))
             m = {"history_id": w_id, "date_time": w_time, "batch_id": batch_id, "parts": parts}
             staged = {SUMMARY_TABLE: path, PENDING: store.stage(PENDING, still)}
             store.commit(staged, {SUMMARY_TABLE: m, PENDING: m})

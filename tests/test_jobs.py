@@ -280,3 +280,21 @@ def test_redelivered_micro_batch_is_not_counted_twice(spark, tiny):
     run()
     got_again = {r.vehicle_id: r.station_pass_count for r in registry_refresh.stored_registry(s).collect()}
     assert got_again == want
+
+
+def test_defect_stream_window_edge(spark):
+    ins_rows = [{"history_id": i, "model": 1, "color": 1, "date_time": ntz(f"2026-01-{i:02d} 00:00:00")} for i in range(1, 11)]
+    ins_dir = tempfile.mkdtemp(prefix="paintflow-ins-")
+    det_dir = tempfile.mkdtemp(prefix="paintflow-det-")
+    make(spark, "inspections", ins_rows).coalesce(1).write.parquet(f"{ins_dir}/a")
+    make(spark, "inspection_defects", [{"history_id": 1, "station": 1, "diameter": 1.0}]).coalesce(1).write.parquet(f"{det_dir}/a")
+    late = [{"history_id": h, "station": 2, "diameter": 1.0} for h in (6, 7, 9)]
+    make(spark, "inspection_defects", late).coalesce(1).write.parquet(f"{det_dir}/b")
+    s = store(spark, "t-edge")
+    ins = landed_stream(spark, ins_dir + "/*", SCHEMAS["inspections"], max_files_per_trigger=1)
+    det = landed_stream(spark, det_dir + "/*", SCHEMAS["inspection_defects"], max_files_per_trigger=1)
+    sdef.stream_defect_summary(spark, s, ins, det, make(spark, "model_attributes", []), f"{s.root}/_checkpoint", replay=3)
+    got = {r.history_id: r.station_2_defect_count for r in defect_refresh.stored_summary(s).collect()}
+    assert got[6] == 0  # 4 below the processed maximum of 10: not applied
+    assert got[7] == 1 and got[9] == 1  # at most 3 below: applied
+    assert sorted(got) == list(range(1, 11))
