@@ -298,3 +298,13 @@ def test_defect_stream_window_edge(spark):
     assert got[6] == 0  # 4 below the processed maximum of 10: not applied
     assert got[7] == 1 and got[9] == 1  # at most 3 below: applied
     assert sorted(got) == list(range(1, 11))
+
+
+def test_cycle_skips_the_rest_after_a_failure(spark, tiny):
+    from paintflow.plans import warehouse_refresh
+
+    ok = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle"), tiny, "2026-07-01").collect()}
+    assert ok == {"refresh_carbody_registry": "success", "refresh_defect_summary": "success", "refresh_warehouse": "success"}
+    missing = tempfile.mkdtemp(prefix="paintflow-missing-")
+    bad = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle-bad"), missing, "2026-07-01").collect()}
+    assert bad == {"refresh_carbody_registry": "failed", "refresh_defect_summary": "skipped", "refresh_warehouse": "skipped"}
