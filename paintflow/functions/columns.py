@@ -16,7 +16,7 @@ TRUE_FLAGS = ("1", "Y", "y", "T", "t")
 SHOP_TZ = "+08:00"
 
 
-def ci(c: str | Column) -> Column:
+def as_column(c: str | Column) -> Column:
     """Accept a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,29 +27,29 @@ def normalize_tag(c: str | Column) -> Column:
     '.' followed by the text after the first '.', or by the whole tag when it
     has no '.'. `instr` is 0 without a dot, so one expression covers all three.
     """
-    c = ci(c)
+    c = as_column(c)
     return F.concat(F.lit("."), F.substr(c, F.instr(c, ".") + F.lit(1)))
 
 
 def trim_spaces(c: str | Column) -> Column:
     """Trim leading and trailing spaces (only ' ', as the warehouse does)."""
-    return F.trim(ci(c))
+    return F.trim(as_column(c))
 
 
 def blank_to_null(c: str | Column) -> Column:
     """Trim spaces and turn '' into NULL."""
-    t = F.trim(ci(c))
+    t = F.trim(as_column(c))
     return F.when(t != "", t)
 
 
 def first_13(c: str | Column) -> Column:
     """The 13-character PIN at the start of a body id."""
-    return F.substr(ci(c), F.lit(1), F.lit(13))
+    return F.substr(as_column(c), F.lit(1), F.lit(13))
 
 
 def is_true_flag(c: str | Column, true_values=TRUE_FLAGS) -> Column:
     """True iff the flag is one of the true values; never NULL."""
-    return F.coalesce(ci(c).isin(*true_values), F.lit(False))
+    return F.coalesce(as_column(c).isin(*true_values), F.lit(False))
 
 
 def shop_wall_clock(instant: str | Column, tz: str = SHOP_TZ) -> Column:
@@ -59,12 +59,12 @@ def shop_wall_clock(instant: str | Column, tz: str = SHOP_TZ) -> Column:
     session zone and then moved from that zone to the shop zone.
     """
     return F.convert_timezone(
-        F.current_timezone(), F.lit(tz), ci(instant).cast("timestamp_ntz")
+        F.current_timezone(), F.lit(tz), as_column(instant).cast("timestamp_ntz")
     )
 
 
 def shop_instant(wall_clock: str | Column, tz: str = SHOP_TZ) -> Column:
     """A shop wall-clock time (timestamp_ntz) as an instant (timestamp)."""
-    return F.convert_timezone(F.lit(tz), F.current_timezone(), ci(wall_clock)).cast(
+    return F.convert_timezone(F.lit(tz), F.current_timezone(), as_column(wall_clock)).cast(
         "timestamp"
     )
