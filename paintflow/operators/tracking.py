@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paintflow.functions.columns import normalize_tag, shop_wall_clock, trim_spaces
+from paintflow.functions.columns import normalize_tag, shop_instant, shop_wall_clock, trim_spaces
 
 TELEGRAM_LENGTH = 30
 # Telegram fields (1-based start, length).
@@ -196,16 +196,53 @@ def carrier_ts_instant() -> "F.Column":
     return F.when(ok, F.col("ts").try_cast("timestamp"))
 
 
-def with_update_time(routed: DataFrame) -> DataFrame:
-    """Add update_time and used_ts: carriers use a well-formed UTC ts, else received_at."""
-    inst = F.when(F.col("kind") == "carrier", carrier_ts_instant())
+def legacy_ts_instant() -> "F.Column":
+    """The older service's reading of ts, for every message kind.
+
+    With a 'T': '+08:00' and '-08:00' are removed, then the text must be
+    'yyyy-MM-ddTHH:mm:ss' with or (when it has a '.') without a 1-6 digit
+    fraction; without a 'T' it must be 'yyyy-MM-dd HH:mm:ss'. The wall-clock
+    time is shop time. Anything else gives NULL (the caller falls back to the
+    landing clock).
+    """
+    ts = F.col("ts")
+    clean = F.replace(F.replace(ts, F.lit("+08:00"), F.lit("")), F.lit("-08:00"), F.lit(""))
+
+    def parse(text, fmt):
+        # Parsed in the session zone and read back as wall-clock time.
+        return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+
+    wall = (
+        F.when(ts.contains("T") & clean.contains("."), parse(clean, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+        .when(ts.contains("T"), parse(clean, "yyyy-MM-dd'T'HH:mm:ss"))
+        .otherwise(parse(ts, "yyyy-MM-dd HH:mm:ss"))
+    )
+    return shop_instant(wall)
+
+
+UPDATE_TIME_MODES = ("current", "legacy")
+
+
+def with_update_time(routed: DataFrame, mode: str = "current") -> DataFrame:
+    """Add update_time and used_ts.
+
+    current: body updates use received_at; carrier updates use ts when it is a
+    well-formed UTC time ('...Z'), else received_at. legacy: every message uses
+    its ts read by the older rule (see legacy_ts_instant), else received_at.
+    """
+    if mode not in UPDATE_TIME_MODES:
+        raise ValueError(f"unknown update-time mode {mode!r}")
+    if mode == "current":
+        inst = F.when(F.col("kind") == "carrier", carrier_ts_instant())
+    else:
+        inst = F.when(F.col("ts") != "", legacy_ts_instant())
     return routed.withColumn("used_ts", inst.isNotNull()).withColumn(
         "update_time", F.coalesce(inst, F.col("received_at"))
     )
 
 
-def resolve_update_time(routed: DataFrame) -> DataFrame:
-    return with_update_time(routed).select("seq", "kind", "update_time", "used_ts")
+def resolve_update_time(routed: DataFrame, mode: str = "current") -> DataFrame:
+    return with_update_time(routed, mode).select("seq", "kind", "update_time", "used_ts")
 
 
 def is_applied_carrier() -> "F.Column":
@@ -215,14 +252,15 @@ def is_applied_carrier() -> "F.Column":
     return (F.col("kind") == "carrier") & F.coalesce(nonzero_number | nonempty_string, F.lit(False))
 
 
-def position_updates(routed: DataFrame) -> DataFrame:
+def position_updates(routed: DataFrame, time_mode: str = "current") -> DataFrame:
     """Per body tag: last body telegram, last carrier value and last update, by seq.
 
     Output: body_tag, body (struct of the vehicle fields, seq), carrier
     (struct of carrier_id, update_time, seq), last (struct of update_time, seq).
     Rows that change nothing (invalid telegrams, empty carriers) are ignored.
+    time_mode picks the update-time rule (see with_update_time).
     """
-    r = with_update_time(routed)
+    r = with_update_time(routed, time_mode)
     body_ok = is_valid_telegram()
     carrier_ok = is_applied_carrier()
     r = r.where(body_ok | carrier_ok)
@@ -289,9 +327,9 @@ def apply_carrier_updates(positions: DataFrame, routed: DataFrame) -> DataFrame:
     return apply_position_updates(positions, position_updates(carrier_only), body=False, carrier=True)
 
 
-def track_positions(positions: DataFrame, routed: DataFrame) -> DataFrame:
+def track_positions(positions: DataFrame, routed: DataFrame, time_mode: str = "current") -> DataFrame:
     """Apply all routed messages: body and carrier fields, last write wins per position."""
-    return apply_position_updates(positions, position_updates(routed))
+    return apply_position_updates(positions, position_updates(routed, time_mode))
 
 
 def clear_positions(positions: DataFrame, tags) -> DataFrame:

@@ -309,3 +309,25 @@ def test_dwell_runs_across_day_slices_match_a_plain_scan(spark):
             left = stays[i + 1][0] if i + 1 < len(stays) else None
             want.append((tag, s[0].replace(tzinfo=None), s[2], left.replace(tzinfo=None) if left else None, s[3]))
     assert got == sorted(want)
+
+
+def test_legacy_update_time_rule(spark):
+    msgs = [
+        (ts("2026-03-18 20:00:00"), message(".b1", "x", "2025-09-05T14:27:34.781+08:00")),
+        (ts("2026-03-18 20:00:01"), message(".b1", "x", "2026-01-05 08:00:00")),
+        (ts("2026-03-18 20:00:02"), message(".b1", "x", "2026-03-18T19:08:21.123Z")),
+        (ts("2026-03-18 20:00:03"), message(".b1", "x", "2026-01-05T08:00:00")),
+        (ts("2026-03-18 20:00:04"), message(".b1", "x", "")),
+        (ts("2026-03-18 20:00:05"), message(".b1", "x", "2026-01-05T08:00:00.5")),
+    ]
+    routed = tracking.routed_messages(raw(spark, msgs), routes_for(spark, [".b1"]))
+    got = {r.seq: (r.update_time, r.used_ts) for r in tracking.resolve_update_time(routed, "legacy").collect()}
+    def naive(s):
+        return ts(s).replace(tzinfo=None)
+
+    assert got[1] == (naive("2025-09-05 06:27:34.781"), True)
+    assert got[2] == (naive("2026-01-05 00:00:00"), True)
+    assert got[3] == (naive("2026-03-18 20:00:02"), False)
+    assert got[4] == (naive("2026-01-05 00:00:00"), True)
+    assert got[5] == (naive("2026-03-18 20:00:04"), False)
+    assert got[6] == (naive("2026-01-05 00:00:00.5"), True)
