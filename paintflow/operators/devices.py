@@ -106,8 +106,17 @@ def merge_devices_append(devices: DataFrame) -> DataFrame:
     return _device_output(_merged(devices, F.lit(True)))
 
 
-def merge_devices_keep(devices: DataFrame, base_file_id: int | None = None) -> DataFrame:
-    """The base file's PLC lists, plus each missing PLC from the first other file listing it."""
+def merge_devices_keep(devices: DataFrame, base_file_id: int | None = None, key: str = "plc") -> DataFrame:
+    """The base file's PLC lists, plus each missing PLC from the first other file listing it.
+
+    With key='tag' the unit is a device instead of a PLC list: every base device
+    stays, and a device of another file is added when its normalized tag is
+    in neither the base nor an earlier file (file order).
+    """
+    if key == "tag":
+        return _merge_devices_keep_tags(devices, base_file_id)
+    if key != "plc":
+        raise ValueError(f"unknown key {key!r}")
     if base_file_id is None:
         base = devices.agg(F.min("file_id")).scalar()
     else:
@@ -121,6 +130,20 @@ def merge_devices_keep(devices: DataFrame, base_file_id: int | None = None) -> D
     return _device_output(_merged(kept.drop("_base"), F.lit(True)))
 
 
+def _merge_devices_keep_tags(devices: DataFrame, base_file_id: int | None) -> DataFrame:
+    base = devices.agg(F.min("file_id")).scalar() if base_file_id is None else F.lit(base_file_id)
+    d = devices.withColumn("_base", base).withColumn("_ntag", normalize_tag("tag"))
+    in_base = d.where(F.col("file_id") == F.col("_base"))
+    base_tags = in_base.select(F.col("_ntag").alias("_bt")).distinct()
+    others = d.where(F.col("file_id") != F.col("_base")).join(base_tags, F.col("_ntag") == F.col("_bt"), "left_anti")
+    first = others.groupBy("_ntag").agg(F.min_by(F.struct("file_id", "plc_index", "device_index"), F.struct("file_id", "plc_index", "device_index")).alias("_f"))
+    extra = others.join(first, "_ntag").where(
+        (F.col("file_id") == F.col("_f.file_id")) & (F.col("plc_index") == F.col("_f.plc_index")) & (F.col("device_index") == F.col("_f.device_index"))
+    ).drop("_f")
+    kept = in_base.unionByName(extra).drop("_base", "_ntag")
+    return _device_output(_merged(kept, F.lit(True)))
+
+
 def device_summary(files: DataFrame) -> DataFrame:
     """Per file: device count, sorted distinct PLC keys, declared total and whether they match."""
     count = F.aggregate(F.col("config"), F.lit(0).cast("bigint"), lambda acc, e: acc + F.coalesce(F.size(e["devices"]), F.lit(0)))
@@ -155,9 +178,12 @@ def verify_positions(current: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
-def init_positions(positions: DataFrame, current: DataFrame, as_of) -> DataFrame:
+def init_positions(positions: DataFrame, current: DataFrame, as_of, clear_first: bool = False) -> DataFrame:
     """Existing positions plus one empty position per device tag not yet present.
 
+    With clear_first the existing rows are dropped first and every device tag
+    gets a new empty position (ids still above the old maximum).
+
     The first device in file order wins a repeated tag. New ids are larger than
     every existing id: the current maximum plus a unique increasing offset
     (monotonically_increasing_id), so no global sort or single-task window is
@@ -169,7 +195,7 @@ def init_positions(positions: DataFrame, current: DataFrame, as_of) -> DataFrame
         F.min_by(F.struct("plc", "rb_index", "remark", "process_area", "carrier_type"), order).alias("d")
     )
     existing = positions.select(F.col("tag").alias("_pt")).distinct()
-    new = first.join(existing, first["_ntag"] == existing["_pt"], "left_anti")
+    new = first if clear_first else first.join(existing, first["_ntag"] == existing["_pt"], "left_anti")
     max_id = positions.agg(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
     s = F.lit(None).cast("string")
     rows = new.select(
@@ -185,6 +211,8 @@ def init_positions(positions: DataFrame, current: DataFrame, as_of) -> DataFrame
         F.lit(as_of).cast("timestamp").alias("position_created_at"),
         F.lit(None).cast("timestamp").alias("vehicle_updated_at"),
     )
+    if clear_first:
+        return rows.select(*POSITION_COLUMNS)
     return positions.select(*POSITION_COLUMNS).unionByName(rows.select(*POSITION_COLUMNS))
 
 

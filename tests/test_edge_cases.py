@@ -331,3 +331,22 @@ def test_legacy_update_time_rule(spark):
     assert got[4] == (naive("2026-01-05 00:00:00"), True)
     assert got[5] == (naive("2026-03-18 20:00:04"), False)
     assert got[6] == (naive("2026-01-05 00:00:00.5"), True)
+
+
+def test_keep_merge_by_tag_and_clear_first(spark, tiny):
+    from paintflow.jobs.tracking import Tracking
+    from paintflow.operators import devices
+
+    t = Tracking(spark, tiny)
+    by_tag = devices.merge_devices_keep(t.devices, key="tag")
+    tags = {r[0] for r in by_tag.select(normalize_tag("tag")).collect()}
+    all_tags = {r[0] for r in t.devices.select(normalize_tag("tag")).collect()}
+    assert tags == all_tags
+    base_id = t.devices.agg(F.min("file_id")).first()[0]
+    base = t.devices.where(F.col("file_id") == base_id)
+    base_tags = {r[0] for r in base.select(normalize_tag("tag")).collect()}
+    assert by_tag.count() == base.count() + len(all_tags - base_tags)
+    fresh = devices.init_positions(t.positions, t.current, "2026-07-01 00:00:00", clear_first=True)
+    max_old = t.positions.agg(F.max("id")).first()[0]
+    assert fresh.where(F.col("id") <= max_old).count() == 0
+    assert fresh.select("tag").distinct().count() == t.current.select(normalize_tag("tag")).distinct().count()
