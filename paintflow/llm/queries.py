@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paintflow.llm import decontamination, language, lines, mixing, pseudonyms, simhash, tokens
+from paintflow.llm import decontamination, language, lines, mixing, pages, perplexity, pseudonyms, simhash, tokens, vectors
 
 #: Names the key of the pseudonyms. Whoever publishes a corpus sets a secret one in `pseudonymize`.
 PSEUDONYM_KEY = "corpus"
@@ -42,11 +42,28 @@ def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model that learns from four fifths of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", _held_out(5).alias("held_out"))
+    found = perplexity.score(docs, perplexity.train(docs.where("not held_out")))
+    return found.drop("text")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return pages.extract(_table(spark, tables_dir, "pages"))
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 2,048 tokens."""
     return tokens.token_counts(_table(spark, tables_dir, "documents"))
 
 
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of each embedding to near-duplicates of its label, and the smallest id in its group."""
+    return vectors.near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
 def unrepeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents with each line kept only where it first occurs in the corpus."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
