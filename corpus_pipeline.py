@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paintflow.llm.common import new_folder
 from paintflow.llm.decontamination import drop_contaminated
@@ -23,7 +24,7 @@ def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 def unique_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops lines that an earlier document or line has, and documents of which nothing is left."""
-    return drop_repeated_lines(docs)
+    return drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def unique_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
