@@ -1,10 +1,10 @@
 """Removal of lines that repeat within or across documents, exactly or with a few edits.
 
 Near copies are found by a segment-partition join. If a line is cut into one more segment than
-edits are allowed, an edited copy has at least one segment unchanged, moved by a few places at
-most. So each line is filed under its own segments, and looked up under the substrings of its
-text that could be a segment of a line as long or a little shorter. Only lines that share such a key
-are compared, with an edit distance that is computed in a band as wide as the limit.
+edits are allowed, an edited copy has at least one segment unchanged: the first at the same
+distance from the start, the last from the end, one between them moved by a few places. Each line is
+filed under its segments and the length class that sets their size. Only lines that share such a
+key are compared, with an edit distance that is computed in a band as wide as the limit.
 """
 
 from __future__ import annotations
@@ -14,28 +14,33 @@ from pyspark.sql import functions as F
 
 from paintflow.llm.common import broadcast_if_small, row_key, stored
 
-
-def _key(line: Column, shorter: int, segment: int, shift: int, max_edits: int) -> Column:
-    """Key of one `segment` of lines `shorter` than this one, read from this line `shift` places on."""
-    n = max_edits + 1
-    length = F.char_length(line) - shorter
-    base, longer = F.floor(length / n).cast("int"), (length % n).cast("int")
-    # The last `longer` segments have one character more than the others.
-    start = segment * base + F.greatest(segment - n + longer, F.lit(0)) + shift
-    size = base + (segment >= n - longer).cast("int")
-    return F.xxhash64(length, F.lit(segment), F.substring(line, start + 1, size))
+#: Lines whose lengths fall into the same range of this width have segments of one size.
+CLASS_CHARS = 8
 
 
 def segment_keys(line: Column, max_edits: int) -> Column:
-    """Array of (key, own): the keys of a line's own segments, and those that it looks up."""
-    keys = []
-    for shorter in range(max_edits + 1):
-        for segment in range(max_edits + 1):
-            after = max_edits - segment
-            for shift in range(max(-segment, shorter - after), min(segment, shorter + after) + 1):
-                own = F.lit(shorter == shift == 0)
-                keys.append(F.struct(_key(line, shorter, segment, shift, max_edits).alias("key"), own.alias("own")))
-    return F.array(*keys)
+    """Array of hashes; lines that are within `max_edits` edits have one in common.
+
+    Take the first segment i that no more than i edits reach: it is unchanged, with i edits
+    before it and the rest behind it. So it has moved by i places at most. With up to two edits,
+    only the middle one can have moved, and what one line shows to the left the other
+    shows to the right, or else its last segment is unchanged. Then moves to the right suffice.
+    """
+    n, length = max_edits + 1, F.char_length(line)
+
+    def keys(longest: Column) -> Column:
+        """Keys in the class of lines from `longest`, a multiple of the class width."""
+        size = F.floor(longest / n).cast("int")
+        parts = [F.substring(line, F.lit(1), size), F.right(line, size)]
+        for segment in range(1, max_edits):
+            for moved in range(0 if max_edits <= 2 else -segment, segment + 1):
+                parts.append(F.substring(line, segment * size + (1 + moved), size))
+        numbers = [0, max_edits, *(i for i in range(1, max_edits) for _ in range(0 if max_edits <= 2 else -i, i + 1))]
+        return F.array(*(F.xxhash64(longest, F.lit(i), part) for i, part in zip(numbers, parts, strict=True)))
+
+    longest = length - length % CLASS_CHARS
+    # A line just above the edge of its class can have a copy below it.
+    return F.when(length % CLASS_CHARS < max_edits, F.concat(keys(longest), keys(longest - CLASS_CHARS))).otherwise(keys(longest))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -47,17 +52,15 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 def edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
     """(hash) of the `lines` (at, line, hash) within `max_edits` edits of a different earlier line."""
-    filed = lines.select("at", "line", "hash", F.explode(segment_keys(F.col("line"), max_edits)).alias("k")).select("at", "line", "hash", "k.*")
-    shared = filed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high"), F.max("own").alias("own")).where("own and low <> high")
+    filed = lines.select("at", "line", "hash", F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
+    shared = filed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     shared = broadcast_if_small(stored(shared.select("key")), 16)
-    suspects = stored(filed.join(shared, "key").groupBy("key", "own", "hash").agg(F.min("at").alias("at"), F.any_value("line").alias("line")))
-    own, looked_up = suspects.where("own").alias("a"), suspects.alias("b")
+    suspects = stored(filed.join(shared, "key").groupBy("key", "hash").agg(F.min("at").alias("at"), F.any_value("line").alias("line")))
+    later, earlier = suspects.alias("a"), suspects.alias("b")
     near = F.levenshtein(F.col("a.line"), F.col("b.line"), max_edits) > 0
-    same_key = F.col("a.key") == F.col("b.key")
-    # Semi joins stop at the first match, so a large group of copies does not become pairs.
-    later_own = own.join(looked_up, same_key & (F.col("b.at") < F.col("a.at")) & near, "left_semi")
-    later = looked_up.join(own, same_key & (F.col("a.at") < F.col("b.at")) & near, "left_semi")
-    return later_own.select("hash").union(later.select("hash")).distinct()
+    # A semi join stops at the first match, so a large group of copies does not become pairs.
+    found = later.join(earlier, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & near, "left_semi")
+    return found.select("hash").distinct()
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40) -> DataFrame:

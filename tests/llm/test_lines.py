@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from paintflow.llm.lines import drop_repeated_lines, without_repeated_lines
+from pyspark.sql import functions as F
+
+from paintflow.llm.lines import drop_repeated_lines, segment_keys, without_repeated_lines
 
 
 def edits(a, b):
@@ -54,6 +56,23 @@ def test_matches_a_comparison_of_all_lines(spark):
     assert sorted((r.doc_id for r in left.collect()), key=repr) == sorted((w[0] for w in want if not w[3] or w[1].strip(" ")), key=repr)
 
 
+def test_lines_within_the_limit_share_a_key(spark):
+    rng = random.Random(1)
+    pairs = []
+    for _ in range(4000):
+        line = "".join(rng.choices("ab", k=rng.randint(24, 60)))
+        for limit in (1, 2, 3):
+            copy = line
+            for _ in range(limit):
+                at = rng.randrange(len(copy))
+                copy = copy[:at] + rng.choice(["", "x", copy[at] + "y"]) + copy[at + 1 :]
+            pairs.append((limit, line, copy))
+    df = spark.createDataFrame(pairs, "edits int, a string, b string")
+    for limit in (1, 2, 3):
+        shared = F.arrays_overlap(segment_keys(F.col("a"), limit), segment_keys(F.col("b"), limit))
+        assert df.where(F.col("edits") == limit).where(~shared).isEmpty()
+
+
 def test_repeated_rows_many_copies_and_empty_tables(spark):
     line = "a line of boilerplate that stands in every document, number "
     docs = spark.createDataFrame([(i, f"{line}{i % 10}\nown text {i:05}") for i in range(500)] + [(0, f"{line}0\nown text 00000")], "doc_id long, text string")
