@@ -35,7 +35,7 @@ def archive_tag_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fresh_root(spark, "tag_log")
     messages = table_stream(spark, tables_dir, "tag_messages")
     slog.archive_tag_log(messages, f"{root}/log", f"{root}/_checkpoint")
-    return spark.read.schema(slog.TAG_LOG_SCHEMA).parquet(f"{root}/log")
+    return slog.read_tag_log(spark, f"{root}/log")
 
 
 def stream_carbody_registry(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

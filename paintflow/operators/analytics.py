@@ -197,13 +197,13 @@ def compare_black_roof(detections: DataFrame) -> DataFrame:
 def high_defect_inspections(detections: DataFrame, z: float = 3.0) -> DataFrame:
     """Inspections more than z sample standard deviations above their model's mean.
 
-    Model statistics are one row per model; they are joined back on the model
-    key (a shuffle-free broadcast when the planner finds them small).
+    Model statistics are one row per model, so they are broadcast; a shuffle would
+    send all inspections to a task for each of a few dozen models.
     """
     stats = detections.groupBy("model").agg(
         F.avg("total_defect_count").alias("model_mean"), F.stddev_samp("total_defect_count").alias("model_stddev")
     ).where(F.col("model_stddev").isNotNull() & (F.col("model_stddev") > 0))
-    j = detections.select("history_id", "vehicle_id", "model", "total_defect_count").join(stats, "model", "inner")
+    j = detections.select("history_id", "vehicle_id", "model", "total_defect_count").join(F.broadcast(stats), "model", "inner")
     j = j.where(F.col("total_defect_count") > F.col("model_mean") + F.lit(z) * F.col("model_stddev"))
     return j.select(
         "history_id", "vehicle_id", "model", "total_defect_count", "model_mean", "model_stddev",

@@ -129,41 +129,34 @@ def summary_watermark(state: DataFrame | None, summary: DataFrame | None, batch:
     return best.select("w.*")
 
 
-def nth_largest_id(ids: DataFrame, n: int, col: str = "history_id", buckets: int = 4096):
-    """The n-th largest value of a unique id column, as a scalar subquery column.
+def nth_largest_id(ids: DataFrame, n: int, col: str = "history_id", buckets: int = 4096) -> int | None:
+    """The n-th largest value of a column of whole numbers; None if there are fewer than n.
 
-    Exact without sorting the column on one task: ids are counted per
-    equal-width bucket (a small histogram), the bucket holding the boundary is
-    found from the cumulative counts, and only that bucket's ids are ordered.
-    NULL when there are fewer than n ids.
+    The range that holds it is cut into equal buckets, whose rows are counted,
+    and the search goes on in the bucket with the n-th row. Each pass narrows the range by the
+    number of buckets, so a few passes find the value and no rows are gathered or sorted.
     """
-    v = ids.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    lo = v.agg(F.min("v")).scalar()
-    hi = v.agg(F.max("v")).scalar()
-    width = F.greatest(F.lit(1).cast("bigint"), ((hi - lo) / F.lit(buckets)).cast("bigint") + 1)
-    b = v.withColumn("b", F.floor((F.col("v") - lo) / width).cast("bigint"))
-    hist = b.groupBy("b").agg(F.count(F.lit(1)).alias("c"))
-    # Cumulative count from the top bucket down (the histogram has at most `buckets` rows).
-    above = Window.orderBy(F.desc("b")).rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("cum", F.sum("c").over(above)).withColumn("before", F.col("cum") - F.col("c"))
-    target = hist.where((F.col("cum") >= n) & (F.col("before") < n))
-    tb = target.agg(F.max("b")).scalar()
-    k = target.agg(F.max(F.lit(n) - F.col("before"))).scalar()
-    # Rank the ids inside the boundary bucket; the k-th largest is the answer.
-    inside = b.where(F.col("b") == tb).select("v")
-    ranked = inside.withColumn("r", F.row_number().over(Window.orderBy(F.desc("v"))))
-    return ranked.where(F.col("r") == k).agg(F.max("v")).scalar()
+    v = ids.select(F.col(col).cast("bigint").alias("v")).dropna()
+    low, high, total = v.agg(F.min("v"), F.max("v"), F.count("v")).first()
+    if n < 1 or total < n:
+        return None
+    left = n
+    while low < high:
+        width = (high - low) // buckets + 1
+        place = F.expr(f"(v - {low}L) div {width}L").alias("place")
+        counts = v.where(F.col("v").between(low, high)).groupBy(place).count().collect()
+        for bucket in sorted(counts, key=lambda r: -r.place):
+            if left <= bucket["count"]:
+                low, high = low + bucket.place * width, min(high, low + (bucket.place + 1) * width - 1)
+                break
+            left -= bucket["count"]
+    return low
 
 
 def retain_last_rows(summary: DataFrame, n: int = 60000) -> DataFrame:
-    """Keep the rows whose history_id is among the n largest (all rows if there are fewer).
-
-    The boundary id comes from a histogram of the id column (see
-    `nth_largest_id`), so neither the rows nor n ids are ever gathered on one
-    task; the rows are then only filtered.
-    """
+    """Keep the rows whose history_id is among the n largest (all rows if there are fewer)."""
     boundary = nth_largest_id(summary.select("history_id"), int(n))
-    return summary.where(F.coalesce(F.col("history_id") >= boundary, F.lit(True)))
+    return summary if boundary is None else summary.where(F.coalesce(F.col("history_id") >= boundary, F.lit(True)))
 
 
 def months_before(as_of: dt.datetime | str, months: int):

@@ -69,15 +69,20 @@ def parse_messages(raw: DataFrame) -> DataFrame:
     """
     parsed = raw.select(
         "seq", "received_at", "message",
-        F.try_parse_json("message").alias("_v"),
+        # As the only element of an array, so that text after the object makes the message invalid.
+        F.try_parse_json(F.concat(F.lit("["), "message", F.lit("]"))).alias("_v"),
     )
     fields = parsed.select(
         "seq", "received_at",
-        (F.col("_v").isNotNull() & F.regexp_like(F.col("message"), F.lit(r"^\s*\{"))).alias("is_object"),
-        F.try_variant_get("_v", "$.type", "string").alias("_type"),
-        F.try_variant_get("_v", "$.tag", "variant").alias("_tag"),
-        F.try_variant_get("_v", "$.value", "variant").alias("_value"),
-        F.try_variant_get("_v", "$.ts", "variant").alias("_ts"),
+        (
+            F.try_variant_get("_v", "$[0]", "variant").isNotNull()
+            & F.try_variant_get("_v", "$[1]", "variant").isNull()
+            & F.regexp_like(F.col("message"), F.lit(r"(?s)^\s*\{.*\}\s*$"))
+        ).alias("is_object"),
+        F.try_variant_get("_v", "$[0].type", "string").alias("_type"),
+        F.try_variant_get("_v", "$[0].tag", "variant").alias("_tag"),
+        F.try_variant_get("_v", "$[0].value", "variant").alias("_value"),
+        F.try_variant_get("_v", "$[0].ts", "variant").alias("_ts"),
     )
     kinds = fields.select(
         "seq", "received_at", "is_object", "_type", "_tag", "_value", "_ts",
@@ -374,10 +379,9 @@ def rejected_messages(raw: DataFrame, routes: DataFrame, positions: DataFrame) -
 
 def rejected_parsed(parsed: DataFrame, routes: DataFrame, positions: DataFrame) -> DataFrame:
     """rejected_messages over the output of parse_messages."""
-    p = parsed.dropDuplicates(["seq"])
     carriers = routes.where(F.col("kind") == "carrier").select(F.col("route_tag").alias("_rt"), F.col("body_tag").alias("_bt"))
     known = positions.select(F.col("tag").alias("_pt")).distinct()
-    p = p.withColumn("_nt", F.when(F.col("raw_tag").isNotNull(), normalize_tag("raw_tag")))
+    p = parsed.withColumn("_nt", F.when(F.col("raw_tag").isNotNull(), normalize_tag("raw_tag")))
     j = p.join(carriers, p["_nt"] == carriers["_rt"], "left")
     j = j.withColumn("kind", F.when(F.col("_bt").isNotNull(), "carrier").otherwise("body"))
     j = j.withColumn("body_tag", F.coalesce("_bt", "_nt"))
@@ -393,7 +397,8 @@ def rejected_parsed(parsed: DataFrame, routes: DataFrame, positions: DataFrame)
         .when(bad_length, "bad_length")
     )
     out = j.select("seq", "received_at", reason.alias("reason"), "raw_tag")
-    return out.where(F.col("reason").isNotNull())
+    # Copies of a message have the same reason, so only rejected rows need to be shuffled.
+    return out.where(F.col("reason").isNotNull()).dropDuplicates(["seq"])
 
 
 # Position queries -----------------------------------------------------------

@@ -217,13 +217,14 @@ def vehicle_universe(tracking: DataFrame, latest_defect: DataFrame, registry: Da
 def code_names(df: DataFrame, codes: DataFrame, lookups) -> DataFrame:
     """Add dictionary names: lookups is a list of (kind, code column, output column).
 
-    `(kind, code)` is unique in the code dictionary, a fixed plant table, so
-    each lookup is a broadcast left join without fan-out.
+    `(kind, code)` is unique in the code dictionary, so no lookup multiplies rows. The
+    dictionary grows with the codes that messages bring, so Spark decides by its size
+    whether to broadcast it.
     """
     for kind, code_col, out_col in lookups:
         names = codes.where(F.col("kind") == kind).select(F.col("code").alias(f"_k_{out_col}"), F.col("name").alias(out_col))
         names = names.dropDuplicates([f"_k_{out_col}"])
-        df = df.join(F.broadcast(names), F.col(code_col) == F.col(f"_k_{out_col}"), "left").drop(f"_k_{out_col}")
+        df = df.join(names, F.col(code_col) == F.col(f"_k_{out_col}"), "left").drop(f"_k_{out_col}")
     return df
 
 

@@ -7,7 +7,7 @@ change) and appends a run-log row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paintflow.operators import defects, devices, tracking
@@ -31,13 +31,21 @@ def code_rows(new: DataFrame, codes: DataFrame, as_of) -> DataFrame:
     """Discovered codes in the dictionary's shape, with ids above the current maximum."""
     max_id = codes.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     at = F.lit(as_of).cast("timestamp")
+    # A few new codes per run at most, so one task can number them.
+    number = F.row_number().over(Window.orderBy("kind", "code"))
     return new.select(
-        (max_id + 1 + F.monotonically_increasing_id()).cast("int").alias("id"),
+        (max_id + number).cast("int").alias("id"),
         "kind", "code", "name", F.lit("").alias("description"), "is_defined", "first_seen",
         at.alias("created_at"), at.alias("updated_at"),
     )
 
 
+def unseen_rejects(store: TableStore, rejected: DataFrame) -> DataFrame:
+    """Rejected messages whose seq the quarantine does not hold yet."""
+    held = store.read(QUARANTINE)
+    return rejected if held is None else rejected.join(held.select("seq"), "seq", "left_anti")
+
+
 def apply_messages(
     spark: SparkSession, store: TableStore, raw: DataFrame, positions: DataFrame, routes: DataFrame, codes: DataFrame, as_of
 ) -> DataFrame:
@@ -54,7 +62,7 @@ def apply_messages(
         routed = tracking.route_messages(tracking.decode_parsed(parsed, dedupe=False), routes)
         table = tracking.track_positions(base, routed)
         new_codes = tracking.discover_codes(tracking.applied_telegrams(routed, base), dictionary)
-        rejected = tracking.rejected_parsed(parsed, routes, base)
+        rejected = unseen_rejects(store, tracking.rejected_parsed(parsed, routes, base))
         staged = store.stage_many({POSITIONS: table, CODES: code_rows(new_codes, dictionary, as_of), QUARANTINE: rejected})
         modes = {POSITIONS: "full", CODES: "append" if store.exists(CODES) else "full", QUARANTINE: "append" if store.exists(QUARANTINE) else "full"}
         if not store.exists(CODES):
@@ -124,7 +132,7 @@ def append_codes(spark: SparkSession, store: TableStore, codes: DataFrame, new:
 def quarantine(spark: SparkSession, store: TableStore, rejected: DataFrame) -> DataFrame:
     """Append rejected messages to the quarantine table; returns the table."""
     with Run(spark, store.root, "rejected_messages") as run:
-        path, n = store.stage_counted(QUARANTINE, rejected)
+        path, n = store.stage_counted(QUARANTINE, unseen_rejects(store, rejected))
         store.commit({QUARANTINE: path}, mode={QUARANTINE: "append" if store.exists(QUARANTINE) else "full"})
         run.set(upserted_count=n)
     return store.read(QUARANTINE)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import tempfile
 import uuid
 
 from collections import namedtuple
@@ -32,17 +33,14 @@ _LogRow = namedtuple("_LogRow", "version table_name mode path meta committed_at"
 def work_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in spark.checkpoint.dir.
 
-    Only when the session has none, one is set under the session's warehouse
-    folder (spark.sql.warehouse.dir), the other location a cluster configures
-    as shared storage.
+    Only a local session may go without one; it gets a temporary folder.
     """
     sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        sc.setCheckpointDir(f"{warehouse.rstrip('/')}/_checkpoints")
-        d = sc.getCheckpointDir()
-    return d.rstrip("/")
+    if not sc.getCheckpointDir():
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="paintflow-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def fresh_root(spark: SparkSession, name: str) -> str:

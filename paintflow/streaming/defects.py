@@ -4,7 +4,8 @@ Both streams are mapped to one shape and unioned; each micro-batch
 pre-aggregates its findings to counts per inspection and zone. Counts add to
 stored rows inside the replay window (history_id at most `replay` below the
 highest id already processed); findings for older inspections are not
-applied. Findings whose inspection has not arrived yet wait in a pending
+applied. An inspection that lands again replaces the header fields of its row
+and keeps the counts. Findings whose inspection has not arrived yet wait in a pending
 table (also bounded by the replay window). New inspections are inserted with
 their pending and current counts. Summary, pending counts, watermark and
 batch id are committed together.
@@ -84,9 +85,11 @@ def stream_defect_summary(
             pend = _sum_counts(frames).where(F.col("history_id") > low)
             parts = summary_parts(store)
             current = read_summary_parts(spark, parts)
-            # New inspections with every count gathered so far.
+            # Landed inspections with every count gathered so far; one that landed before keeps its counts.
+            stored = current.join(ins.select("history_id"), "history_id", "left_semi").select("history_id", *defects.STATION_COUNTS)
+            gathered = _sum_counts([pend, stored])
             new_rows = defects.attach_model_attributes(
-                ins.join(pend, "history_id", "left").select(
+                ins.join(gathered, "history_id", "left").select(
                     *defects.INSPECTION_COLUMNS, *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in defects.STATION_COUNTS]
                 ).withColumn("total_defect_count", sum(F.col(c) for c in defects.STATION_COUNTS).cast("int")),
                 model_map,

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators import tracking as trk
-from paintflow.plans.maintenance import CODE_COLUMNS, code_rows, current_table
+from paintflow.plans.maintenance import CODE_COLUMNS, QUARANTINE, code_rows, current_table, unseen_rejects
 from paintflow.plans.store import TableStore
 from paintflow.streaming.common import already_applied, run_available
 
 STATE = "position_state"
 POSITIONS = "positions"
 NEW_CODES = "vehicle_codes"
-REJECTED = "rejected_messages"
+REJECTED = QUARANTINE
 
 STATE_SCHEMA = (
     "body_tag string, body struct<vehicle_id: string, body_type: string, color_code: string, "
@@ -64,7 +64,7 @@ def track_positions_stream(
             new_codes = code_rows(trk.discover_codes(tel, dictionary), dictionary, stamp)
             if not store.exists(NEW_CODES):
                 new_codes = codes.select(*CODE_COLUMNS).unionByName(new_codes)
-            rejected = trk.rejected_parsed(parsed, routes, positions)
+            rejected = unseen_rejects(store, trk.rejected_parsed(parsed, routes, positions))
             meta = {"batch_id": batch_id}
             store.publish(
                 {STATE: state, POSITIONS: table, NEW_CODES: new_codes, REJECTED: rejected},

@@ -9,6 +9,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import tempfile
 
 import pytest
@@ -177,12 +179,73 @@ def test_tag_log_keeps_every_data_change_once(spark, odd):
     root = fresh_root(spark, "t-taglog")
     stream = landed_stream(spark, f"{odd}/tag_messages.parquet", SCHEMAS["tag_messages"])
     slog.archive_tag_log(stream, f"{root}/log", f"{root}/_checkpoint")
-    got = spark.read.parquet(f"{root}/log")
+    got = slog.read_tag_log(spark, f"{root}/log")
     p = trk.parse_messages(t.raw).where(trk.is_data_change() & F.col("has_value")).dropDuplicates(["seq"])
     want = p.select(F.col("seq").alias("id"), F.col("raw_tag").alias("tag"), "value", F.col("received_at").alias("ts"))
     assert_same(spark_rows(got), spark_rows(want), "tag log")
-    slog.archive_tag_log(landed_stream(spark, f"{odd}/tag_messages.parquet", SCHEMAS["tag_messages"]), f"{root}/log", f"{root}/_checkpoint")
-    assert spark.read.parquet(f"{root}/log").count() == got.count()
+
+
+def made_up_messages(spark, folder, *rows):
+    """Lands one file of made-up tag messages: (seq, hour of landing, value or whole text)."""
+    whole = lambda v: v if isinstance(v, str) else json.dumps({"type": "dataChange", "tag": "P.t", "value": v})
+    data = [(seq, dt.datetime(2026, 1, 1, hour), whole(value)) for seq, hour, value in rows]
+    spark.createDataFrame(data, SCHEMAS["tag_messages"]).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_tag_log_takes_late_messages_and_copies_in_later_files(spark):
+    root = fresh_root(spark, "t-late")
+    for rows in ([(1, 9, 10), (3, 12, 30)], [(2, 1, 20), (3, 12, 30)], [(1, 9, 10)], [(4, 2, 40), (4, 2, 40)]):
+        made_up_messages(spark, f"{root}/in", *rows)
+        stream = landed_stream(spark, f"{root}/in", SCHEMAS["tag_messages"])
+        slog.archive_tag_log(stream, f"{root}/log", f"{root}/_checkpoint")
+    got = slog.read_tag_log(spark, f"{root}/log").orderBy("id").collect()
+    assert [(r.id, r.value) for r in got] == [(1, "10"), (2, "20"), (3, "30"), (4, "40")]
+
+
+def test_quarantine_keeps_one_row_per_message(spark, tiny):
+    t = Tracking(spark, tiny)
+    root = fresh_root(spark, "t-rejects")
+    s = store(spark, "t-rejects")
+    for _ in range(2):
+        made_up_messages(spark, f"{root}/in", (1, 1, "no json"), (2, 1, '{"type": "dataChange"} junk'), (2, 1, '{"type": "dataChange"} junk'))
+        stream = landed_stream(spark, f"{root}/in", SCHEMAS["tag_messages"])
+        spos.track_positions_stream(spark, s, stream, t.positions, t.routes, t.codes, f"{root}/_checkpoint")
+    assert sorted((r.seq, r.reason) for r in s.read(spos.REJECTED).collect()) == [(1, "bad_json"), (2, "bad_json")]
+
+
+def test_new_codes_in_many_partitions_get_ids_in_a_row(spark):
+    from paintflow.plans.maintenance import CODE_COLUMNS, code_rows
+
+    row = (7, "body_type", "A", "A", "", True, None, None, None)
+    codes = spark.createDataFrame([row], "id int, kind string, code string, name string, description string, is_defined boolean, first_seen timestamp, created_at timestamp, updated_at timestamp")
+    new = spark.range(40).repartition(8).selectExpr("'body_type' kind", "string(id) code", "'n' name", "false is_defined", "timestamp'2026-01-01' first_seen")
+    rows = code_rows(new, codes, "2026-01-02 00:00:00")
+    assert rows.columns == CODE_COLUMNS
+    assert sorted(r.id for r in rows.collect()) == list(range(8, 48))
+
+
+def test_inspection_that_lands_again_keeps_its_counts(spark, tiny):
+    w = Warehouse(spark, tiny)
+    s = store(spark, "t-again")
+    root = fresh_root(spark, "t-again-in")
+    first = w.inspections.orderBy("history_id").limit(20)
+    for ins, det in ((first, w.detail), (first, w.detail.limit(0))):
+        ins.coalesce(1).write.mode("append").parquet(f"{root}/ins")
+        det.coalesce(1).write.mode("append").parquet(f"{root}/det")
+        streams = [landed_stream(spark, f"{root}/{name}", SCHEMAS[table]) for name, table in (("ins", "inspections"), ("det", "inspection_defects"))]
+        sdef.stream_defect_summary(spark, s, *streams, w.model_map, f"{root}/_checkpoint")
+    want = w.summary.join(first.select("history_id"), "history_id", "left_semi")
+    assert_same(spark_rows(defect_refresh.stored_summary(s)), spark_rows(want), "landed again")
+
+
+@pytest.mark.parametrize("ids", [range(1000), [*range(500), 10**15], [-5, -5, 3, 3, 3, 2**62], [4]])
+def test_nth_largest_id(spark, ids):
+    from paintflow.operators.defects import nth_largest_id
+
+    df = spark.createDataFrame([(i,) for i in [*ids, None]], "history_id long")
+    ranked = sorted(ids, reverse=True)
+    for n in (1, 2, len(ranked), len(ranked) + 1):
+        assert nth_largest_id(df, n, buckets=16) == (ranked[n - 1] if n <= len(ranked) else None)
 
 
 def test_select_candidates_job_defaults(spark, tiny):
