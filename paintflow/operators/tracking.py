@@ -474,22 +474,32 @@ def time_slice(c: str | F.Column, unit: str = SLICE_UNIT) -> F.Column:
     return F.date_trunc(unit, F.col(c) if isinstance(c, str) else c)
 
 
-def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) -> DataFrame:
+# Messages (of all keys) in each slice of a computation that follows the order of arrival.
+SLICE_MESSAGES = 1_000_000
+
+
+def seq_slice(messages: int = SLICE_MESSAGES) -> F.Column:
+    """The slice a message falls in by its place in the order of arrival."""
+    return F.floor(F.col("seq") / messages)
+
+
+def position_dwell_times(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
     One row per stay with its arrival, the next stay's arrival as departure,
     the dwell in seconds (NULL while open) and the telegram count. `telegrams`
-    must hold one row per message (copies removed).
+    must hold one row per message (copies removed). Only `seq` orders them; landing
+    times may run backwards.
 
     Two levels keep a tag with a large share of the messages spread over many
-    tasks: rows are ordered only within (tag, time slice) slices, and the slices of a
+    tasks: rows are ordered only within ranges of seq, and the slices of a
     tag are stitched through one summary row per slice (first and last
     vehicle, first stay start inside the slice), which is all the cross-slice
     information a run needs.
     """
     t = telegrams.select(
         F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id",
-        time_slice("received_at", slice_unit).alias("_slice"),
+        seq_slice(slice_messages).alias("_slice"),
     )
     w_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
     t = t.withColumn("_rn", F.row_number().over(w_slice)).withColumn(
@@ -501,7 +511,7 @@ def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) ->
         F.min_by("vehicle_id", "seq").alias("_first_vid"),
         F.max_by("vehicle_id", "seq").alias("_last_vid"),
         F.max(F.when(F.col("_inner_start"), F.col("seq"))).alias("_inner_last"),
-        F.min(F.when(F.col("_inner_start"), F.col("received_at"))).alias("_inner_first_at"),
+        F.min_by(F.when(F.col("_inner_start"), F.col("received_at")), F.when(F.col("_inner_start"), F.col("seq"))).alias("_inner_first_at"),
     )
     w_tag = Window.partitionBy("tag").orderBy("_slice")
     prev_last = F.lag("_last_vid").over(w_tag)
@@ -515,7 +525,7 @@ def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) ->
     slices = slices.select(
         "tag", "_slice", "_first_start",
         F.max("_last_start").over(w_tag.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.min("_first_start_at").over(w_tag.rowsBetween(1, Window.unboundedFollowing)).alias("_next_slice_start_at"),
+        F.first("_first_start_at", ignorenulls=True).over(w_tag.rowsBetween(1, Window.unboundedFollowing)).alias("_next_slice_start_at"),
     )
     t = t.join(slices, ["tag", "_slice"], "left")
     start = F.when(F.col("_rn") == 1, F.col("_first_start")).otherwise(F.col("_inner_start"))
@@ -527,7 +537,7 @@ def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) ->
         "_left_at",
         F.when(
             F.col("_start"),
-            F.coalesce(F.min(F.when(F.col("_start"), F.col("received_at"))).over(following), F.col("_next_slice_start_at")),
+            F.coalesce(F.first(F.when(F.col("_start"), F.col("received_at")), ignorenulls=True).over(following), F.col("_next_slice_start_at")),
         ),
     )
     stays = t.groupBy("tag", "_run").agg(
@@ -540,7 +550,7 @@ def position_dwell_times(telegrams: DataFrame, slice_unit: str = SLICE_UNIT) ->
     return stays.select("tag", "arrived_at", "vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams")
 
 
-def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
+def carrier_changes(routed: DataFrame, positions: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
     """Per position: how often its carrier number changed in the messages, and when last.
 
     The sequence of a position starts with its stored carrier_id, followed by
@@ -549,12 +559,12 @@ def carrier_changes(routed: DataFrame, positions: DataFrame) -> DataFrame:
     """
     r = with_update_time(routed).where(is_applied_carrier())
     msgs = r.select(F.col("body_tag").alias("tag"), "seq", F.col("value").alias("carrier"), "update_time",
-                    time_slice("received_at").alias("_slice"))
+                    seq_slice(slice_messages).alias("_slice"))
     known = positions.select(F.col("tag").alias("_pt")).distinct()
     msgs = msgs.join(known, msgs["tag"] == known["_pt"], "left_semi")
     start = positions.select(
         "tag", F.lit(None).cast("bigint").alias("seq"), F.col("carrier_id").alias("carrier"),
-        F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("timestamp").alias("_slice"),
+        F.lit(None).cast("timestamp").alias("update_time"), F.lit(None).cast("bigint").alias("_slice"),
     ).withColumn("seq", F.lit(-(2**63)).cast("bigint"))
     marked = mark_run_starts(start.unionByName(msgs), "tag", "seq", "carrier", "_slice")
     changes = marked.where(F.col("_start") & (F.col("seq") > F.lit(-(2**63)).cast("bigint")))

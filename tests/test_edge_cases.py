@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from paintflow.functions.columns import normalize_tag
@@ -282,7 +283,8 @@ def test_device_json_files_match_the_table_form(spark, tmp_path):
     assert summary == {1: (3, ["P1", "P2"], True), 2: (1, ["P1"], False)}
 
 
-def test_dwell_runs_across_day_slices_match_a_plain_scan(spark):
+@pytest.mark.parametrize("slice_messages", [7, 1000])
+def test_dwell_runs_follow_seq_when_landing_times_do_not(spark, slice_messages):
     import datetime as dt
     import random
 
@@ -290,12 +292,13 @@ def test_dwell_runs_across_day_slices_match_a_plain_scan(spark):
     start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     rows, t = [], start
     for seq in range(1, 400):
-        t = t + dt.timedelta(minutes=rng.choice([1, 5, 30, 240, 900]))
+        t = t + dt.timedelta(minutes=rng.choice([1, 5, 30, 240, 900, -700]), seconds=1)
         tag = ".hot" if rng.random() < 0.8 else ".cold"
         vid = rng.choice(["V1", "V1", "V2", "V3"])
         rows.append((seq, t, tag, vid))
     tel = spark.createDataFrame(rows, "seq bigint, received_at timestamp, body_tag string, vehicle_id string")
-    got = sorted((r.tag, r.arrived_at, r.vehicle_id, r.left_at, r.telegrams) for r in tracking.position_dwell_times(tel).collect())
+    stays = tracking.position_dwell_times(tel, slice_messages).collect()
+    got = [(r.tag, r.arrived_at, r.vehicle_id, r.left_at, r.telegrams) for r in stays]
     want = []
     for tag in (".hot", ".cold"):
         seqs = [r for r in rows if r[2] == tag]
@@ -308,7 +311,18 @@ def test_dwell_runs_across_day_slices_match_a_plain_scan(spark):
         for i, s in enumerate(stays):
             left = stays[i + 1][0] if i + 1 < len(stays) else None
             want.append((tag, s[0].replace(tzinfo=None), s[2], left.replace(tzinfo=None) if left else None, s[3]))
-    assert got == sorted(want)
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+@pytest.mark.parametrize("slice_messages", [2, 1000])
+def test_carrier_changes_follow_seq_when_landing_times_do_not(spark, slice_messages):
+    carriers = ["5", "7", "7", "5", "9", "9", "7"]
+    hours = [9, 3, 12, 1, 8, 2, 4]
+    msgs = [(ts(f"2026-03-18 {hour:02}:00:00"), message(".c1", carrier, "")) for hour, carrier in zip(hours, carriers)]
+    routed = tracking.routed_messages(raw(spark, msgs), routes_for(spark, [".b1"], {".c1": ".b1"}))
+    positions = spark.createDataFrame([(1, ".b1", "5")], "id bigint, tag string, carrier_id string")
+    row = tracking.carrier_changes(routed, positions, slice_messages).first()
+    assert (row.changes, row.last_changed_at.hour) == (4, 4)
 
 
 def test_legacy_update_time_rule(spark):
