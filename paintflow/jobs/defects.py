@@ -56,3 +56,9 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def defect_type_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Warehouse(spark, tables_dir)
     return defects.defect_type_breakdown(w.inspections, w.detail)
+
+
+def defect_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places on the body map where findings pile up, per model and zone."""
+    w = Warehouse(spark, tables_dir)
+    return defects.defect_hotspots(w.inspections, w.detail)

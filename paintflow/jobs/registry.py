@@ -34,3 +34,8 @@ def stranded_bodies(spark: SparkSession, tables_dir: str, as_of=None, hours: flo
 
 def station_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.station_throughput(Warehouse(spark, tables_dir).passes)
+
+
+def station_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The routes that bodies take between read/write stations."""
+    return registry.station_transitions(Warehouse(spark, tables_dir).passes)

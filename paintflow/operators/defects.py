@@ -225,3 +225,28 @@ def defect_type_breakdown(inspections: DataFrame, detail: DataFrame) -> DataFram
     return g.withColumn("share", F.col("findings") / F.sum("findings").over(zone)).select(
         "model", "station", "part", "defect", "findings", "inspections", "mean_diameter", "share"
     )
+
+
+def defect_hotspots(inspections: DataFrame, detail: DataFrame, cell: int = 100) -> DataFrame:
+    """Counted findings per model, body zone and square cell of the body map, to spot faults that return.
+
+    `rate` is the share of the model's inspections with a finding in the cell; `place` ranks
+    the cells of a zone by these inspections. Findings are counted per inspection before the
+    join, and again per cell before the ranking, so no window sees single findings.
+    """
+    at = {f"cell_{axis}": F.floor(F.col(f"{axis}_manto") / cell).cast("int") for axis in "xy"}
+    counted = detail.where(F.col("diameter") > 0).withColumns(at)
+    per_insp = counted.groupBy("history_id", "station", *at).agg(F.count(F.lit(1)).alias("n"))
+    g = per_insp.join(inspections.select("history_id", "model", "date_time"), "history_id").groupBy("model", "station", *at).agg(
+        F.sum("n").alias("findings"),
+        F.count(F.lit(1)).alias("inspections"),
+        F.min("date_time").alias("first_found_at"),
+        F.max("date_time").alias("last_found_at"),
+    )
+    totals = inspections.groupBy(F.col("model").alias("_m")).agg(F.count(F.lit(1)).alias("_all"))
+    g = g.join(F.broadcast(totals), F.col("model").eqNullSafe(F.col("_m")))
+    zone = Window.partitionBy("model", "station").orderBy(F.desc("inspections"))
+    return g.select(
+        "model", "station", *at, "findings", "inspections", (F.col("inspections") / F.col("_all")).alias("rate"),
+        F.rank().over(zone).alias("place"), "first_found_at", "last_found_at",
+    )

@@ -15,7 +15,7 @@ raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paintflow.functions.columns import first_13
@@ -223,3 +223,24 @@ def station_throughput(passes: DataFrame) -> DataFrame:
         F.countDistinct(body).alias("bodies"),
         F.count_if(empty).alias("empty_skid_passes"),
     )
+
+
+def station_transitions(passes: DataFrame) -> DataFrame:
+    """How often each station follows another on the way of a body, and how long that takes.
+
+    A body's passes are ordered by time, then id; those without a time are left out.
+    """
+    cols = ["id", "date_evt", "rw_station_id", "body_id"]
+    p = passes.where(F.col("body_id").startswith(REGISTRY_PREFIX) & F.col("date_evt").isNotNull()).select(*cols).dropDuplicates(["id"])
+    way = Window.partitionBy("body_id").orderBy("date_evt", "id")
+    following = F.lead(F.struct(F.col("rw_station_id").alias("to_station"), F.col("date_evt").alias("at"))).over(way)
+    steps = p.withColumn("_next", following).where(F.col("_next").isNotNull())
+    seconds = F.timestamp_diff("MICROSECOND", F.col("date_evt"), F.col("_next.at")) / F.lit(1e6)
+    g = steps.groupBy(F.col("rw_station_id").alias("from_station"), F.col("_next.to_station").alias("to_station")).agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("body_id").alias("bodies"),
+        F.percentile(seconds, 0.5).alias("median_seconds"),
+        F.percentile(seconds, 0.9).alias("p90_seconds"),
+    )
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_station"))
+    return g.select("from_station", "to_station", "transitions", "bodies", share.alias("share"), "median_seconds", "p90_seconds")
