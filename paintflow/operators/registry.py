@@ -6,11 +6,11 @@ registered. Passes are ordered by date_evt then id, with a NULL date_evt last
 ascending and first descending; every "first" and "last" below uses that
 order.
 
-The per-body summary, the latest long body record (MDS) and the latest
-checkpoint pass are computed in one aggregate with `min_by`/`max_by`, so the
-passes are shuffled once by body after the copy removal, and partial
-aggregation keeps a body with very many passes from landing on one task as
-raw rows.
+The per-body summary, the fields of the latest long body record (MDS) and the
+latest checkpoint pass are computed in one aggregate with `min_by`/`max_by`,
+which copies don't change. Only the pass count needs distinct ids; it comes
+from the two narrow id columns. Partial aggregation keeps a body with very many
+passes from landing on one task as raw rows.
 """
 
 from __future__ import annotations
@@ -48,9 +48,10 @@ REGISTRY_COLUMNS = SUMMARY_COLUMNS + MDS_COLUMNS + CHECKPOINT_COLUMNS + ["projec
 
 
 def registry_passes(passes: DataFrame, prefix: str = REGISTRY_PREFIX) -> DataFrame:
-    """Passes of registered bodies, one row per pass id."""
-    cols = ["id", "date_evt", "rw_station_id", "body_id", "body_type", "mds_data"]
-    return passes.where(F.col("body_id").startswith(prefix)).select(*cols).dropDuplicates(["id"])
+    """Passes of registered bodies, copies included, with the fields of a long record as `_mds`."""
+    record = F.when(F.length("mds_data") >= MDS_MIN_LENGTH, F.struct(*_mds_fields(F.col("mds_data"))))
+    cols = ["id", "date_evt", "rw_station_id", "body_id", "body_type"]
+    return passes.where(F.col("body_id").startswith(prefix)).select(*cols, record.alias("_mds"))
 
 
 def _pass_order() -> "F.Column":
@@ -60,17 +61,18 @@ def _pass_order() -> "F.Column":
 
 def _fold(passes: DataFrame, checkpoints=CHECKPOINT_STATIONS) -> DataFrame:
     order = _pass_order()
-    has_mds = F.length("mds_data") >= MDS_MIN_LENGTH
     at_checkpoint = F.col("rw_station_id").isin(*checkpoints)
-    return passes.groupBy(F.col("body_id").alias("vehicle_id")).agg(
+    body = F.col("body_id").alias("vehicle_id")
+    counts = passes.select(body, "id").distinct().groupBy("vehicle_id").agg(F.count(F.lit(1)).cast("int").alias("station_pass_count"))
+    folded = passes.groupBy(body).agg(
         F.min("date_evt").alias("first_seen_at"),
         F.max("date_evt").alias("last_seen_at"),
         F.min_by(F.struct("rw_station_id", "body_type"), order).alias("_first"),
         F.max_by(F.struct("rw_station_id", "body_type"), order).alias("_last"),
-        F.count(F.lit(1)).cast("int").alias("station_pass_count"),
-        F.max_by(F.col("mds_data"), F.when(has_mds, order)).alias("_mds"),
+        F.max_by("_mds", F.when(F.col("_mds").isNotNull(), order)).alias("_mds"),
         F.max_by(F.struct("rw_station_id", "date_evt"), F.when(at_checkpoint, order)).alias("_cp"),
     )
+    return folded.join(counts, "vehicle_id")
 
 
 def _mds_fields(mds: "F.Column") -> list:
@@ -78,7 +80,6 @@ def _mds_fields(mds: "F.Column") -> list:
 
 
 def _expand(folded: DataFrame) -> DataFrame:
-    mds = {name: c for name, c in zip([f[0] for f in MDS_FIELDS], _mds_fields(F.col("_mds")))}
     return folded.select(
         "vehicle_id", "first_seen_at", "last_seen_at",
         F.col("_first.rw_station_id").alias("first_rw_station"),
@@ -86,7 +87,7 @@ def _expand(folded: DataFrame) -> DataFrame:
         F.col("_first.body_type").alias("first_body_type"),
         F.col("_last.body_type").alias("last_body_type"),
         "station_pass_count",
-        *[mds[c] for c in MDS_COLUMNS],
+        *[F.col(f"_mds.{c}").alias(c) for c in MDS_COLUMNS],
         F.col("_cp.rw_station_id").alias("retention_checkpoint_station"),
         F.col("_cp.date_evt").alias("retention_checkpoint_pass_at"),
     )
@@ -104,9 +105,9 @@ def summarize_station_passes(passes: DataFrame, prefix: str = REGISTRY_PREFIX) -
 
 def latest_mds_attributes(passes: DataFrame, prefix: str = REGISTRY_PREFIX) -> DataFrame:
     """Per body with a long record: the fields decoded from its latest one."""
-    p = registry_passes(passes, prefix).where(F.length("mds_data") >= MDS_MIN_LENGTH)
-    latest = p.groupBy(F.col("body_id").alias("vehicle_id")).agg(F.max_by("mds_data", _pass_order()).alias("_mds"))
-    return latest.select("vehicle_id", *_mds_fields(F.col("_mds")))
+    p = registry_passes(passes, prefix).where(F.col("_mds").isNotNull())
+    latest = p.groupBy(F.col("body_id").alias("vehicle_id")).agg(F.max_by("_mds", _pass_order()).alias("_mds"))
+    return latest.select("vehicle_id", "_mds.*")
 
 
 def latest_checkpoint(passes: DataFrame, prefix: str = REGISTRY_PREFIX, checkpoints=CHECKPOINT_STATIONS) -> DataFrame:

@@ -50,7 +50,7 @@ class Run:
 
     def __exit__(self, exc_type, exc, tb):
         status = "success" if exc is None else "failed"
-        msg = self.fields["message"] if exc is None else f"{type(exc).__name__}: {exc}"[:2000]
+        msg = self.fields["message"] if exc is None else f"{type(exc).__name__}: {exc}"
         f = self.fields
         row = (
             uuid.uuid4().hex, self.job_name, status, msg, self.started, now_utc(),

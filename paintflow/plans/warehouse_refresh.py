@@ -156,5 +156,5 @@ def refresh_cycle(spark: SparkSession, store: TableStore, tables_dir: str, as_of
             steps.append((name, "success", ""))
         except Exception as e:
             failed = True
-            steps.append((name, "failed", f"{type(e).__name__}: {e}"[:500]))
+            steps.append((name, "failed", f"{type(e).__name__}: {e}"))
     return spark.createDataFrame(steps, "step string, status string, message string")
