@@ -484,9 +484,14 @@ def seq_slice(messages: int = SLICE_MESSAGES) -> F.Column:
 
 
 def position_dwell_times(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
+    """position_stays without the seq of their first telegram."""
+    return position_stays(telegrams, slice_messages).drop("first_seq")
+
+
+def position_stays(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
-    One row per stay with its arrival, the next stay's arrival as departure,
+    One row per stay with its first seq, its arrival, the next stay's arrival as departure,
     the dwell in seconds (NULL while open) and the telegram count. `telegrams`
     must hold one row per message (copies removed). Only `seq` orders them; landing
     times may run backwards.
@@ -547,7 +552,7 @@ def position_dwell_times(telegrams: DataFrame, slice_messages: int = SLICE_MESSA
         F.count(F.lit(1)).alias("telegrams"),
     )
     dwell = (F.unix_micros("left_at") - F.unix_micros("arrived_at")) / F.lit(1e6)
-    return stays.select("tag", "arrived_at", "vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams")
+    return stays.select(F.col("_run").alias("first_seq"), "tag", "arrived_at", "vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams")
 
 
 def carrier_changes(routed: DataFrame, positions: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
