@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.context import Warehouse
-from paintflow.plans import audit, defect_refresh, registry_refresh, warehouse_refresh
+from paintflow.plans import audit, catalog, defect_refresh, registry_refresh, warehouse_refresh
 from paintflow.plans.store import TableStore
 
 
@@ -45,13 +45,23 @@ def refresh_carbody_registry(spark: SparkSession, tables_dir: str, as_of=None) -
 def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Row counts of every table one warehouse refresh published."""
     w = Warehouse(spark, tables_dir, as_of)
-    return warehouse_refresh.refresh_warehouse(spark, _store(spark, "warehouse"), tables_dir, w.as_of)
+    return warehouse_refresh.refresh_warehouse(spark, _store(spark, "warehouse"), w.table, w.as_of)
+
+
+def publish_warehouse(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Refreshes the warehouse, makes its tables readable by name in SQL and returns their data dictionary."""
+    w = Warehouse(spark, tables_dir, as_of)
+    store = _store(spark, "published")
+    written = warehouse_refresh.refresh_warehouse(spark, store, w.table, w.as_of)
+    names = sorted(row.table_name for row in written.collect())
+    catalog.publish_names(spark, store, names)
+    return catalog.data_dictionary(spark, names)
 
 
 def refresh_cycle(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Status of each step of one scheduled cycle."""
     w = Warehouse(spark, tables_dir, as_of)
-    return warehouse_refresh.refresh_cycle(spark, _store(spark, "cycle"), tables_dir, w.as_of)
+    return warehouse_refresh.refresh_cycle(spark, _store(spark, "cycle"), w.table, w.as_of)
 
 
 def refresh_audit(spark: SparkSession, tables_dir: str, job: str | None = None, k: int = 5) -> DataFrame:

@@ -179,8 +179,3 @@ def with_comments(df: DataFrame, column_comments: dict[str, str]) -> DataFrame:
         if c in df.columns:
             df = df.withMetadata(c, {"comment": text})
     return df
-
-
-def materialize(store: TableStore, name: str, df: DataFrame, description: str = "", column_comments: dict[str, str] | None = None) -> int:
-    """Store a fact or mart with its table description and column descriptions; returns the version."""
-    return store.publish({name: with_comments(df, column_comments or {})}, {name: {"description": description}})

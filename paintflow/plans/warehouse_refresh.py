@@ -12,42 +12,24 @@ table descriptions in the commit metadata).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.context import Warehouse
+from paintflow.operators.defects import defect_summary
 from paintflow.plans import defect_refresh, registry_refresh
 from paintflow.plans.audit import Run
+from paintflow.plans.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from paintflow.plans.store import TableStore, with_comments
-from paintflow.sources.tables import SCHEMAS, read_table
+from paintflow.sources.increments import read_snapshot
+from paintflow.sources.tables import SCHEMAS
 
-ODS_TABLES = ("rb_positions", "project_orders", "vehicle_codes", "process_areas", "carrier_types", "model_attributes")
+#: Gives a source table by name: from a folder (`tables.folder_source`), a catalog or a remote database.
+Source = Callable[[str], DataFrame]
 
-TABLE_DESCRIPTIONS = {
-    "rebuild_carbody_registry": "One row per registered car body: first and last pass, decoded body record, checkpoint, project number.",
-    "fct_position_current_all": "Conveyor positions holding a carrier, with trimmed vehicle id, project match and classification.",
-    "fct_vehicle_position_current": "Current position of each product or project vehicle, one row per vehicle.",
-    "fct_abnormal_vehicle_current": "Carrier positions whose vehicle is abnormal, with a reason; not deduplicated.",
-    "fct_vehicle_defect_detection": "Inspections with a usable serial, keyed by the trimmed vehicle id.",
-    "fct_vehicle_defect_enriched": "Every registered body with each of its inspections, or one empty row if never inspected.",
-    "dim_process_area": "Process-area dimension.",
-    "dim_vehicle_profile": "One row per vehicle combining current position, latest inspection and registry.",
-    "mart_vehicle_quality_360": "Each body-inspection row with the vehicle's current position and dictionary names.",
-    "mart_abnormal_vehicle_current": "Abnormal carrier positions with area, carrier-type and code names.",
-    "mart_position_current_overview": "Every carrier position with entity label, status, area, names and flags.",
-    "source_watermarks": "Freshness marks of the sources as name/value rows.",
-}
-
-COLUMN_DESCRIPTIONS = {
-    "vehicle_id": "Body id (trimmed where the table says so); its first 13 characters are the PIN.",
-    "has_defect_record": "True when the row carries an inspection, even one with zero defects.",
-    "total_defect_count": "Findings with a positive diameter at the five body zones.",
-    "entity_type": "project_vehicle, product_vehicle or abnormal_vehicle.",
-    "abnormal_type": "Why an abnormal position is abnormal; NULL for normal rows.",
-    "project_vehicle_no": "Project order whose PIN equals the first 13 characters of the vehicle id.",
-    "etl_loaded_at": "Load stamp of the refresh that wrote the row.",
-}
+ODS_TABLES = ("rb_positions", "project_orders", "vehicle_codes", "process_areas", "carrier_types", "model_attributes")
 
 
 def with_descriptions(df: DataFrame) -> DataFrame:
@@ -87,17 +69,17 @@ def _stage_all(store: TableStore, frames: dict[str, DataFrame], threads: int = 4
         return {name: f.result() for name, f in futures.items()}
 
 
-def refresh_warehouse(spark: SparkSession, store: TableStore, tables_dir: str, as_of) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, store: TableStore, source: Source, as_of) -> DataFrame:
     """Reload source copies, refresh the registry, then publish every fact and mart at once."""
     with Run(spark, store.root, "refresh_warehouse") as run:
-        src = {f"ods_{name}": read_table(spark, tables_dir, name) for name in ODS_TABLES}
+        src = {f"ods_{name}": read_snapshot(source(name), SCHEMAS[name]) for name in ODS_TABLES}
         staged = {name: path for name, (path, _) in _stage_all(store, src).items()}
         paths = {name: staged[f"ods_{name}"] for name in ODS_TABLES}
         orders = spark.read.schema(SCHEMAS["project_orders"]).parquet(paths["project_orders"])
-        reg = registry_refresh.refresh_carbody_registry(spark, store, read_table(spark, tables_dir, "station_passes"), orders, as_of)
+        reg = registry_refresh.refresh_carbody_registry(spark, store, source("station_passes"), orders, as_of)
         summary = defect_refresh.stored_summary(store) if store.exists(defect_refresh.SUMMARY_TABLE) else None
         if summary is None:
-            summary = Warehouse(spark, tables_dir).summary
+            summary = defect_summary(source("inspections"), source("inspection_defects"), source("model_attributes"))
         staged["ods_defect_summary"] = store.stage("ods_defect_summary", summary)
         summary = spark.read.schema(defect_refresh.SUMMARY_SCHEMA).parquet(staged["ods_defect_summary"])
         reg_snapshot = reg.drop("etl_loaded_at")
@@ -131,20 +113,17 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, tables_dir: str, a
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def refresh_cycle(spark: SparkSession, store: TableStore, tables_dir: str, as_of) -> DataFrame:
+def refresh_cycle(spark: SparkSession, store: TableStore, source: Source, as_of) -> DataFrame:
     """Pass sync and registry, defect summary, then warehouse refresh; a failure skips the rest.
 
     Meant to be started every few minutes by the caller's scheduler or a
     streaming trigger. Returns one row per step with its status.
     """
     steps = []
-    def src(name):
-        return read_table(spark, tables_dir, name)
-
     plan = [
-        ("refresh_carbody_registry", lambda: registry_refresh.refresh_carbody_registry(spark, store, src("station_passes"), src("project_orders"), as_of)),
-        ("refresh_defect_summary", lambda: defect_refresh.refresh_defect_summary(spark, store, src("inspections"), src("inspection_defects"), src("model_attributes"))),
-        ("refresh_warehouse", lambda: refresh_warehouse(spark, store, tables_dir, as_of)),
+        ("refresh_carbody_registry", lambda: registry_refresh.refresh_carbody_registry(spark, store, source("station_passes"), source("project_orders"), as_of)),
+        ("refresh_defect_summary", lambda: defect_refresh.refresh_defect_summary(spark, store, source("inspections"), source("inspection_defects"), source("model_attributes"))),
+        ("refresh_warehouse", lambda: refresh_warehouse(spark, store, source, as_of)),
     ]
     failed = False
     for name, step in plan:

@@ -9,6 +9,9 @@ the readers return plain DataFrames that callers project and filter lazily.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 DEVICE_STRUCT = (
@@ -87,6 +90,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def folder_source(spark: SparkSession, base_dir: str) -> Callable[[str], DataFrame]:
+    """The tables of a folder by name, as the refresh jobs take their sources."""
+    return partial(read_table, spark, base_dir)
+
+
 def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFrame]:
     """Read several source tables; returns them in the order asked for."""
     return [read_table(spark, base_dir, n) for n in names]

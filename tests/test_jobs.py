@@ -17,13 +17,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from paintflow.jobs import defects as jdef
+from paintflow.jobs import stateful
 from paintflow.jobs.context import Warehouse
 from paintflow.jobs.tracking import Tracking
 from paintflow.operators import tracking as trk
 from paintflow.plans import audit, defect_refresh, registry_refresh
 from paintflow.plans.store import TableStore, fresh_root
 from paintflow.sources.streams import landed_stream
-from paintflow.sources.tables import SCHEMAS
+from paintflow.sources.tables import SCHEMAS, folder_source
 from paintflow.streaming import defects as sdef
 from paintflow.streaming import positions as spos
 from paintflow.streaming import registry as sreg
@@ -267,7 +268,7 @@ def test_warehouse_refresh_publishes_all_tables_at_once(spark, tiny):
     from paintflow.plans import warehouse_refresh
 
     s = store(spark, "t-wh")
-    counts = {r.table_name: r.row_count for r in warehouse_refresh.refresh_warehouse(spark, s, tiny, "2026-07-01 00:00:00").collect()}
+    counts = {r.table_name: r.row_count for r in warehouse_refresh.refresh_warehouse(spark, s, folder_source(spark, tiny), "2026-07-01 00:00:00").collect()}
     assert len(counts) == 12
     assert counts["fct_position_current_all"] == counts["mart_position_current_overview"]
     assert counts["fct_vehicle_defect_enriched"] == counts["mart_vehicle_quality_360"]
@@ -279,7 +280,7 @@ def test_warehouse_refresh_publishes_all_tables_at_once(spark, tiny):
     version = s.last_version()
     empty = tempfile.mkdtemp(prefix="paintflow-missing-")
     with pytest.raises(Exception):
-        warehouse_refresh.refresh_warehouse(spark, s, empty, "2026-07-02 00:00:00")
+        warehouse_refresh.refresh_warehouse(spark, s, folder_source(spark, empty), "2026-07-02 00:00:00")
     s.reload()
     assert s.last_version() == version
     assert s.read("dim_vehicle_profile").count() == counts["dim_vehicle_profile"]
@@ -366,8 +367,60 @@ def test_defect_stream_window_edge(spark):
 def test_cycle_skips_the_rest_after_a_failure(spark, tiny):
     from paintflow.plans import warehouse_refresh
 
-    ok = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle"), tiny, "2026-07-01").collect()}
+    ok = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle"), folder_source(spark, tiny), "2026-07-01").collect()}
     assert ok == {"refresh_carbody_registry": "success", "refresh_defect_summary": "success", "refresh_warehouse": "success"}
     missing = tempfile.mkdtemp(prefix="paintflow-missing-")
-    bad = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle-bad"), missing, "2026-07-01").collect()}
+    bad = {r.step: r.status for r in warehouse_refresh.refresh_cycle(spark, store(spark, "t-cycle-bad"), folder_source(spark, missing), "2026-07-01").collect()}
     assert bad == {"refresh_carbody_registry": "failed", "refresh_defect_summary": "skipped", "refresh_warehouse": "skipped"}
+
+
+def test_published_tables_are_read_by_name(spark, tiny):
+    w = Warehouse(spark, tiny)
+    for _ in range(2):
+        words = stateful.publish_warehouse(spark, tiny).collect()
+    assert len({r.table_name for r in words}) == 12
+    assert len({(r.table_name, r.column_name) for r in words}) == len(words)
+    assert all(r.table_comment.strip() and r.column_comment.strip() for r in words)
+    types = {r.column_name: r.data_type for r in words if r.table_name == "mart_vehicle_quality_360"}
+    assert (types["history_id"], types["detect_time"]) == ("bigint", "timestamp_ntz")
+    assert_same(spark_rows(spark.sql("SELECT * FROM mart_vehicle_quality_360")), spark_rows(w.quality360), "by name")
+    assert_same(spark_rows(spark.table("rebuild_carbody_registry")), spark_rows(w.registry), "by name")
+
+
+def test_position_history_in_short_slices(spark, tiny):
+    from paintflow.operators.history import position_history
+
+    t = Tracking(spark, tiny)
+    routed = t.routed(dedupe=True)
+    states = position_history(routed, t.positions, slice_messages=50)
+    assert_same(spark_rows(states), spark_rows(position_history(routed, t.positions)), "slices")
+    last = states.where("valid_to is null").select("position_id", "carrier_id", "vehicle_id", "rework_flag")
+    current = trk.track_positions(t.positions, t.routed()).select("id", "carrier_id", "vehicle_id", "rework_flag")
+    assert_same(spark_rows(last), spark_rows(current), "last states")
+
+
+def test_seed_files_fill_the_dictionaries(spark, tiny):
+    from paintflow.plans.dictionaries import dictionary_rows, seed_dictionaries
+
+    s = store(spark, "t-seed")
+    path = f"{fresh_root(spark, 't-seed-in')}/seed"
+    # Made up for the test: a changed area, a new one, a carrier type without texts, a changed model.
+    seed = {
+        "process_areas": [{"area_name": "A", "description": "new", "sort_order": 5}, {"area_name": "B"}],
+        "carrier_types": [{"type_code": "S9"}],
+        "models": [{"model": 1, "type_name": "T1b", "black_roof": None}],
+    }
+    spark.createDataFrame([(json.dumps(seed),)], "value string").coalesce(1).write.text(path)
+    areas = make(spark, "process_areas", [{"id": 4, "area_name": "A", "description": "old", "sort_order": 1}, {"id": 6, "area_name": "C", "description": "kept", "sort_order": 2}])
+    models = make(spark, "model_attributes", [{"model": 1, "type_name": "T1"}, {"model": 2, "type_name": "T2"}])
+    out = seed_dictionaries(spark, s, [path], areas, make(spark, "carrier_types", []), models, "2026-01-01 00:00:00")
+    got = {(r.dictionary, r.key): (r.name, r.description, r.sort_order) for r in dictionary_rows(out).collect()}
+    assert got == {
+        ("process_areas", "A"): ("A", "new", 5),
+        ("process_areas", "B"): ("B", "", 0),
+        ("process_areas", "C"): ("C", "kept", 2),
+        ("carrier_types", "S9"): ("", "", 0),
+        ("model_attributes", "1"): ("T1b", None, None),
+        ("model_attributes", "2"): ("T2", None, None),
+    }
+    assert {r.area_name: r.id for r in s.read("process_areas").collect()}["A"] == 4
