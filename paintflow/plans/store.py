@@ -175,7 +175,4 @@ def now_utc() -> dt.datetime:
 
 def with_comments(df: DataFrame, column_comments: dict[str, str]) -> DataFrame:
     """Attach column descriptions; they are stored in the Parquet schema."""
-    for c, text in column_comments.items():
-        if c in df.columns:
-            df = df.withMetadata(c, {"comment": text})
-    return df
+    return df.select(*(F.col(c).alias(c, metadata={"comment": column_comments[c]}) if c in column_comments else F.col(c) for c in df.columns))

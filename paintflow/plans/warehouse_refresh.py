@@ -73,14 +73,15 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, source: Source, as
     """Reload source copies, refresh the registry, then publish every fact and mart at once."""
     with Run(spark, store.root, "refresh_warehouse") as run:
         src = {f"ods_{name}": read_snapshot(source(name), SCHEMAS[name]) for name in ODS_TABLES}
-        staged = {name: path for name, (path, _) in _stage_all(store, src).items()}
+        if store.exists(defect_refresh.SUMMARY_TABLE):
+            summary = defect_refresh.stored_summary(store)
+        else:
+            summary = defect_summary(source("inspections"), source("inspection_defects"), source("model_attributes"))
+        # The summary takes longest, so it starts first.
+        staged = {name: path for name, (path, _) in _stage_all(store, {"ods_defect_summary": summary, **src}).items()}
         paths = {name: staged[f"ods_{name}"] for name in ODS_TABLES}
         orders = spark.read.schema(SCHEMAS["project_orders"]).parquet(paths["project_orders"])
         reg = registry_refresh.refresh_carbody_registry(spark, store, source("station_passes"), orders, as_of)
-        summary = defect_refresh.stored_summary(store) if store.exists(defect_refresh.SUMMARY_TABLE) else None
-        if summary is None:
-            summary = defect_summary(source("inspections"), source("inspection_defects"), source("model_attributes"))
-        staged["ods_defect_summary"] = store.stage("ods_defect_summary", summary)
         summary = spark.read.schema(defect_refresh.SUMMARY_SCHEMA).parquet(staged["ods_defect_summary"])
         reg_snapshot = reg.drop("etl_loaded_at")
         w = _Snapshot(spark, paths, summary, reg_snapshot, as_of)
