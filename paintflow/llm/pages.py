@@ -129,11 +129,9 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
 
 
 def main_text(lines: list[Line], other: list[Line]) -> str:
-    """Lines within the page's article, or without one those that the `other` page does not share."""
-    if any(line.inside for line in lines):
-        return " ".join(line.text for line in lines if line.inside)
+    """Lines that the `other` page does not share, and those within an article even if it does."""
     shared = shared_lines([line.text for line in lines], [line.text for line in other])
-    return " ".join(line.text for place, line in enumerate(lines) if place not in shared)
+    return " ".join(line.text for place, line in enumerate(lines) if line.inside or place not in shared)
 
 
 class Page(NamedTuple):

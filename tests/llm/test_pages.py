@@ -59,3 +59,10 @@ def test_template_lines_go_and_articles_stay(spark):
     want = [(1, "one more"), (2, "two more two"), (2, "two more two"), (3, "A Same words"), (4, "B Same words"), (5, "Site name alone here All rights reserved"), (6, ""), (None, "no address"), (None, "")]
     assert sorted(got, key=repr) == sorted([(i, text, len(text)) for i, text in want], key=repr)
     assert extract(table.limit(0)).count() == 0
+
+
+def test_text_outside_teaser_articles_stays(spark):
+    page = "<div>Site name</div><div><p>{0} text</p></div><article>Teaser</article>"
+    rows = [(i, f"http://a.example.com/{i}", page.format(word)) for i, word in enumerate(["first", "second"])]
+    found = extract(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
+    assert sorted(r.text for r in found.collect()) == ["first text Teaser", "second text Teaser"]
