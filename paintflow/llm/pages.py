@@ -1,8 +1,9 @@
 """Main text of web pages, by their difference from the nearest page of the same site.
 
-Pages are sorted by host and URL path, so that each stands next to the pages whose paths are most
-like its own. Text lines are aligned with those of the nearest such page by their longest common
-subsequence, and lines that both have are template text and go. Markup decides where it is
+Pages are sorted by host and address, so that each stands next to the pages whose addresses are
+most like its own. Text lines are aligned with those of the nearest such page by their longest common
+subsequence, and lines that both have are template text and go. Copies of a page under other
+addresses say nothing about its template and are passed over. Markup decides where it is
 explicit: menus, forms, adverts and the like always go, and lines within an `article` or `main`
 element stay even if another page repeats them.
 """
@@ -11,9 +12,10 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -45,6 +47,10 @@ ATTRIBUTE = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
 #: Elements that end where the next one begins if they aren't closed.
 UNCLOSED = frozenset("p li dt dd tr td th option".split())
+#: Two pages are copies if the lines they share hold this part of the characters of either.
+COPY = 0.97
+#: Groups of copies to look through for a different page, on each side.
+REACH = 4
 
 
 class Line(NamedTuple):
@@ -128,50 +134,90 @@ def shared_lines(own: list[str], other: list[str]) -> set[int]:
     return shared
 
 
-def main_text(lines: list[Line], other: list[Line]) -> str:
-    """Lines that the `other` page does not share, and those within an article even if it does."""
-    shared = shared_lines([line.text for line in lines], [line.text for line in other])
-    return " ".join(line.text for place, line in enumerate(lines) if line.inside or place not in shared)
-
-
 class Page(NamedTuple):
     host: str
-    path: str
+    address: str  #: path and query
     row: tuple
     lines: list[Line]
 
 
-def _texts(pages: Iterator[Page]) -> Iterator[tuple]:
-    """Each page's row with its main text; pages come sorted by host and path."""
-    before, page = None, next(pages, None)
-    while page:
-        after = next(pages, None)
-        others = [other for other in (before, after) if other and other.host == page.host and other.path != page.path]
-        nearest = max(others, key=lambda other: len(commonprefix([other.path, page.path])), default=None)
-        yield *page.row, main_text(page.lines, nearest.lines if nearest else [])
-        if not after or after.path != page.path or after.host != page.host:
-            before = page
-        page = after
+def _shared(page: Page, other: Page) -> tuple[set[int], bool, bool]:
+    """Places of the lines of `page` that `other` shares, and whether they are nearly all of each."""
+    shared = shared_lines([line.text for line in page.lines], [line.text for line in other.lines])
+    size = sum(len(page.lines[place].text) for place in shared)
+    return shared, *(size >= COPY * sum(len(line.text) for line in x.lines) for x in (page, other))
+
+
+def _template(page: Page, others: Iterable[Page]) -> tuple[int, set[int]] | None:
+    """(likeness of addresses, shared places) for the first of `others` that is no copy of `page`.
+
+    If different pages have all its lines, the page is nothing but template.
+    """
+    holders: list[Page] = []
+    for other in others:
+        if other.host != page.host or other.address == page.address:
+            continue
+        shared, all_own, all_other = _shared(page, other)
+        if not (all_own or all_other) or all_own and any(not any(_shared(other, x)[1:]) for x in holders):
+            return len(commonprefix([other.address, page.address])), shared
+        if all_own:
+            holders.append(other)
+    return None
+
+
+def main_text(page: Page, before: Iterable[Page], after: Iterable[Page]) -> str:
+    """Lines that the nearest different page does not share, and those within an article even if it does."""
+    found = [x for x in (_template(page, before), _template(page, after)) if x]
+    shared = max(found, key=lambda x: x[0])[1] if found else set()
+    return " ".join(line.text for place, line in enumerate(page.lines) if line.inside or place not in shared)
+
+
+def _groups(pages: Iterable[Page]) -> Iterator[list[Page]]:
+    """Runs of pages with one address or nearly the same lines."""
+    group: list[Page] = []
+    known: dict[Line, Line] = {}
+    for page in pages:
+        if group and not (page.host and page.host == group[0].host and (page.address == group[-1].address or all(_shared(page, group[0])[1:]))):
+            yield group
+            group, known = [], {}
+        # Copies share their lines in memory, however many there are.
+        group.append(page._replace(lines=[known.setdefault(line, line) for line in page.lines]))
+    if group:
+        yield group
+
+
+def _texts(pages: Iterable[Page], before: Iterable[Page] = (), after: Iterable[Page] = ()) -> Iterator[tuple]:
+    """Each page's row with its main text; `pages` are sorted, and stand between `before` and `after`."""
+    groups, earlier, ahead = _groups(pages), deque(before, REACH), deque()
+    while True:
+        ahead.extend(islice(groups, REACH + 1 - len(ahead)))
+        if not ahead:
+            return
+        group = ahead.popleft()
+        later = [*(x[0] for x in ahead), *after][:REACH]
+        for page in group:
+            yield *page.row, main_text(page, reversed(earlier), later)
+        earlier.append(group[-1])
 
 
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of each row of `pages` (page_id, url, html).
 
     White space within a line becomes one space, as do the breaks between lines. Pages without
-    html have an empty text. Pages with the same path are never compared with each other,
-    so a copy doesn't delete its original; a page with no other on its host loses
-    no line but by its markup. Repeated rows and rows without id or url are kept.
+    html have an empty text. Pages with the same address or nearly the same lines are never compared
+    with each other, so a copy doesn't delete its original; a page with no other on its host
+    loses no line but by its markup. Repeated rows and rows without id or url are kept.
     """
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
-    path = F.regexp_extract("url", r"://[^/?#]*([^?#]*)", 1)
-    named = pages.select("page_id", "url", *(F.coalesce(x, F.lit("")).alias(name) for x, name in ((host, "host"), (path, "path"), (F.col("html").cast("string"), "html"))))
-    order = ["host", "path", "page_id", "url"]
+    address = F.regexp_extract("url", r"://[^/?#]*([^#]*)", 1)
+    named = pages.select("page_id", "url", *(F.coalesce(x, F.lit("")).alias(name) for x, name in ((host, "host"), (address, "address"), (F.col("html").cast("string"), "html"))))
+    order = ["host", "address", "page_id", "url"]
     schema = named.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
         for batch in batches:
-            for page_id, url, host, path, html in zip(*batch.columns, strict=True):
-                yield Page(host.as_py(), path.as_py(), (page_id.as_py(), url.as_py()), page_lines(html.as_py()))
+            for page_id, url, host, address, html in zip(*batch.columns, strict=True):
+                yield Page(host.as_py(), address.as_py(), (page_id.as_py(), url.as_py()), page_lines(html.as_py()))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []

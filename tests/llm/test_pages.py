@@ -66,3 +66,14 @@ def test_text_outside_teaser_articles_stays(spark):
     rows = [(i, f"http://a.example.com/{i}", page.format(word)) for i, word in enumerate(["first", "second"])]
     found = extract(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1))
     assert sorted(r.text for r in found.collect()) == ["first text Teaser", "second text Teaser"]
+
+
+def test_copies_under_other_addresses_are_passed_over(spark):
+    frame = "<div>Site name</div>{}<div>All rights reserved</div>"
+    words = {i: f"<p>{text}</p>" for i, text in enumerate(["The first page has this text.", "Another one says something else.", "And a third is about the weather."])}
+    rows = [(f"http://a.example.com/{i}{end}", frame.format(text)) for i, text in words.items() for end in ("", "/", ".html", "/print")]
+    rows += [("http://a.example.com/0/plain", words[0]), ("http://a.example.com/1/empty", frame.format(""))]
+    rows += [(f"http://b.example.com/show?id={i}", frame.format(text)) for i, text in words.items()]
+    table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
+    got = {r.url: r.text for r in extract(table.coalesce(1)).collect()}
+    assert got == {url: html.removeprefix("<div>Site name</div>").removesuffix("<div>All rights reserved</div>")[3:-4] for url, html in rows}
