@@ -11,11 +11,12 @@ element stay even if another page repeats them.
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Iterable, Iterator
 from html import unescape
-from itertools import islice
+from itertools import chain, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -24,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from paintflow.llm.common import stored
+
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|template|noscript|iframe|svg|select|object|audio|video)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -200,28 +203,90 @@ def _texts(pages: Iterable[Page], before: Iterable[Page] = (), after: Iterable[P
         earlier.append(group[-1])
 
 
+def _packed(lines: list[Line]) -> bytes:
+    return zlib.compress("\n".join(("+" if line.inside else "-") + line.text for line in lines).encode(), 1)
+
+
+def _unpacked(data: bytes) -> list[Line]:
+    return [Line(line[1:], line[0] == "+") for line in zlib.decompress(data).decode().split("\n") if line]
+
+
+def _read(batches: Iterable[pa.RecordBatch]) -> Iterator[Page]:
+    """Pages of rows (host, address, page_id, url, lines, ...)."""
+    for batch in batches:
+        for host, address, page_id, url, lines in zip(*batch.columns[:5], strict=True):
+            yield Page(host.as_py(), address.as_py(), (page_id.as_py(), url.as_py()), _unpacked(lines.as_py()))
+
+
+class Border(NamedTuple):
+    """First and last pages of a partition, one of each group of copies, as (host, address, lines)."""
+
+    first: list[tuple[str, str, bytes]]
+    last: list[tuple[str, str, bytes]]
+
+
+def _borders(pages: DataFrame) -> dict[int, Border]:
+    """Borders of the partitions of `pages` (host, address, page_id, url, lines, part) that have rows."""
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = next((batch for batch in batches if batch.num_rows), None)
+        if start is None:
+            return
+        first, last = [], deque(maxlen=REACH)
+        for group in _groups(_read(chain([start], batches))):
+            if len(first) < REACH:
+                first.append(group[0])
+            last.append(group[-1])
+        part = start.column("part")[0].as_py()
+        rows = [(part, side, place, page) for side, found in enumerate((first, last)) for place, page in enumerate(found)]
+        yield pa.RecordBatch.from_pylist([{"part": part, "side": side, "place": place, "host": page.host, "address": page.address, "lines": _packed(page.lines)} for part, side, place, page in rows])
+
+    borders: dict[int, Border] = {}
+    found = pages.mapInArrow(ends, "part long, side long, place long, host string, address string, lines binary").collect()
+    for row in sorted(found, key=lambda row: row[:3]):
+        borders.setdefault(row.part, Border([], []))[row.side].append((row.host, row.address, bytes(row.lines)))
+    return borders
+
+
+def _beyond(part: int, borders: dict[int, Border]) -> tuple[list[Page], list[Page]]:
+    """Nearest pages before and after a partition, each in order of address."""
+    before: list[tuple] = []
+    after: list[tuple] = []
+    for other in sorted(borders):
+        if other < part:
+            before = [*before, *borders[other].last][-REACH:]
+        elif other > part and len(after) < REACH:
+            after += borders[other].first
+    return tuple([Page(host, address, (), _unpacked(lines)) for host, address, lines in found] for found in (before, after[:REACH]))
+
+
 def extract(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) of each row of `pages` (page_id, url, html).
 
     White space within a line becomes one space, as do the breaks between lines. Pages without
     html have an empty text. Pages with the same address or nearly the same lines are never compared
     with each other, so a copy doesn't delete its original; a page with no other on its host
-    loses no line but by its markup. Repeated rows and rows without id or url are kept.
+    loses no line but by its markup. Repeated rows and rows without id or url are kept. The
+    sorted lines are stored, so that pages at the border of a partition can be compared with
+    those beyond it.
     """
     host = F.lower(F.regexp_extract("url", r"://([^/?#]*)", 1))
     address = F.regexp_extract("url", r"://[^/?#]*([^#]*)", 1)
-    named = pages.select("page_id", "url", *(F.coalesce(x, F.lit("")).alias(name) for x, name in ((host, "host"), (address, "address"), (F.col("html").cast("string"), "html"))))
     order = ["host", "address", "page_id", "url"]
+    named = pages.select(*(F.coalesce(x, F.lit("")).alias(name) for x, name in ((host, "host"), (address, "address"))), "page_id", "url", F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html"))
     schema = named.select("page_id", "url").schema.add("text", "string").add("n_chars", "long")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[Page]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for page_id, url, host, address, html in zip(*batch.columns, strict=True):
-                yield Page(host.as_py(), address.as_py(), (page_id.as_py(), url.as_py()), page_lines(html.as_py()))
+            lines = pa.array([_packed(page_lines(html.as_py())) for html in batch.column("html")], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], lines], [*order, "lines"])
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = next((batch for batch in batches if batch.num_rows), None)
+        if start is None:
+            return
         rows = []
-        for page_id, url, text in _texts(read(batches)):
+        for page_id, url, text in _texts(_read(chain([start], batches)), *_beyond(start.column("part")[0].as_py(), shared.value)):
             rows.append({"page_id": page_id, "url": url, "text": text, "n_chars": len(text)})
             if len(rows) == 1000:
                 yield pa.RecordBatch.from_pylist(rows, columns)
@@ -229,4 +294,7 @@ def extract(pages: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_pylist(rows, columns)
 
     columns = to_arrow_schema(schema)
-    return named.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(clean, schema)
+    parsed = named.mapInArrow(parse, named.select(*order).schema.add("lines", "binary"))
+    ordered = stored(parsed.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
+    shared = pages.sparkSession.sparkContext.broadcast(_borders(ordered))
+    return ordered.mapInArrow(clean, schema)

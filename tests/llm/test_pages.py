@@ -77,3 +77,17 @@ def test_copies_under_other_addresses_are_passed_over(spark):
     table = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string")
     got = {r.url: r.text for r in extract(table.coalesce(1)).collect()}
     assert got == {url: html.removeprefix("<div>Site name</div>").removesuffix("<div>All rights reserved</div>")[3:-4] for url, html in rows}
+
+
+def test_pages_are_compared_across_partitions(spark):
+    words = [f"Text number {i} of this site." for i in range(40)]
+    rows = [(i, f"http://a.example.com/{i:02}", f"<div>Site name</div><p>{text}</p>") for i, text in enumerate(words)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    before = {name: spark.conf.get(name) for name in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled")}
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", 40)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        assert [r.text for r in extract(table).sort("page_id").collect()] == words
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
