@@ -19,15 +19,19 @@ BUCKET_BITS = 15
 UNKNOWN = "und"
 #: Characters scored at a time.
 CHUNK = 1 << 19
+#: A text is in no known language if its n-grams are less probable than those of the labelled texts by
+#: more than the first, in natural logarithms a n-gram, plus the second over the root of their number.
+GAP, SHORT_GAP = 2.0, 5.0
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 
 
 class LanguageModel(NamedTuple):
-    """Log probability of each language, and of each n-gram bucket in it."""
+    """Log probability of each language, of each n-gram bucket in it, and the mean of these in its texts."""
 
     languages: list[str]
     prior: np.ndarray
     buckets: np.ndarray
+    typical: np.ndarray
 
 
 @cache
@@ -104,27 +108,37 @@ def train(labelled: DataFrame, rows_per_language: int = 5000) -> LanguageModel:
     # N-grams without letters say nothing.
     blank = _buckets(np.zeros(1, np.uint32), 1)[0]
     logs = np.log(table / table.sum(axis=2, keepdims=True))
-    logs[:, :, blank] = 0
+    logs[:, :, blank] = table[:, :, blank] = 0
+    typical = (table * logs).sum(axis=2) / table.sum(axis=2)
     prior = np.log(np.array([sizes[x] for x in languages], float) / max(1, sum(sizes.values())))
-    return LanguageModel(languages, prior, logs.astype(np.float32))
+    return LanguageModel(languages, prior, logs.astype(np.float32), typical)
 
 
-def classify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray]:
-    """The most probable language of each text and its probability; `und` without letters."""
+def classify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The most probable language of each text, its probability, and whether the text is like those it was learned from.
+
+    Texts without letters get `und`. The probability only compares the known languages, so it is near 1
+    for most texts in any other language too.
+    """
     sums = np.tile(model.prior, (len(texts), 1))
+    sizes = np.zeros((len(texts), len(ORDERS)))
     lettered = np.zeros(len(texts), bool)
+    blank = _buckets(np.zeros(1, np.uint32), 1)[0]
     for numbers, starts, codes in _chunks(texts):
         np.logical_or.at(lettered, numbers, np.logical_or.reduceat(codes > 0, starts))
         for place, order in enumerate(ORDERS):
             buckets = _buckets(codes, order)
+            np.add.at(sizes[:, place], numbers, np.add.reduceat(buckets != blank, starts, dtype=np.float64))
             for language in range(len(model.languages)):
                 np.add.at(sums[:, language], numbers, np.add.reduceat(model.buckets[language, place][buckets], starts, dtype=np.float64))
     if not model.languages:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
     best = sums.argmax(axis=1)
     score = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
     names = [model.languages[at] if known else UNKNOWN for at, known in zip(best, lettered, strict=True)]
-    return names, np.where(lettered, score, 0.0)
+    n = np.maximum(1, sizes.sum(axis=1))
+    gap = ((sizes * model.typical[best]).sum(axis=1) - (sums.max(axis=1) - model.prior[best])) / n
+    return names, np.where(lettered, score, 0.0), lettered & (gap <= GAP + SHORT_GAP / np.sqrt(n))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -140,7 +154,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = classify(batch.column(place), shared.value)
+            names, scores, _ = classify(batch.column(place), shared.value)
             columns = [*batch.columns, pa.array(names, pa.string()), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "lang_pred", "score"])
 
@@ -150,8 +164,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_known_languages(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     """`docs` without the rows whose text is in no language that the labelled rows teach.
 
-    The model learns from the rows of `docs` with a `lang`. Rows with `und` or a score below
-    `min_score` go.
+    The model learns from the rows of `docs` with a `lang`. Rows without letters go, as do those with a
+    score below `min_score` and those whose n-grams are much rarer in their most probable language
+    than they are in its labelled texts. A close relative of a known language may pass for it.
     """
-    marked = identify(docs, train(docs))
-    return marked.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(docs.columns)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs))
+    place = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, scores, known = classify(batch.column(place), shared.value)
+            yield batch.filter(pa.array(known & (scores >= min_score)))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -43,3 +43,16 @@ def test_without_labels_nothing_is_known(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     row = identify(docs, train(docs)).first()
     assert (row.lang_pred, row.score) == ("und", 0.0)
+
+
+def test_filter_drops_languages_that_no_row_teaches(spark):
+    rng = random.Random(7)
+    rows = [(i, sentence(rng, lang, 30), lang) for i in range(100) for lang in SYLLABLES]
+    unknown = [
+        "Вчера вечером мы долго гуляли по набережной.",
+        "昨天晚上我们在河边散步，谈论天气和工作。",
+        "Wczoraj wieczorem długo spacerowaliśmy nad rzeką.",
+        "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=300)),
+    ]
+    docs = spark.createDataFrame([*rows, *((1000 + i, text, None) for i, text in enumerate(unknown))], "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in keep_known_languages(docs).collect()) == sorted(r[0] for r in rows)
