@@ -14,15 +14,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Countries by the length of their IBANs.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{names})\d\d(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, names in IBAN_COUNTRIES.items())
+#: Phone numbers with a country code or an area code in parentheses, and national ones: 3-3-4 digits, or a leading 0.
+PHONES = (
+    r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\))(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    r"(?<![\d.,])(?<!\d-)(?:1[ .-])?[2-9]\d\d[ .-]\d{3}[ .-]\d{4}(?![.-]?\d)",
+    r"(?<![\d.,])(?<!\d-)0(?:\d{2,4}[ /-](?:\d{3,4}[ -]\d{3,5}|\d{5,8})|\d(?:[ .-]\d\d){4})(?![.-]?\d)",
+)
 #: What each kind looks like; earlier ones win where several match.
 PATTERNS = {
     "mail address": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "access key": r"(?<![A-Za-z0-9])[0-9a-fA-F]{32,64}(?![A-Za-z0-9])",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})|\(\d{3}\))(?:[ .-]?\d{2,4}){2,4}(?!\d)",
+    "bank account": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}\d\d)(?:{IBAN})(?![A-Za-z0-9])",
+    "phone": "|".join(PHONES),
     "network address": rf"(?<![\d.])(?:{OCTET}\.){{3}}{OCTET}(?!\.?\d)",
     "date": r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d\.\d\d\.\d{4}|\d\d/\d\d/\d{4})(?!\d)",
     "social security": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
-    "card": r"(?<!\d)(?:\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{13,19})(?!\d)",
+    "card": r"(?<!\d)(?:\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})|\d{13,19})(?!\d)",
 }
 PATTERN = "|".join(PATTERNS.values())
 ROUNDS = 10
@@ -101,10 +115,33 @@ def _card(value: Column, secret: Column) -> Column:
     return F.when(luhn_sum(digits) == 0, _filled(value, checked)).otherwise(value)
 
 
+def _remainder(iban: Column) -> Column:
+    """Of an IBAN without spaces by 97; 1 for a valid one."""
+    turned = F.concat(F.substring(iban, F.lit(5), F.length(iban)), F.substring(iban, 1, 4))
+
+    def add(total: Column, i: Column) -> Column:
+        code = F.ascii(F.substring(turned, i, F.lit(1)))
+        return F.when(code < 65, total * 10 + code - 48).otherwise(total * 100 + code - 55) % 97
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(iban)), F.lit(0), add)
+
+
+def _bank_account(value: Column, secret: Column) -> Column:
+    """Keeps the country, all letters and a valid checksum; numbers with a wrong checksum stay as they are."""
+    iban, digits = F.replace(value, F.lit(" "), F.lit("")), _digits(value)
+    moved = permute_digits(F.substring(digits, F.lit(3), F.length(digits) - 2), F.concat_ws("|", secret, F.regexp_replace(iban, "[0-9]", "0")))
+
+    def checked(_: Column, x: Column) -> Column:
+        return F.concat(F.lpad((98 - _remainder(_filled(iban, F.concat(F.lit("00"), x)))).cast("string"), 2, "0"), x)
+
+    new = F.aggregate(F.array(moved), F.lit(""), checked)
+    return F.when((F.length(digits) > 3) & (_remainder(iban) == 1), _filled(value, new)).otherwise(value)
+
+
 def _phone(value: Column, secret: Column) -> Column:
-    """Keeps the country code's first digits."""
+    """Keeps the country code's first digits, or the first digit of a national number."""
     digits = _digits(value)
-    kept = F.when(~value.startswith("+"), 0).when(value.startswith("+1"), 1).otherwise(2)
+    kept = F.when(value.startswith("("), 0).when(value.rlike(r"^(?:\+1|[02-9])"), 1).otherwise(2)
     return _filled(value, F.concat(F.substring(digits, F.lit(1), kept), permute_digits(F.substring(digits, kept + 1, F.length(digits) - kept), secret)))
 
 
@@ -150,6 +187,7 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(value.contains("@"), F.concat(F.lit("user-"), F.substring(hashed("mail address"), 1, 16), F.lit("@example.com")))
         .when(kind("access key"), F.when(value == F.upper(value), F.upper(token)).otherwise(token))
+        .when(kind("bank account"), _bank_account(value, secret("bank account")))
         .when(kind("phone"), _phone(value, secret("phone")))
         .when(kind("network address"), _network_address(value, secret("network address")))
         .when(kind("date"), _date(value, secret("date")))
@@ -161,8 +199,9 @@ def pseudonym(value: Column, key: str) -> Column:
 def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """`docs` with personal values in `text_column` replaced, and `n_replaced`, their number.
 
-    Covers card numbers (Luhn), social security numbers, phone numbers, IPv4 addresses, dates,
-    mail addresses and access keys of 32 to 64 hexadecimal digits. Null texts stay null with
+    Covers card numbers (Luhn), IBANs, social security numbers, IPv4 addresses, dates, mail
+    addresses, access keys of 32 to 64 hexadecimal digits, and phone numbers with a country code,
+    an area code in parentheses, a leading 0, or digits in groups of 3-3-4. Null texts stay null with
     0 replaced; other text, order, columns and repeated rows are kept. A column of `docs` that is
     already named `n_replaced` is replaced.
     """

@@ -62,3 +62,26 @@ def test_neighbouring_values_are_all_replaced(spark):
     ((text, n),) = replace(spark, "4111111111111111 4242424242424242\n97.51.17.173, 97.51.17.173")
     assert n == 4 and text != "" and "\n" in text
     assert all(old not in text for old in ("4111111111111111", "4242424242424242", "97.51.17.173"))
+
+
+def test_national_phones_grouped_cards_and_bank_accounts(spark):
+    values = {
+        "555-123-4567": r"5\d\d-\d{3}-\d{4}",
+        "1 555.123.4567": r"1 5\d\d\.\d{3}\.\d{4}",
+        "030 1234567": r"0\d\d \d{7}",
+        "020 7946 0958": r"0\d\d \d{4} \d{4}",
+        "01 23 45 67 89": r"0\d( \d\d){4}",
+        "3782-822463-10005": r"3\d{3}-\d{6}-\d{5}",
+        "DE89 3704 0044 0532 0130 00": r"DE\d\d( \d{4}){4} \d\d",
+        "DE89370400440532013000": r"DE\d{20}",
+        "GB29 NWBK 6016 1331 9268 19": r"GB\d\d NWBK( \d{4}){3} \d\d",
+        "AT61 1904 3002 3457 3201": r"AT\d\d( \d{4}){4}",
+    }
+    found = replace(spark, *(f"call {value} NOW" for value in values))
+    new = [text.removeprefix("call ").removesuffix(" NOW") for text, _ in found]
+    assert all(n == 1 and text != old and re.fullmatch(shape, text) for (old, shape), text, (_, n) in zip(values.items(), new, found, strict=True)), new
+    assert luhn(new[5]) and new[6].replace(" ", "") == new[7]
+    accounts = [text.replace(" ", "") for text in new[6:]]
+    assert all(int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97 == 1 for x in accounts)
+    wrong = ["DE88 3704 0044 0532 0130 00", "3782-822463-10006", "0.001 200 300"]
+    assert replace(spark, *wrong) == [(text, 0) for text in wrong]
