@@ -85,27 +85,29 @@ def reply_paths(links: DataFrame, best: int | None = None) -> DataFrame:
     answered = jump.where("up is not null").select("conv_id", F.col("up").alias("message_id")).distinct()
     leaves = jump.select("conv_id", "message_id").join(answered, ["conv_id", "message_id"], "left_anti")
 
-    jumps, waiting = [], jump.where("up is not null").count()
+    ends, jumps = jump.where("up is null"), []
+    waiting = jump.where("up is not null").count()
     while waiting:
-        jumps.append(jump.where("up is not null").select("conv_id", F.col("message_id").alias("at"), F.col("up").alias("next")))
+        moving = jump.where("up is not null")
+        jumps.append(moving.select("conv_id", F.col("message_id").alias("at"), F.col("up").alias("next")))
         above = jump.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("further"))
-        joined = jump.join(above, ["conv_id", "up"], "left")
-        total, length = (F.col(a) + F.coalesce(b, F.lit(0)) for a, b in (("score", "more"), ("length", "further")))
-        jump = stored(joined.select("conv_id", "message_id", F.col("next").alias("up"), total.alias("score"), length.alias("length")))
-        before, waiting = waiting, jump.where("up is not null").count()
+        score, length = (F.col("score") + F.col("more")).alias("score"), (F.col("length") + F.col("further")).alias("length")
+        moved = stored(moving.join(above, ["conv_id", "up"]).select("conv_id", "message_id", F.col("next").alias("up"), score, length))
+        ends = ends.union(moved.where("up is null"))
+        before, waiting = waiting, moved.where("up is not null").count()
         if waiting == before:
             break
+        unfinished = moved.where("up is not null").select("conv_id").distinct()
+        jump = stored(jump.where("up is null").union(moved).join(unfinished, "conv_id", "left_semi"))
 
-    ends = jump.where("up is null").join(leaves, ["conv_id", "message_id"], "left_semi")
-    rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id"))
-    ends = ends.withColumn("rank", rank)
+    ends = ends.join(leaves, ["conv_id", "message_id"], "left_semi")
+    ends = ends.withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")))
     if best is not None:
         ends = ends.where(F.col("rank") <= best)
-    paths = ends.select("conv_id", F.col("message_id").alias("leaf"), "rank", F.col("message_id").alias("at"), F.col("length").alias("place"))
-    for number, step in enumerate(jumps):
-        both = F.array(F.struct("at", "place"), F.struct(F.col("next").alias("at"), (F.col("place") - (1 << number)).alias("place")))
-        reached = paths.join(step, ["conv_id", "at"], "left").select("conv_id", "leaf", "rank", F.explode(both).alias("reached"))
-        paths = reached.select("conv_id", "leaf", "rank", "reached.*").where("at is not null")
+    paths = stored(ends.select("conv_id", F.col("message_id").alias("leaf"), "rank", F.col("message_id").alias("at"), F.col("length").alias("place")))
+    for number, step in reversed(list(enumerate(jumps))):
+        place = (F.col("place") - (1 << number)).alias("place")
+        paths = paths.union(stored(paths.join(step, ["conv_id", "at"]).select("conv_id", "leaf", "rank", F.col("next").alias("at"), place)))
     return paths.withColumnRenamed("at", "message_id")
 
 
@@ -118,7 +120,7 @@ def format_conversations(messages: DataFrame, links: DataFrame | None = None, be
     conv_id or message_id are on no path; each copy of a repeated row is a turn. No rows give no transcripts. A
     transcript is one row, so a path must fit in a task's memory; a tree needn't.
     """
-    paths = stored(reply_paths(messages if links is None else links, best))
+    paths = reply_paths(messages if links is None else links, best)
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     turns = messages.select("conv_id", "message_id", role, text).join(broadcast_if_small(paths, 100), ["conv_id", "message_id"])
     grouped = turns.groupBy("conv_id", "leaf", "rank").agg(F.sort_array(F.collect_list(F.struct("place", "role", "text"))).alias("turns"))
