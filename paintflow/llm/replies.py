@@ -81,9 +81,9 @@ def reply_paths(links: DataFrame, best: int | None = None) -> DataFrame:
     nodes = stored(nodes.groupBy("conv_id", "message_id").agg(F.min("up").alias("up")).select("conv_id", "message_id", "up.*"))
     names = nodes.select("conv_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     jump = nodes.join(names, ["conv_id", "parent_id"], "left")
-    jump = stored(jump.select("conv_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"), "score", F.lit(1).alias("length")))
-    answered = jump.where("up is not null").select("conv_id", F.col("up").alias("message_id")).distinct()
-    leaves = jump.select("conv_id", "message_id").join(answered, ["conv_id", "message_id"], "left_anti")
+    jump = jump.select("conv_id", "message_id", F.when(F.col("known"), F.col("parent_id")).alias("up"), "score", F.lit(1).alias("length"))
+    answered = jump.where("up is not null").select("conv_id", F.col("up").alias("message_id"), F.lit(True).alias("answered")).distinct()
+    jump = stored(jump.join(answered, ["conv_id", "message_id"], "left"))
 
     ends, jumps = jump.where("up is null"), []
     waiting = jump.where("up is not null").count()
@@ -92,7 +92,7 @@ def reply_paths(links: DataFrame, best: int | None = None) -> DataFrame:
         jumps.append(moving.select("conv_id", F.col("message_id").alias("at"), F.col("up").alias("next")))
         above = jump.select("conv_id", F.col("message_id").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("length").alias("further"))
         score, length = (F.col("score") + F.col("more")).alias("score"), (F.col("length") + F.col("further")).alias("length")
-        moved = stored(moving.join(above, ["conv_id", "up"]).select("conv_id", "message_id", F.col("next").alias("up"), score, length))
+        moved = stored(moving.join(above, ["conv_id", "up"]).select("conv_id", "message_id", F.col("next").alias("up"), score, length, "answered"))
         ends = ends.union(moved.where("up is null"))
         before, waiting = waiting, moved.where("up is not null").count()
         if waiting == before:
@@ -100,8 +100,7 @@ def reply_paths(links: DataFrame, best: int | None = None) -> DataFrame:
         unfinished = moved.where("up is not null").select("conv_id").distinct()
         jump = stored(jump.where("up is null").union(moved).join(unfinished, "conv_id", "left_semi"))
 
-    ends = ends.join(leaves, ["conv_id", "message_id"], "left_semi")
-    ends = ends.withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")))
+    ends = ends.where("answered is null").withColumn("rank", F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("score"), "message_id")))
     if best is not None:
         ends = ends.where(F.col("rank") <= best)
     paths = stored(ends.select("conv_id", F.col("message_id").alias("leaf"), "rank", F.col("message_id").alias("at"), F.col("length").alias("place")))
