@@ -29,7 +29,8 @@ def select_candidates(spark: SparkSession, tables_dir: str, watermark: int = 0,
 
 
 def retain_last_rows(spark: SparkSession, tables_dir: str, n: int = 60000) -> DataFrame:
-    return defects.retain_last_rows(Warehouse(spark, tables_dir).summary, n)
+    w = Warehouse(spark, tables_dir)
+    return defects.retain_last_rows(w.summary, n, w.inspections)
 
 
 def _latest_inspection_time(w: Warehouse):

@@ -1,7 +1,7 @@
 WITH n AS (
     SELECT *,
            '.' || CASE WHEN strpos(tag, '.') > 0 THEN substr(tag, strpos(tag, '.') + 1) ELSE tag END AS ntag,
-           COALESCE(NULLIF(data_skid_no, ''), NULLIF(tag_skid_no, ''), NULLIF(tag_carrier_id, '')) AS ctag
+           NULLIF(COALESCE(data_skid_no, tag_skid_no, tag_carrier_id), '') AS ctag
     FROM @_current_devices@
 ), body AS (
     SELECT DISTINCT ntag AS route_tag, 'body' AS kind, ntag AS body_tag FROM n WHERE tag IS NOT NULL

@@ -21,12 +21,13 @@ from paintflow.streaming import registry as sreg
 from paintflow.streaming import tag_log as slog
 
 
-def track_positions_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The position table after the message stream has been applied."""
+def track_positions_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, by_event_time: bool = False) -> DataFrame:
+    """The position table after the message stream has been applied; rejected messages go to the quarantine."""
     t = Tracking(spark, tables_dir)
     store = TableStore.create(spark, "positions")
     messages = table_stream(spark, tables_dir, "tag_messages", max_files_per_trigger)
-    spos.track_positions_stream(spark, store, messages, t.positions, t.routes, t.codes, f"{store.root}/_checkpoint")
+    spos.track_positions_stream(spark, store, messages, t.positions, t.routes, t.codes, f"{store.root}/_checkpoint", by_event_time=by_event_time)
+    spos.quarantine_stream(store, messages, t.positions, t.routes, f"{store.root}/_rejects_checkpoint")
     return spos.current_positions(store, t.positions)
 
 

@@ -31,7 +31,7 @@ class Tracking(Warehouse):
 
     @cached_property
     def routes(self) -> DataFrame:
-        return trk.tag_routes(dev.carrier_tag_nonempty(self.current))
+        return trk.tag_routes(dev.carrier_tag_present(self.current))
 
     def routed(self, dedupe: bool = False) -> DataFrame:
         return trk.routed_messages(self.raw, self.routes, dedupe=dedupe)
@@ -87,6 +87,13 @@ def track_positions_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return maintenance.apply_messages(spark, store, t.raw, t.positions, t.routes, t.codes, t.as_of)
 
 
+def track_positions_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All landed messages applied to the position table by event time, so late ones overwrite nothing newer."""
+    t = Tracking(spark, tables_dir)
+    store = TableStore.create(spark, "positions_event_time")
+    return maintenance.apply_messages(spark, store, t.raw, t.positions, t.routes, t.codes, t.as_of, by_event_time=True)
+
+
 def discover_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes first seen in applied telegrams, appended to the code dictionary of a new store."""
     t = Tracking(spark, tables_dir)

@@ -153,9 +153,14 @@ def nth_largest_id(ids: DataFrame, n: int, col: str = "history_id", buckets: int
     return low
 
 
-def retain_last_rows(summary: DataFrame, n: int = 60000) -> DataFrame:
-    """Keep the rows whose history_id is among the n largest (all rows if there are fewer)."""
-    boundary = nth_largest_id(summary.select("history_id"), int(n))
+def retain_last_rows(summary: DataFrame, n: int = 60000, ids: DataFrame | None = None) -> DataFrame:
+    """Keep the rows whose history_id is among the n largest: all if there are fewer, none if n is 0.
+
+    `ids` may name a table with the same history_id values that is cheaper to read than the summary.
+    """
+    if n < 1:
+        return summary.where(F.lit(False))
+    boundary = nth_largest_id((summary if ids is None else ids).select("history_id"), int(n))
     return summary if boundary is None else summary.where(F.coalesce(F.col("history_id") >= boundary, F.lit(True)))
 
 

@@ -59,12 +59,6 @@ def carrier_tag_present(devices: DataFrame) -> DataFrame:
     return devices.withColumn("carrier_tag", F.coalesce("data_skid_no", "tag_skid_no", "tag_carrier_id"))
 
 
-def carrier_tag_nonempty(devices: DataFrame) -> DataFrame:
-    """Carrier tag for routing: the first non-empty of the legacy keys and tag_carrier_id."""
-    ne = [F.when(F.col(c) != "", F.col(c)) for c in ("data_skid_no", "tag_skid_no", "tag_carrier_id")]
-    return devices.withColumn("carrier_tag", F.coalesce(*ne))
-
-
 def normalize_devices(devices: DataFrame, process_area: str = DEFAULT_AREA, carrier_type: str = DEFAULT_CARRIER_TYPE, remark: str = "") -> DataFrame:
     """The nine standard fields, carrier tag from legacy keys, area/carrier type/remark stamped."""
     d = carrier_tag_present(devices)
@@ -84,9 +78,9 @@ def _merged(devices: DataFrame, keep) -> DataFrame:
     ).withColumnRenamed("carrier_tag", "_ct")
 
 
-def _device_output(d: DataFrame) -> DataFrame:
+def _device_output(d: DataFrame, *keys: str) -> DataFrame:
     return d.select(
-        "plc", "device_index", "id", "type", "tag", "rb_index", "remark", "process_area", "carrier_type",
+        *keys, "plc", "device_index", "id", "type", "tag", "rb_index", "remark", "process_area", "carrier_type",
         F.col("_ct").alias("tag_carrier_id"),
     )
 
@@ -99,7 +93,9 @@ def current_devices(devices: DataFrame) -> DataFrame:
 
 
 def merge_devices_replace(devices: DataFrame) -> DataFrame:
-    return _device_output(current_devices(devices))
+    """The current devices; `device_index` counts places in the list of `plc_key`, whatever PLC a device names itself."""
+    d = current_devices(devices)
+    return _device_output(d, "plc_key").select("plc_key", "device_index", "plc", *DEVICE_COLUMNS[2:])
 
 
 def merge_devices_append(devices: DataFrame) -> DataFrame:

@@ -49,6 +49,9 @@ POSITION_COLUMNS = [
 # Carrier ts accepted as an instant: ISO date-time with 1-6 fraction digits and 'Z'.
 CARRIER_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{1,6}Z$"
 
+# ts accepted as a message's event time: ISO date-time with up to 6 fraction digits and 'Z' or an offset.
+EVENT_TS_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+
 # Names given to codes first seen in telegrams, by dictionary kind.
 UNDEFINED_CODE_PREFIX = {
     "body_type": "未定义车型-",
@@ -149,8 +152,8 @@ def tag_routes(devices: DataFrame) -> DataFrame:
     """Body routes (each device tag to itself) and carrier routes (carrier tag to body tag).
 
     `devices` are the current devices with file_id, plc_index and list_index
-    giving file order, and a raw `carrier_tag`; when a carrier tag belongs to
-    several devices the last one in file order wins.
+    giving file order, and a raw `carrier_tag`, where '' means none; when a carrier
+    tag belongs to several devices the last one in file order wins.
     """
     d = devices.where(F.col("tag").isNotNull())
     body = d.select(normalize_tag("tag").alias("route_tag")).distinct().select(
@@ -225,7 +228,13 @@ def legacy_ts_instant() -> "F.Column":
     return shop_instant(wall)
 
 
-UPDATE_TIME_MODES = ("current", "legacy")
+def event_ts_instant() -> "F.Column":
+    """ts as an instant if it is an ISO date and time with up to 6 fraction digits and 'Z' or an offset."""
+    ok = F.coalesce(F.regexp_like(F.col("ts"), F.lit(EVENT_TS_PATTERN)), F.lit(False))
+    return F.when(ok, F.col("ts").try_cast("timestamp"))
+
+
+UPDATE_TIME_MODES = ("current", "legacy", "event_time")
 
 
 def with_update_time(routed: DataFrame, mode: str = "current") -> DataFrame:
@@ -234,11 +243,14 @@ def with_update_time(routed: DataFrame, mode: str = "current") -> DataFrame:
     current: body updates use received_at; carrier updates use ts when it is a
     well-formed UTC time ('...Z'), else received_at. legacy: every message uses
     its ts read by the older rule (see legacy_ts_instant), else received_at.
+    event_time: every message uses its ts if that names an instant, else received_at.
     """
     if mode not in UPDATE_TIME_MODES:
         raise ValueError(f"unknown update-time mode {mode!r}")
     if mode == "current":
         inst = F.when(F.col("kind") == "carrier", carrier_ts_instant())
+    elif mode == "event_time":
+        inst = event_ts_instant()
     else:
         inst = F.when(F.col("ts") != "", legacy_ts_instant())
     return routed.withColumn("used_ts", inst.isNotNull()).withColumn(
@@ -363,6 +375,11 @@ def discover_codes(telegrams: DataFrame, codes: DataFrame) -> DataFrame:
     seen = telegrams.select("received_at", F.expr(stack)).groupBy("kind", "code").agg(
         F.min("received_at").alias("first_seen")
     )
+    return unknown_codes(seen, codes)
+
+
+def unknown_codes(seen: DataFrame, codes: DataFrame) -> DataFrame:
+    """Rows of `seen` (kind, code, first_seen) that the dictionary lacks, named as undefined."""
     known = codes.select("kind", "code")
     new = seen.join(known, ["kind", "code"], "left_anti")
     prefix = F.create_map(*[x for k, v in UNDEFINED_CODE_PREFIX.items() for x in (F.lit(k), F.lit(v))])

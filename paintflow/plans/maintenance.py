@@ -7,12 +7,14 @@ change) and appends a run-log row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paintflow.operators import defects, devices, tracking
+from paintflow.operators import defects, devices, position_state, tracking
 from paintflow.plans.audit import Run
-from paintflow.plans.store import TableStore
+from paintflow.plans.store import TableStore, work_root
 
 POSITIONS = "rb_positions"
 CODES = "vehicle_codes"
@@ -27,14 +29,27 @@ def current_table(store: TableStore, name: str, start: DataFrame) -> DataFrame:
     return df if df is not None else start
 
 
+def numbered(df: DataFrame, order: list[str]) -> DataFrame:
+    """`df` with `number`, which counts its rows from 1 in the given order without gaps.
+
+    Each partition counts its own rows; only the partitions' sizes are added up. The sorted rows are
+    kept in the shared folder, so a lost executor can't change their order.
+    """
+    work_root(df.sparkSession)
+    rows = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
+    part = F.spark_partition_id()
+    sizes = dict(rows.groupBy(part.alias("part")).count().collect())
+    before = list(accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0) + 1)), initial=0))
+    in_part = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+    return rows.withColumn("number", F.element_at(F.lit(before), part + 1) + in_part + 1)
+
+
 def code_rows(new: DataFrame, codes: DataFrame, as_of) -> DataFrame:
     """Discovered codes in the dictionary's shape, with ids above the current maximum."""
     max_id = codes.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     at = F.lit(as_of).cast("timestamp")
-    # A few new codes per run at most, so one task can number them.
-    number = F.row_number().over(Window.orderBy("kind", "code"))
-    return new.select(
-        (max_id + number).cast("int").alias("id"),
+    return numbered(new, ["kind", "code"]).select(
+        (max_id + F.col("number")).cast("int").alias("id"),
         "kind", "code", "name", F.lit("").alias("description"), "is_defined", "first_seen",
         at.alias("created_at"), at.alias("updated_at"),
     )
@@ -47,12 +62,14 @@ def unseen_rejects(store: TableStore, rejected: DataFrame) -> DataFrame:
 
 
 def apply_messages(
-    spark: SparkSession, store: TableStore, raw: DataFrame, positions: DataFrame, routes: DataFrame, codes: DataFrame, as_of
+    spark: SparkSession, store: TableStore, raw: DataFrame, positions: DataFrame, routes: DataFrame, codes: DataFrame, as_of,
+    by_event_time: bool = False,
 ) -> DataFrame:
     """Apply landed messages to the stored position table in one batch run.
 
     Writes the position table, appends newly seen codes to the code
-    dictionary and the rejected messages to the quarantine table, together.
+    dictionary and the rejected messages to the quarantine table, together. By event time,
+    messages may come in any order and in any runs (see `position_state`).
     """
     with Run(spark, store.root, "track_positions_batch") as run:
         base = current_table(store, POSITIONS, positions)
@@ -60,7 +77,8 @@ def apply_messages(
         # Parsed once and reused by the three outputs, which are written concurrently.
         parsed = tracking.parse_messages(raw).persist()
         routed = tracking.route_messages(tracking.decode_parsed(parsed, dedupe=False), routes)
-        table = tracking.track_positions(base, routed)
+        track = position_state.track_by_event_time if by_event_time else tracking.track_positions
+        table = track(base, routed)
         new_codes = tracking.discover_codes(tracking.applied_telegrams(routed, base), dictionary)
         rejected = unseen_rejects(store, tracking.rejected_parsed(parsed, routes, base))
         staged = store.stage_many({POSITIONS: table, CODES: code_rows(new_codes, dictionary, as_of), QUARANTINE: rejected})

@@ -133,6 +133,7 @@ def test_row_retention(spark):
     s = spark.range(1, 101).withColumnRenamed("id", "history_id")
     assert sorted(r.history_id for r in defects.retain_last_rows(s, 3).collect()) == [98, 99, 100]
     assert defects.retain_last_rows(s, 1000).count() == 100
+    assert defects.retain_last_rows(s, 0).isEmpty()
 
 
 def _pass(id_, body, t, station="S1", mds=None, body_type="BT"):
@@ -364,3 +365,21 @@ def test_keep_merge_by_tag_and_clear_first(spark, tiny):
     max_old = t.positions.agg(F.max("id")).first()[0]
     assert fresh.where(F.col("id") <= max_old).count() == 0
     assert fresh.select("tag").distinct().count() == t.current.select(normalize_tag("tag")).distinct().count()
+
+
+def test_carrier_tags_and_places_of_current_devices(spark):
+    """Made-up devices: an empty first carrier key, and one that names another PLC than the list it is in."""
+    from paintflow.operators import devices
+
+    keys = ("id", "type", "plc", "tag", "RBindex", "remark", "process_area", "carrier_type", "tag_carrier_id", "carrier_id", "DataSkidNo", "tagSkidNo")
+
+    def device(**values):
+        return tuple(values.get(k) for k in keys)
+
+    listed = [device(tag="a", DataSkidNo="", tag_carrier_id="ca"), device(tag="b", plc="P2", tagSkidNo="P1.cb"), device(tag="c", tag_carrier_id=".cb")]
+    rows = [{"file_id": 1, "file_name": "f", "config": [("P1", listed), ("P2", [device(tag="d")])]}]
+    read = devices.read_devices(make(spark, "device_files", rows))
+    merged = sorted(tuple(r)[:3] + (r.tag, r.tag_carrier_id) for r in devices.merge_devices_replace(read).collect())
+    assert merged == [("P1", 0, "P1", "a", ""), ("P1", 1, "P2", "b", "P1.cb"), ("P1", 2, "P1", "c", ".cb"), ("P2", 0, "P2", "d", None)]
+    routes = tracking.tag_routes(devices.carrier_tag_present(devices.current_devices(read)))
+    assert sorted(map(tuple, routes.where("kind = 'carrier'").collect())) == [(".cb", "carrier", ".c")]

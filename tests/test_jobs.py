@@ -210,7 +210,7 @@ def test_quarantine_keeps_one_row_per_message(spark, tiny):
     for _ in range(2):
         made_up_messages(spark, f"{root}/in", (1, 1, "no json"), (2, 1, '{"type": "dataChange"} junk'), (2, 1, '{"type": "dataChange"} junk'))
         stream = landed_stream(spark, f"{root}/in", SCHEMAS["tag_messages"])
-        spos.track_positions_stream(spark, s, stream, t.positions, t.routes, t.codes, f"{root}/_checkpoint")
+        spos.quarantine_stream(s, stream, t.positions, t.routes, f"{root}/_checkpoint")
     assert sorted((r.seq, r.reason) for r in s.read(spos.REJECTED).collect()) == [(1, "bad_json"), (2, "bad_json")]
 
 
