@@ -98,6 +98,35 @@ def fold_passes(passes: DataFrame, prefix: str = REGISTRY_PREFIX, checkpoints=CH
     return _expand(_fold(registry_passes(passes, prefix), checkpoints))
 
 
+def pass_states(passes: DataFrame, prefix: str = REGISTRY_PREFIX, checkpoints=CHECKPOINT_STATIONS) -> DataFrame:
+    """Per body, what `merge_states` needs to add later passes without reading these again."""
+    p = registry_passes(passes, prefix).dropDuplicates(["id"]).withColumn("_order", _pass_order())
+    place = F.struct("_order", "rw_station_id", "body_type")
+    mds = F.struct("_order", *[F.col(f"_mds.{c}").alias(c) for c in MDS_COLUMNS])
+    return p.groupBy(F.col("body_id").alias("vehicle_id")).agg(
+        F.min("date_evt").alias("first_seen_at"),
+        F.max("date_evt").alias("last_seen_at"),
+        F.min(place).alias("_first"),
+        F.max(place).alias("_last"),
+        F.max(F.when(F.col("_mds").isNotNull(), mds)).alias("_mds"),
+        F.max(F.when(F.col("rw_station_id").isin(*checkpoints), F.struct("_order", "rw_station_id", "date_evt"))).alias("_cp"),
+        F.count(F.lit(1)).alias("station_pass_count"),
+    )
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per body from those of several sets of passes, none of which share a pass."""
+    smallest = [F.min(c).alias(c) for c in ("first_seen_at", "_first")]
+    largest = [F.max(c).alias(c) for c in ("last_seen_at", "_last", "_mds", "_cp")]
+    return states.groupBy("vehicle_id").agg(*smallest, *largest, F.sum("station_pass_count").alias("station_pass_count"))
+
+
+def registry_of_states(states: DataFrame, orders: DataFrame) -> DataFrame:
+    """The rows that `rebuild_registry` gives for the passes behind these states."""
+    m = with_project_match(_expand(states.withColumn("station_pass_count", F.col("station_pass_count").cast("int"))), orders)
+    return m.withColumnRenamed("_matched_project_vehicle_no", "project_vehicle_no").select(*REGISTRY_COLUMNS)
+
+
 def summarize_station_passes(passes: DataFrame, prefix: str = REGISTRY_PREFIX) -> DataFrame:
     """Per body: first and last time, station and body type, and the pass count."""
     return fold_passes(passes, prefix).select(*SUMMARY_COLUMNS)
