@@ -21,6 +21,16 @@ class Tracking(Warehouse):
     def raw(self) -> DataFrame:
         return self.table("tag_messages")
 
+    @cached_property
+    def slice_width(self) -> int:
+        """Range of seq numbers for computations that follow the order of arrival."""
+        return trk.slice_width(self.raw)
+
+    @cached_property
+    def stays(self) -> DataFrame:
+        """Every stay of a vehicle on a position."""
+        return trk.position_stays(self.applied_telegrams, self.slice_width)
+
     @cached_property
     def devices(self) -> DataFrame:
         return dev.read_devices(self.table("device_files"))
@@ -135,7 +145,8 @@ def occupancy_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def position_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trk.position_dwell_times(Tracking(spark, tables_dir).applied_telegrams)
+    t = Tracking(spark, tables_dir)
+    return trk.position_dwell_times(t.applied_telegrams, t.slice_width)
 
 
 def position_at_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,4 +156,4 @@ def position_at_inspection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carrier_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tracking(spark, tables_dir)
-    return trk.carrier_changes(t.routed(dedupe=True), t.positions)
+    return trk.carrier_changes(t.routed(dedupe=True), t.positions, t.slice_width)

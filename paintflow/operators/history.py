@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paintflow.functions.columns import shop_wall_clock, trim_spaces
 from paintflow.operators.tracking import (
-    SLICE_MESSAGES,
+    SLICE_WIDTH,
     VEHICLE_FIELDS,
     is_applied_carrier,
     is_valid_telegram,
@@ -52,7 +52,7 @@ def nearest_event(probes: DataFrame, events: DataFrame, key: str, at: str, value
     return found.join(slices, [key, "_slice"]).select("_probe.*", pick(value, "_carried").alias(value))
 
 
-def position_history(routed: DataFrame, positions: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
+def position_history(routed: DataFrame, positions: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Every state of each position with the time from which and until which it held.
 
     A position starts with its stored state (kind 'stored', without seq and start). Each
@@ -64,7 +64,7 @@ def position_history(routed: DataFrame, positions: DataFrame, slice_messages: in
     known = positions.select(F.col("tag").alias("body_tag")).distinct()
     changes = (
         routed.where(is_valid_telegram() | is_applied_carrier())
-        .select("body_tag", "seq", "received_at", "kind", body.alias("_body"), carrier.alias("_carrier"), seq_slice(slice_messages).alias("_slice"))
+        .select("body_tag", "seq", "received_at", "kind", body.alias("_body"), carrier.alias("_carrier"), seq_slice(slice_width).alias("_slice"))
         .join(known, "body_tag", "left_semi")
     )
     slices = changes.groupBy("body_tag", "_slice").agg(

@@ -491,21 +491,29 @@ def time_slice(c: str | F.Column, unit: str = SLICE_UNIT) -> F.Column:
     return F.date_trunc(unit, F.col(c) if isinstance(c, str) else c)
 
 
-# Messages (of all keys) in each slice of a computation that follows the order of arrival.
+# Range of seq numbers in each slice of a computation that follows the order of arrival.
+SLICE_WIDTH = 1_000_000
+# Messages (of all keys) that such a slice should hold; see `slice_width`.
 SLICE_MESSAGES = 1_000_000
 
 
-def seq_slice(messages: int = SLICE_MESSAGES) -> F.Column:
+def slice_width(raw: DataFrame, messages: int = SLICE_MESSAGES) -> int:
+    """The range of seq numbers that holds about so many messages; seq may have wide gaps."""
+    low, high, n = raw.agg(F.min("seq"), F.max("seq"), F.count("seq")).first()
+    return max(1, -(-(high - low + 1) * messages // n)) if n else SLICE_WIDTH
+
+
+def seq_slice(width: int = SLICE_WIDTH) -> F.Column:
     """The slice a message falls in by its place in the order of arrival."""
-    return F.floor(F.col("seq") / messages)
+    return F.expr(f"seq div {int(width)}L")
 
 
-def position_dwell_times(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
+def position_dwell_times(telegrams: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """position_stays without the seq of their first telegram."""
-    return position_stays(telegrams, slice_messages).drop("first_seq")
+    return position_stays(telegrams, slice_width).drop("first_seq")
 
 
-def position_stays(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
+def position_stays(telegrams: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Stays: maximal runs of consecutive telegrams with the same vehicle id per tag.
 
     One row per stay with its first seq, its arrival, the next stay's arrival as departure,
@@ -513,66 +521,53 @@ def position_stays(telegrams: DataFrame, slice_messages: int = SLICE_MESSAGES) -
     must hold one row per message (copies removed). Only `seq` orders them; landing
     times may run backwards.
 
-    Two levels keep a tag with a large share of the messages spread over many
-    tasks: rows are ordered only within ranges of seq, and the slices of a
-    tag are stitched through one summary row per slice (first and last
-    vehicle, first stay start inside the slice), which is all the cross-slice
-    information a run needs.
+    Telegrams are ordered only within slices of seq and reduced to runs there, so a tag
+    with a large share of the messages is spread over many tasks. Only the first run of a
+    slice can continue an earlier one, so one summary row per slice is enough to
+    stitch the slices of a tag.
     """
-    t = telegrams.select(
-        F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id",
-        seq_slice(slice_messages).alias("_slice"),
-    )
-    w_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
-    t = t.withColumn("_rn", F.row_number().over(w_slice)).withColumn(
-        "_inner_start", (F.col("_rn") > 1) & ~F.col("vehicle_id").eqNullSafe(F.lag("vehicle_id").over(w_slice))
-    )
-    slices = t.groupBy("tag", "_slice").agg(
-        F.min("seq").alias("_first_seq"),
-        F.min_by("received_at", "seq").alias("_first_at"),
-        F.min_by("vehicle_id", "seq").alias("_first_vid"),
-        F.max_by("vehicle_id", "seq").alias("_last_vid"),
-        F.max(F.when(F.col("_inner_start"), F.col("seq"))).alias("_inner_last"),
-        F.min_by(F.when(F.col("_inner_start"), F.col("received_at")), F.when(F.col("_inner_start"), F.col("seq"))).alias("_inner_first_at"),
-    )
-    w_tag = Window.partitionBy("tag").orderBy("_slice")
-    prev_last = F.lag("_last_vid").over(w_tag)
-    has_prev = F.lag("_first_seq").over(w_tag).isNotNull()
-    slices = slices.withColumn("_first_start", ~has_prev | ~F.col("_first_vid").eqNullSafe(prev_last))
-    slices = slices.withColumn(
-        "_last_start", F.coalesce("_inner_last", F.when(F.col("_first_start"), F.col("_first_seq")))
-    ).withColumn(
-        "_first_start_at", F.when(F.col("_first_start"), F.col("_first_at")).otherwise(F.col("_inner_first_at"))
+    t = telegrams.select(F.col("body_tag").alias("tag"), "seq", "received_at", "vehicle_id", seq_slice(slice_width).alias("_slice"))
+    in_slice = Window.partitionBy("tag", "_slice").orderBy("seq")
+    is_first = F.lag("seq").over(in_slice).isNull()
+    changed = is_first | ~F.col("vehicle_id").eqNullSafe(F.lag("vehicle_id").over(in_slice))
+    t = t.withColumn("_changed", changed.cast("int")).withColumn("_run", F.sum("_changed").over(in_slice))
+    start = F.struct("seq", F.col("received_at").alias("at"), "vehicle_id")
+    runs = t.groupBy("tag", "_slice", "_run").agg(F.min(start).alias("_start"), F.count(F.lit(1)).alias("telegrams"))
+
+    slices = runs.groupBy("tag", "_slice").agg(
+        F.min("_start").alias("_first"),
+        F.min(F.when(F.col("_run") == 2, F.col("_start"))).alias("_second"),
+        F.max("_start").alias("_last"),
     )
+    of_tag = Window.partitionBy("tag").orderBy("_slice")
+    before = F.lag("_last").over(of_tag)
+    slices = slices.withColumn("_continues", before.isNotNull() & before["vehicle_id"].eqNullSafe(F.col("_first.vehicle_id")))
+    # The stays that begin in a slice: the first of them, and the last.
+    begins = F.when(~F.col("_continues"), F.col("_first")).otherwise(F.col("_second"))
+    open_stay = F.when(F.col("_second").isNotNull() | ~F.col("_continues"), F.col("_last.seq"))
+    # Later slices come first in the second order: a frame that only grows takes one pass.
+    earlier = of_tag.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("tag").orderBy(F.desc("_slice")).rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.select(
-        "tag", "_slice", "_first_start",
-        F.max("_last_start").over(w_tag.rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"),
-        F.first("_first_start_at", ignorenulls=True).over(w_tag.rowsBetween(1, Window.unboundedFollowing)).alias("_next_slice_start_at"),
+        "tag", "_slice", "_continues",
+        F.last(open_stay, ignorenulls=True).over(earlier).alias("_carried"),
+        F.last(begins["at"], ignorenulls=True).over(later).alias("_next_at"),
     )
-    t = t.join(slices, ["tag", "_slice"], "left")
-    start = F.when(F.col("_rn") == 1, F.col("_first_start")).otherwise(F.col("_inner_start"))
-    t = t.withColumn("_start", start)
-    running = w_slice.rowsBetween(Window.unboundedPreceding, 0)
-    following = w_slice.rowsBetween(1, Window.unboundedFollowing)
-    t = t.withColumn("_run", F.coalesce(F.max(F.when(F.col("_start"), F.col("seq"))).over(running), F.col("_carry")))
-    t = t.withColumn(
-        "_left_at",
-        F.when(
-            F.col("_start"),
-            F.coalesce(F.first(F.when(F.col("_start"), F.col("received_at")), ignorenulls=True).over(following), F.col("_next_slice_start_at")),
-        ),
+    following = F.lead("_start").over(Window.partitionBy("tag", "_slice").orderBy("_run"))
+    pieces = runs.withColumn("_following", following).join(slices, ["tag", "_slice"])
+    continues = F.col("_continues") & (F.col("_run") == 1)
+    stay = F.when(continues, F.col("_carried")).otherwise(F.col("_start.seq"))
+    left_at = F.when(F.col("_following").isNotNull(), F.col("_following.at")).otherwise(F.col("_next_at"))
+    stays = pieces.select("tag", stay.alias("first_seq"), "_start", left_at.alias("left_at"), "telegrams").groupBy("tag", "first_seq").agg(
+        F.min("_start").alias("_start"), F.max_by("left_at", "_start.seq").alias("left_at"), F.sum("telegrams").alias("telegrams")
     )
-    stays = t.groupBy("tag", "_run").agg(
-        F.min_by("received_at", "seq").alias("arrived_at"),
-        F.min_by("vehicle_id", "seq").alias("vehicle_id"),
-        F.max("_left_at").alias("left_at"),
-        F.count(F.lit(1)).alias("telegrams"),
+    dwell = (F.unix_micros("left_at") - F.unix_micros("_start.at")) / F.lit(1e6)
+    return stays.select(
+        "first_seq", "tag", F.col("_start.at").alias("arrived_at"), "_start.vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams"
     )
-    dwell = (F.unix_micros("left_at") - F.unix_micros("arrived_at")) / F.lit(1e6)
-    return stays.select(F.col("_run").alias("first_seq"), "tag", "arrived_at", "vehicle_id", "left_at", dwell.alias("dwell_seconds"), "telegrams")
 
 
-def carrier_changes(routed: DataFrame, positions: DataFrame, slice_messages: int = SLICE_MESSAGES) -> DataFrame:
+def carrier_changes(routed: DataFrame, positions: DataFrame, slice_width: int = SLICE_WIDTH) -> DataFrame:
     """Per position: how often its carrier number changed in the messages, and when last.
 
     The sequence of a position starts with its stored carrier_id, followed by
@@ -581,7 +576,7 @@ def carrier_changes(routed: DataFrame, positions: DataFrame, slice_messages: int
     """
     r = with_update_time(routed).where(is_applied_carrier())
     msgs = r.select(F.col("body_tag").alias("tag"), "seq", F.col("value").alias("carrier"), "update_time",
-                    seq_slice(slice_messages).alias("_slice"))
+                    seq_slice(slice_width).alias("_slice"))
     known = positions.select(F.col("tag").alias("_pt")).distinct()
     msgs = msgs.join(known, msgs["tag"] == known["_pt"], "left_semi")
     start = positions.select(

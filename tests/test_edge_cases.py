@@ -284,8 +284,8 @@ def test_device_json_files_match_the_table_form(spark, tmp_path):
     assert summary == {1: (3, ["P1", "P2"], True), 2: (1, ["P1"], False)}
 
 
-@pytest.mark.parametrize("slice_messages", [7, 1000])
-def test_dwell_runs_follow_seq_when_landing_times_do_not(spark, slice_messages):
+@pytest.mark.parametrize("slice_width", [7, 1000])
+def test_dwell_runs_follow_seq_when_landing_times_do_not(spark, slice_width):
     import datetime as dt
     import random
 
@@ -298,7 +298,7 @@ def test_dwell_runs_follow_seq_when_landing_times_do_not(spark, slice_messages):
         vid = rng.choice(["V1", "V1", "V2", "V3"])
         rows.append((seq, t, tag, vid))
     tel = spark.createDataFrame(rows, "seq bigint, received_at timestamp, body_tag string, vehicle_id string")
-    stays = tracking.position_dwell_times(tel, slice_messages).collect()
+    stays = tracking.position_dwell_times(tel, slice_width).collect()
     got = [(r.tag, r.arrived_at, r.vehicle_id, r.left_at, r.telegrams) for r in stays]
     want = []
     for tag in (".hot", ".cold"):
@@ -315,14 +315,14 @@ def test_dwell_runs_follow_seq_when_landing_times_do_not(spark, slice_messages):
     assert sorted(got, key=repr) == sorted(want, key=repr)
 
 
-@pytest.mark.parametrize("slice_messages", [2, 1000])
-def test_carrier_changes_follow_seq_when_landing_times_do_not(spark, slice_messages):
+@pytest.mark.parametrize("slice_width", [2, 1000])
+def test_carrier_changes_follow_seq_when_landing_times_do_not(spark, slice_width):
     carriers = ["5", "7", "7", "5", "9", "9", "7"]
     hours = [9, 3, 12, 1, 8, 2, 4]
     msgs = [(ts(f"2026-03-18 {hour:02}:00:00"), message(".c1", carrier, "")) for hour, carrier in zip(hours, carriers)]
     routed = tracking.routed_messages(raw(spark, msgs), routes_for(spark, [".b1"], {".c1": ".b1"}))
     positions = spark.createDataFrame([(1, ".b1", "5")], "id bigint, tag string, carrier_id string")
-    row = tracking.carrier_changes(routed, positions, slice_messages).first()
+    row = tracking.carrier_changes(routed, positions, slice_width).first()
     assert (row.changes, row.last_changed_at.hour) == (4, 4)
 
 

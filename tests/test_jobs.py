@@ -392,7 +392,7 @@ def test_position_history_in_short_slices(spark, tiny):
 
     t = Tracking(spark, tiny)
     routed = t.routed(dedupe=True)
-    states = position_history(routed, t.positions, slice_messages=50)
+    states = position_history(routed, t.positions, slice_width=50)
     assert_same(spark_rows(states), spark_rows(position_history(routed, t.positions)), "slices")
     last = states.where("valid_to is null").select("position_id", "carrier_id", "vehicle_id", "rework_flag")
     current = trk.track_positions(t.positions, t.routed()).select("id", "carrier_id", "vehicle_id", "rework_flag")
