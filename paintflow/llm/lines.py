@@ -45,7 +45,9 @@ def segment_keys(line: Column, max_edits: int) -> Column:
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """(at, line, hash) of each line; `at` orders lines by doc_id and place, rows without id last."""
-    rows = docs.select("doc_id", row_key().alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    # The key is taken before the lines are: beside them, the whole text would be hashed for each.
+    rows = docs.select("doc_id", row_key().alias("row"), F.split("text", "\n").alias("lines"))
+    rows = rows.select("doc_id", "row", F.posexplode("lines").alias("place", "line"))
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "place")
     return rows.select(at.alias("at"), "line", F.xxhash64("line").alias("hash"))
 
@@ -83,7 +85,9 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int
     joined = docs.withColumn("__row", row_key()).join(dropped, "__row", "left")
     own = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "__dropped")
-    text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get(own, i)), "\n"))
+    # As a variable of the outer function, the split text is at hand for each line and not split again.
+    left = F.transform(F.array(own), lambda all_lines: F.array_join(F.transform(kept, lambda i: F.get(all_lines, i)), "\n"))
+    text = F.when(F.col("__dropped").isNull(), F.col("text")).otherwise(F.get(left, F.lit(0)))
     counts = {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(own)), "n_dropped": F.coalesce(F.array_size("__dropped"), F.lit(0))}
     return joined.withColumns({"text": text, **counts}).drop("__row", "__dropped")
 

@@ -210,7 +210,7 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text") -> DataFr
     marked = docs.withColumn("__found", found)
     marked = marked.withColumn("__new", F.transform("__found", lambda value: pseudonym(value, key)))
     between = F.split(text, PATTERN, -1)
-    joined = F.concat_ws("", F.transform(F.sequence(F.lit(0), F.size("__found")), lambda i: F.concat(F.get(between, i), F.coalesce(F.get("__new", i), F.lit("")))))
+    joined = F.concat_ws("", F.zip_with(between, "__new", lambda plain, new: F.concat(plain, F.coalesce(new, F.lit("")))))
     changed = F.size(F.filter(F.arrays_zip("__found", "__new"), lambda pair: pair["__found"] != pair["__new"]))
     replaced = F.when(F.size("__found") > 0, joined).otherwise(text)
     count = F.when(text.isNull(), 0).otherwise(changed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from pyspark.sql import functions as F
 
@@ -80,3 +81,13 @@ def test_repeated_rows_many_copies_and_empty_tables(spark):
     assert sorted(t for t in texts if line in t) == [f"{line}0\nown text 00000"] * 2
     assert len(texts) == 501 and all("own text" in t for t in texts)
     assert without_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    """A text of 200,000 lines, of which every other one is repeated."""
+    text = "\n".join(f"line number {i - i % 4 * (i % 2)} of a very long text" for i in range(200_000))
+    started = time.monotonic()
+    row = without_repeated_lines(spark.createDataFrame([(1, text)], "doc_id long, text string"), max_edits=2, near_chars=1000).first()
+    lines = text.split("\n")
+    assert row.text.split("\n") == list(dict.fromkeys(lines)) and row.n_dropped == len(lines) - len(set(lines)) > 40_000
+    assert time.monotonic() - started < 60

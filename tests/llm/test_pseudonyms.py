@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -85,3 +86,13 @@ def test_national_phones_grouped_cards_and_bank_accounts(spark):
     assert all(int("".join(str(int(c, 36)) for c in x[4:] + x[:4])) % 97 == 1 for x in accounts)
     wrong = ["DE88 3704 0044 0532 0130 00", "3782-822463-10006", "0.001 200 300"]
     assert replace(spark, *wrong) == [(text, 0) for text in wrong]
+
+
+def test_time_grows_with_the_length_of_a_text(spark):
+    """A made-up log of 100,000 mail addresses."""
+    text = "\n".join(f"login of user{i % 5000}@mail.example" for i in range(100_000))
+    started = time.monotonic()
+    ((new, n),) = replace(spark, text)
+    pseudonyms = re.findall(r"^login of (\S+@example.com)$", new, re.MULTILINE)
+    assert n == len(pseudonyms) == 100_000 and len(set(pseudonyms)) == 5000
+    assert time.monotonic() - started < 60
