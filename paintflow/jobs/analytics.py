@@ -98,3 +98,7 @@ def compare_black_roof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_defect_inspections(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
     return analytics.high_defect_inspections(Warehouse(spark, tables_dir).detections, z)
+
+
+def weekly_defect_alarms(spark: SparkSession, tables_dir: str, limit: float = 3.0) -> DataFrame:
+    return analytics.weekly_defect_alarms(analytics.defect_moments(Warehouse(spark, tables_dir).detections), limit)

@@ -209,3 +209,45 @@ def high_defect_inspections(detections: DataFrame, z: float = 3.0) -> DataFrame:
         "history_id", "vehicle_id", "model", "total_defect_count", "model_mean", "model_stddev",
         ((F.col("total_defect_count") - F.col("model_mean")) / F.col("model_stddev")).alias("z_score"),
     )
+
+
+BASE_WEEKS = 4
+
+
+def defect_moments(detections: DataFrame) -> DataFrame:
+    """(model, week_start, station, n, sum, squares): the counts of a week, which add up over weeks and increments.
+
+    Defect counts are whole numbers, so sums and squares are exact and any split of the inspections gives the same.
+    """
+    stations = F.array(*(F.struct(F.lit(i).alias("station"), F.col(f"station_{i}_defect_count").cast("decimal(38,0)").alias("x")) for i in range(1, 6)))
+    counts = detections.select("model", F.trunc("detect_time", "week").alias("week_start"), F.explode(stations).alias("s"))
+    return counts.groupBy("model", "week_start", F.col("s.station").alias("station")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("s.x").alias("sum"), F.sum(F.col("s.x") * F.col("s.x")).alias("squares")
+    )
+
+
+def weekly_defect_alarms(moments: DataFrame, limit: float = 3.0) -> DataFrame:
+    """Whether a model's defects at a station rose in a week against the four weeks before.
+
+    Reads the weekly moments only (see `defect_moments`). Each week is handed on to the four that follow it, so a
+    week is compared without a look at its inspections.
+    """
+    keys = ["model", "week_start", "station"]
+    own = moments.select(*keys, "n", "sum", *(F.lit(0).cast("decimal(38,0)").alias(c) for c in ("base_n", "base_sum", "base_squares")))
+    later = F.explode(F.array(*(F.date_add("week_start", 7 * i) for i in range(1, BASE_WEEKS + 1))))
+    base = moments.select(
+        "model", later.alias("week_start"), "station", F.lit(0).alias("n"), F.lit(0).cast("decimal(38,0)").alias("sum"),
+        *(F.col(a).cast("decimal(38,0)").alias(f"base_{a}") for a in ("n", "sum", "squares")),
+    )
+    w = own.unionByName(base).groupBy(*keys).agg(*(F.sum(c).alias(c) for c in own.columns[3:])).where("n > 0")
+    base_n, total = F.col("base_n").cast("double"), F.col("base_sum").cast("double")
+    spread = (F.col("base_n") * F.col("base_squares") - F.col("base_sum") * F.col("base_sum")).cast("double")
+    w = w.select(
+        *keys, F.col("n").cast("bigint").alias("inspections"), (F.col("sum").cast("double") / F.col("n")).alias("mean_defects"),
+        F.col("base_n").cast("bigint").alias("base_inspections"), F.when(base_n > 0, total / base_n).alias("base_mean"),
+        F.when(base_n > 1, F.sqrt(spread / F.when(base_n > 1, base_n * (base_n - 1)))).alias("base_stddev"),
+    )
+    rise = F.col("mean_defects") - F.col("base_mean")
+    z = F.when(F.col("base_stddev") > 0, rise / (F.col("base_stddev") / F.sqrt("inspections")))
+    raised = F.when(F.col("base_stddev") > 0, z > limit).when(F.col("base_stddev") == 0, rise > 0)
+    return w.withColumns({"z_score": z, "is_raised": F.coalesce(raised, F.lit(False))})

@@ -383,3 +383,13 @@ def test_carrier_tags_and_places_of_current_devices(spark):
     assert merged == [("P1", 0, "P1", "a", ""), ("P1", 1, "P2", "b", "P1.cb"), ("P1", 2, "P1", "c", ".cb"), ("P2", 0, "P2", "d", None)]
     routes = tracking.tag_routes(devices.carrier_tag_present(devices.current_devices(read)))
     assert sorted(map(tuple, routes.where("kind = 'carrier'").collect())) == [(".cb", "carrier", ".c")]
+
+
+def test_weekly_moments_add_up_over_increments(spark, tiny):
+    from paintflow.jobs.context import Warehouse
+    from paintflow.operators import analytics
+    from tests.helpers import spark_rows
+
+    d = Warehouse(spark, tiny).detections
+    halves = [analytics.defect_moments(d.where(F.col("history_id") % 2 == half)) for half in (0, 1)]
+    assert spark_rows(analytics.weekly_defect_alarms(halves[0].union(halves[1]))) == spark_rows(analytics.weekly_defect_alarms(analytics.defect_moments(d)))
