@@ -177,16 +177,21 @@ def retain_last_months(summary: DataFrame, as_of: dt.datetime | str, months: int
 RETENTION_MODES = ("off", "max_rows", "max_months", "both")
 
 
-def apply_retention(summary: DataFrame, mode: str = "off", n: int = 60000, months: int = 3, as_of=None) -> DataFrame:
-    """Rows kept by the retention policy: off, max_rows, max_months or both."""
+def check_retention(mode: str, as_of) -> None:
+    """Raise if the retention policy is unknown or lacks the time that it counts from."""
     if mode not in RETENTION_MODES:
         raise ValueError(f"unknown retention mode {mode!r}")
+    if mode in ("max_months", "both") and as_of is None:
+        raise ValueError("as_of is required for month retention")
+
+
+def apply_retention(summary: DataFrame, mode: str = "off", n: int = 60000, months: int = 3, as_of=None) -> DataFrame:
+    """Rows kept by the retention policy: off, max_rows, max_months or both."""
+    check_retention(mode, as_of)
     kept = summary
     if mode in ("max_rows", "both"):
         kept = retain_last_rows(summary, n)
     if mode in ("max_months", "both"):
-        if as_of is None:
-            raise ValueError("as_of is required for month retention")
         kept = retain_last_months(kept, as_of, months)
     return kept
 

@@ -12,12 +12,11 @@ source scans are then the range filter `history_id > low`, which Parquet
 statistics prune. With a batch size the run loops over id batches, each one a
 commit of its own, like a job that must bound its work per transaction.
 
-Storage is range-parted: a run writes only the rows it recomputed, ids in
-(low, high], as a new immutable part, and the commit records for every live
-part the id range it is authoritative for (older parts are clipped to ids at
-or below `low`). A refresh therefore costs the size of its batch, not of the
-table. When the part list grows long, or retention deletes rows, the table is
-compacted into one part.
+Storage is range-parted (see `summary_parts`): a run writes only the rows it
+recomputed, ids above `low`, as a new immutable part, and older parts are
+clipped to ids at or below `low`. The rows are computed once; counts and the new watermark are
+observed while they are written. A refresh therefore costs the size of its
+batch, not of the table. Retention drops or clips parts without rewriting them.
 """
 
 from __future__ import annotations
@@ -28,57 +27,24 @@ from pyspark.sql import functions as F
 from paintflow.operators import defects
 from paintflow.plans.audit import Run
 from paintflow.plans.store import TableStore
-
-SUMMARY_TABLE = "defect_summary"
-JOB_NAME = "refresh_defect_summary"
-SUMMARY_SCHEMA = (
-    "history_id bigint, model int, serial_number string, date_time timestamp_ntz, color_code string, "
-    "tunnel int, cycle int, type_name string, black_roof string, station_1_defect_count int, "
-    "station_2_defect_count int, station_3_defect_count int, station_4_defect_count int, "
-    "station_5_defect_count int, total_defect_count int"
+from paintflow.plans.summary_parts import (
+    MAX_PARTS,
+    SUMMARY_TABLE,
+    clip_parts,
+    compacted,
+    read_summary_parts,
+    retain_parts,
+    summary_parts,
+    write_part,
 )
 
-
-MAX_PARTS = 32
-
-
-def summary_parts(store: TableStore) -> list[dict]:
-    return list(store.meta(SUMMARY_TABLE).get("parts", []))
-
-
-def read_summary_parts(spark: SparkSession, parts: list[dict]) -> DataFrame:
-    frames = []
-    for p in parts:
-        df = spark.read.schema(SUMMARY_SCHEMA).parquet(p["path"])
-        cond = F.lit(True)
-        if p.get("lo") is not None:
-            cond = cond & (F.col("history_id") > p["lo"])
-        if p.get("hi") is not None:
-            cond = cond & (F.col("history_id") <= p["hi"])
-        frames.append(df.where(cond))
-    if not frames:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+JOB_NAME = "refresh_defect_summary"
 
 
 def stored_summary(store: TableStore) -> DataFrame:
     return read_summary_parts(store.spark, summary_parts(store))
 
 
-def clip_parts(parts: list[dict], low: int) -> list[dict]:
-    """Parts restricted to ids <= low; parts left empty are dropped."""
-    out = []
-    for p in parts:
-        lo, hi = p.get("lo"), p.get("hi")
-        hi = low if hi is None else min(hi, low)
-        if lo is None or lo < hi:
-            out.append({**p, "hi": hi})
-    return out
-
-
 def stored_watermark(store: TableStore) -> tuple[int, str | None]:
     m = store.meta(SUMMARY_TABLE)
     return int(m.get("history_id") or 0), m.get("date_time")
@@ -110,30 +76,27 @@ def refresh_defect_summary(
         w_id, w_time = stored_watermark(store)
         with Run(spark, store.root, JOB_NAME, watermark_before=w_id) as run:
             low = max(w_id - replay, 0) if (w_id > 0 and replay > 0) else w_id
-            new_ids = inspections.select("history_id").where(F.col("history_id") > w_id)
+            high = None
             if batch_size is not None:
-                new_ids = new_ids.orderBy("history_id").limit(int(batch_size))
-            bounds = new_ids.agg(F.count(F.lit(1)).alias("n"), F.min("history_id").alias("lo"), F.max("history_id").alias("hi")).first()
-            high = bounds.hi if batch_size is not None else None
-            rows = _recompute(inspections, detail, model_map, low, high if bounds.n else w_id)
-            state = spark.createDataFrame([(w_id, w_time)], "history_id bigint, date_time string").select(
-                "history_id", F.col("date_time").cast("timestamp_ntz")
-            ) if store.exists(SUMMARY_TABLE) else None
-            wm = defects.summary_watermark(state, None, rows.where(F.col("history_id") > w_id), "from_zero").first()
-            counts = rows.agg(F.count(F.lit(1)).alias("c"), F.min("history_id").alias("lo"), F.max("history_id").alias("hi")).first()
-            run.set(candidate_count=counts.c, upserted_count=counts.c, batch_min_id=counts.lo, batch_max_id=counts.hi,
-                    watermark_after=wm.watermark_history_id)
-            meta = {"history_id": wm.watermark_history_id, "date_time": wm.watermark_date_time}
-            part_hi = high if (batch_size is not None and bounds.n) else (None if bounds.n or batch_size is None else w_id)
-            parts = clip_parts(summary_parts(store), low) + [{"path": store.stage(SUMMARY_TABLE, rows), "lo": low, "hi": part_hi}]
-            if retention != "off" or len(parts) > MAX_PARTS:
-                merged = read_summary_parts(spark, parts)
-                kept = defects.apply_retention(merged, retention, n, months, as_of)
-                if retention != "off":
-                    meta["retention"] = defects.retention_report(merged, kept).first().asDict()
-                parts = [{"path": store.stage(SUMMARY_TABLE, kept), "lo": None, "hi": None}]
+                new_ids = inspections.select("history_id").where(F.col("history_id") > w_id).orderBy("history_id").limit(int(batch_size))
+                high = new_ids.agg(F.max("history_id")).first()[0] or w_id
+            rows = _recompute(inspections, detail, model_map, low, high)
+            # The newest id above the watermark, and its time, become the next watermark.
+            new_id = F.when(F.col("history_id") > w_id, F.col("history_id"))
+            new_time = F.max_by(F.col("date_time").cast("string"), new_id)
+            part, top = write_part(store, rows, low, high, F.max(new_id).alias("new_id"), new_time.alias("new_time"))
+            if top.get("new_id") is not None:
+                w_id, w_time = top["new_id"], top["new_time"]
+            run.set(candidate_count=part["rows"], upserted_count=part["rows"], batch_min_id=part.get("first_id"),
+                    batch_max_id=part.get("last_id"), watermark_after=w_id)
+            meta = {"history_id": w_id, "date_time": w_time}
+            parts = clip_parts(summary_parts(store), low) + [part]
+            if retention != "off":
+                parts, meta["retention"] = retain_parts(spark, parts, retention, n, months, as_of)
+            if len(parts) > MAX_PARTS:
+                parts = compacted(store, parts)
             meta["parts"] = parts
-            store.commit({SUMMARY_TABLE: parts[-1]["path"]}, {SUMMARY_TABLE: meta})
-        if bounds.n == 0 or batch_size is None:
+            store.commit({SUMMARY_TABLE: part["path"]}, {SUMMARY_TABLE: meta})
+        if batch_size is None or top.get("new_id") is None:
             break
     return stored_summary(store)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paintflow.jobs.context import Warehouse
 from paintflow.operators.defects import defect_summary
-from paintflow.plans import defect_refresh, registry_refresh
+from paintflow.plans import defect_refresh, registry_refresh, summary_parts
 from paintflow.plans.audit import Run
 from paintflow.plans.descriptions import COLUMN_DESCRIPTIONS, TABLE_DESCRIPTIONS
 from paintflow.plans.store import TableStore, with_comments
@@ -73,7 +73,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, source: Source, as
     """Reload source copies, refresh the registry, then publish every fact and mart at once."""
     with Run(spark, store.root, "refresh_warehouse") as run:
         src = {f"ods_{name}": read_snapshot(source(name), SCHEMAS[name]) for name in ODS_TABLES}
-        if store.exists(defect_refresh.SUMMARY_TABLE):
+        if store.exists(summary_parts.SUMMARY_TABLE):
             summary = defect_refresh.stored_summary(store)
         else:
             summary = defect_summary(source("inspections"), source("inspection_defects"), source("model_attributes"))
@@ -82,7 +82,7 @@ def refresh_warehouse(spark: SparkSession, store: TableStore, source: Source, as
         paths = {name: staged[f"ods_{name}"] for name in ODS_TABLES}
         orders = spark.read.schema(SCHEMAS["project_orders"]).parquet(paths["project_orders"])
         reg = registry_refresh.refresh_carbody_registry(spark, store, source("station_passes"), orders, as_of)
-        summary = spark.read.schema(defect_refresh.SUMMARY_SCHEMA).parquet(staged["ods_defect_summary"])
+        summary = spark.read.schema(summary_parts.SUMMARY_SCHEMA).parquet(staged["ods_defect_summary"])
         reg_snapshot = reg.drop("etl_loaded_at")
         w = _Snapshot(spark, paths, summary, reg_snapshot, as_of)
         # Staged in dependency waves; each later wave reads the staged copies of

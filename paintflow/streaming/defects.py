@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paintflow.operators import defects
-from paintflow.plans.defect_refresh import (
+from paintflow.plans.store import TableStore
+from paintflow.plans.summary_parts import (
     MAX_PARTS,
     SUMMARY_SCHEMA,
     SUMMARY_TABLE,
@@ -27,7 +28,6 @@ from paintflow.plans.defect_refresh import (
     read_summary_parts,
     summary_parts,
 )
-from paintflow.plans.store import TableStore
 from paintflow.streaming.common import already_applied, run_available
 
 PENDING = "pending_defect_counts"
