@@ -1,12 +1,17 @@
 """Near-duplicate embeddings by iterative quantisation.
 
 A rotation learned on a sample turns each vector into a balanced binary code in which near
-vectors differ in few bits. The code is cut into bytes, each with a hash table of its own.
-Vectors that share a byte in one of the tables are compared by their cosine.
+vectors differ in few bits. The code is cut into parts, each with a hash table of its own.
+Vectors that share a part in one of the tables are compared by their cosine.
+
+Parts get one bit longer each time the rows of a label double, so buckets keep their size. A
+longer part is less often equal in two near vectors, which a few more tables make up for: ten times
+the rows take about one and a half times the tables.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +27,20 @@ from paintflow.llm.components import connected_components
 ITERATIONS = 50
 #: Rows that are compared with a block at a time.
 CHUNK = 512
+#: Bits of the shortest parts of a code, and how many parts of that length a code has.
+PART_BITS, PARTS = 8, 16
+#: Share of equal bits that is assumed of near vectors; an angle of 21.6 degrees, cosine 0.93, gives 0.88.
+EQUAL_BITS = 0.88
+
+
+def code_shape(rows: int, bucket_rows: int) -> tuple[int, int]:
+    """(tables, bits of a part) that file `rows` in buckets of about `bucket_rows` with equal recall."""
+    bits = max(PART_BITS, math.ceil(math.log2(max(1, rows / bucket_rows))))
+    return math.ceil(PARTS * EQUAL_BITS ** (PART_BITS - bits)), bits
 
 
 def learn_rotation(vectors: np.ndarray, bits: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, projection) whose signs give codes of `bits` bits, a multiple of 8.
+    """(mean, projection) whose signs give codes of `bits` bits.
 
     The vectors are centred, reduced to their main directions and rotated so that they lie close to
     the corners of a cube. Codes longer than the vectors take further rotations of the same space.
@@ -54,16 +69,17 @@ def _matrix(column: pa.ChunkedArray | pa.Array, size: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compare(part: pa.Table, size: int, min_cosine: float) -> pa.Table:
+def _compare(part: pa.Table, size: int, tables: int, min_cosine: float) -> pa.Table:
     """(node, links, other) of a group of works: links counted, and pairs that connect what links.
 
-    A pair that shares several bytes is counted only in the table of the first.
+    A pair that shares several parts is counted only in the table of the first.
     """
     order = np.argsort(part["work"].to_numpy(), kind="stable")
     part = part.take(pa.array(order))
     node, copies, side, cross, table = (part[x].to_numpy() for x in ("node", "copies", "side", "cross", "table"))
     units = _matrix(part["vector"], size)
-    codes = np.frombuffer(b"".join(part["code"].to_pylist()), np.uint8).reshape(len(node), -1)
+    codes = np.frombuffer(b"".join(part["code"].to_pylist()), np.uint8)
+    codes = codes.view(f"u{len(codes) // len(node) // tables}").reshape(len(node), tables)
     nodes, counts, left, right = [], [], [], []
     for start, length in zip(*runs(part["work"].to_numpy()), strict=True):
         if length == 1:
@@ -98,15 +114,15 @@ def _compare(part: pa.Table, size: int, min_cosine: float) -> pa.Table:
     })
 
 
-def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 128, sample_rows: int = 20_000, block_rows: int = 2048) -> DataFrame:
+def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bucket_rows: int = 128, sample_rows: int = 20_000, block_rows: int = 2048) -> DataFrame:
     """(vec_id, n_links, component_id, kept) of each row of `vectors` (vec_id, embedding, label).
 
     Vectors link if they have the same length and the same label, which is not null, and
     their cosine is `min_cosine` or more. `n_links` counts the other rows linked directly,
     `component_id` is the smallest vec_id that links reach, and `kept` marks the row that bears
     it. Null and zero vectors and those with null or non-finite components link with nothing.
-    Rotations are learned on about `sample_rows` vectors; every vector is indexed. A pair
-    whose codes have no byte in common is missed, which is rare above the limit: see the
+    Rotations are learned on about `sample_rows` vectors; every vector is indexed, in buckets
+    of about `bucket_rows` where vectors are spread evenly. A pair whose codes have no part in common is missed, which is rare above the limit: see the
     recall in the tests. No pair below the limit is returned.
     """
     length = F.size("embedding")
@@ -119,12 +135,15 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 128,
     distinct = rows.where("usable").groupBy("label", "embedding").agg(F.count("*").alias("copies"))
     distinct = distinct.select(F.xxhash64("label", "embedding").alias("node"), "copies", "label", F.col("embedding").alias("vector"), F.size("embedding").alias("size"))
     parts = []
-    for size, n in sorted((r["size"], r["count"]) for r in distinct.groupBy("size").count().collect()):
+    sizes = distinct.groupBy("size", "label").count().groupBy("size").agg(F.sum("count").alias("n"), F.max("count").alias("most"))
+    for size, n, most in sorted(map(tuple, sizes.collect())):
         own = distinct.where(F.col("size") == size)
         draw = F.pmod(F.xxhash64(F.lit("sample"), "node"), F.lit(1 << 30)) / (1 << 30)
         sample = own.where(draw < sample_rows / n).select("vector").toArrow()["vector"]
         if n > 1 and len(sample) > 1:
-            parts.append(_links(own.drop("size"), size, n, learn_rotation(_matrix(sample, size), bits), min_cosine, block_rows))
+            tables, bits = code_shape(most, bucket_rows)
+            rotation = learn_rotation(_matrix(sample, size), tables * bits)
+            parts.append(_links(own.drop("size"), size, n, tables, rotation, min_cosine, block_rows))
     found = vectors.sparkSession.createDataFrame([], "node long, links long, other long")
     for part in parts:
         found = found.union(part)
@@ -144,20 +163,22 @@ def near_vectors(vectors: DataFrame, min_cosine: float = 0.93, bits: int = 128,
     )
 
 
-def _links(vectors: DataFrame, size: int, n: int, rotation: tuple[np.ndarray, np.ndarray], min_cosine: float, block_rows: int) -> DataFrame:
+def _links(vectors: DataFrame, size: int, n: int, tables: int, rotation: tuple[np.ndarray, np.ndarray], min_cosine: float, block_rows: int) -> DataFrame:
     """What `_compare` finds among all `vectors` (node, copies, label, vector) of one size."""
     shared = vectors.sparkSession.sparkContext.broadcast(rotation)
+    bits = rotation[1].shape[1] // tables
+    width = 1 << max(0, (bits - 1).bit_length() - 3)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mean, projection = shared.value
         for batch in batches:
-            codes = np.packbits((_matrix(batch.column(3), size) - mean) @ projection >= 0, axis=1)
+            signs = ((_matrix(batch.column(3), size) - mean) @ projection >= 0).reshape(batch.num_rows, tables, bits)
+            codes = (signs @ (1 << np.arange(bits, dtype=np.uint64))).astype(f"u{width}")
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([code.tobytes() for code in codes], pa.binary())], [*batch.schema.names, "code"])
 
     coded = vectors.mapInArrow(encode, StructType([*vectors.schema, StructField("code", BinaryType())]))
-    tables = rotation[1].shape[1] // 8
     filed = coded.withColumn("table", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))))
-    filed = filed.withColumn("byte", F.substring("code", F.col("table") + 1, F.lit(1)))
-    works = block_pairs(filed, ["label", "table", "byte"], "node", block_rows, 20_000, n * tables)
+    filed = filed.withColumn("piece", F.substring("code", F.col("table") * width + 1, F.lit(width)))
+    works = block_pairs(filed, ["label", "table", "piece"], "node", block_rows, 20_000, n * tables)
     columns = works.select("part", "work", "side", "cross", "table", "node", "copies", "code", "vector")
-    return columns.groupBy("part").applyInArrow(lambda part: _compare(part, size, min_cosine), "node long, links long, other long")
+    return columns.groupBy("part").applyInArrow(lambda part: _compare(part, size, tables, min_cosine), "node long, links long, other long")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from paintflow.llm.vectors import near_vectors
+from paintflow.llm.vectors import code_shape, learn_rotation, near_vectors
 
 
 def at_cosine(rng, vector, cosine):
@@ -42,7 +43,8 @@ def test_groups_of_copies_match_all_cosines(spark):
     assert got == brute_force(rows, 0.93)
 
 
-def test_recall_just_above_the_limit(spark):
+@pytest.mark.parametrize("bucket_rows", [128, 1])
+def test_recall_just_above_the_limit(spark, bucket_rows):
     rng = np.random.default_rng(3)
     rows = []
     for i in range(600):
@@ -51,7 +53,7 @@ def test_recall_just_above_the_limit(spark):
         rows += [(10_000 + i, at_cosine(rng, center, 0.92).tolist(), 0)] if i % 3 == 0 else []
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     want = sum(n for n, _ in brute_force(rows, 0.93).values())
-    found = sum(r.n_links for r in near_vectors(table).collect())
+    found = sum(r.n_links for r in near_vectors(table, bucket_rows=bucket_rows).collect())
     assert want * 0.97 <= found <= want
 
 
@@ -65,3 +67,17 @@ def test_odd_rows(spark):
     want = [(1, 3, 1, True)] * 2 + [(2, 3, 1, False), (14, 3, 1, False), (3, 1, 3, True), (None, 1, 3, False), *alone]
     assert got == sorted(want, key=repr)
     assert near_vectors(table.limit(0)).count() == 0
+
+
+def test_larger_tables_keep_recall_and_candidates_level():
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(4000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    others = np.array([at_cosine(rng, v, 0.9301) for v in vectors[:1000]])
+    for rows in (50_000, 500_000, 50_000_000):
+        tables, bits = code_shape(rows, 128)
+        more_tables, more_bits = code_shape(10 * rows, 128)
+        assert more_tables * 10 * rows / 2**more_bits < 2 * tables * rows / 2**bits
+        mean, projection = learn_rotation(vectors, tables * bits)
+        codes, near = (((x - mean) @ projection >= 0).reshape(-1, tables, bits) for x in (vectors[:1000], others))
+        assert (codes == near).all(axis=2).any(axis=1).mean() >= 0.97
