@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paintflow.plans.registry_refresh import REGISTRY, fold_into_registry, registry_watermark, stored_registry
+from paintflow.plans.registry_refresh import REGISTRY, fold_into_registry, registry_watermark
 from paintflow.plans.store import TableStore
 from paintflow.streaming.common import already_applied, run_available
 
@@ -24,9 +24,7 @@ def stream_carbody_registry(spark: SparkSession, store: TableStore, passes: Data
         w = registry_watermark(store)
         new = batch.where(F.col("id") > w).dropDuplicates(["id"]).persist()
         try:
-            hi = new.agg(F.max("id")).first()[0]
-            out = fold_into_registry(stored_registry(store), new, orders, as_of)
-            store.publish({REGISTRY: out}, {REGISTRY: {"max_id": max(w, hi or 0), "batch_id": batch_id}})
+            fold_into_registry(store, new, orders, as_of, batch_id=batch_id)
         finally:
             new.unpersist()
 
