@@ -5,10 +5,15 @@ edits are allowed, an edited copy has at least one segment unchanged: the first
 distance from the start, the last from the end, one between them moved by a few places. Each line is
 filed under its segments and the length class that sets their size. Only lines that share such a
 key are compared, with an edit distance that is computed in a band as wide as the limit.
+
+The same is done with words in place of characters. A word that was exchanged is a single edit
+then, however many characters it has, so long lines with a few other words are found with as few keys.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +21,8 @@ from paintflow.llm.common import broadcast_if_small, row_key, stored
 
 #: Lines whose lengths fall into the same range of this width have segments of one size.
 CLASS_CHARS = 8
+#: The same for lines as words. Lines of fewer than MIN_WORDS would have segments that many lines share.
+CLASS_WORDS, MIN_WORDS = 5, 15
 
 
 def segment_keys(line: Column, max_edits: int) -> Column:
@@ -26,21 +33,32 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     only the middle one can have moved, and what one line shows to the left the other
     shows to the right, or else its last segment is unchanged. Then moves to the right suffice.
     """
-    n, length = max_edits + 1, F.char_length(line)
+    return _keys(F.char_length(line), CLASS_CHARS, 0, max_edits, lambda start, size: F.substring(line, start, size))
+
+
+def word_keys(words: Column, max_edits: int) -> Column:
+    """The same for arrays of words that differ in at most `max_edits` words; none for short ones."""
+    keys = _keys(F.size(words), CLASS_WORDS, MIN_WORDS, max_edits, lambda start, size: F.slice(words, start, size))
+    return F.when(F.size(words) >= MIN_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
+
+
+def _keys(length: Column, width: int, least: int, max_edits: int, part: Callable[[Column, Column], Column]) -> Column:
+    """Keys of something of this `length`, of which `part` gives the piece at a start and of a size."""
+    n = max_edits + 1
 
     def keys(longest: Column) -> Column:
-        """Keys in the class of lines from `longest`, a multiple of the class width."""
+        """Keys in the class of lengths from `longest`, a multiple of the class width."""
         size = F.floor(longest / n).cast("int")
-        parts = [F.substring(line, F.lit(1), size), F.right(line, size)]
+        parts = [(0, part(F.lit(1), size)), (max_edits, part(length - size + 1, size))]
         for segment in range(1, max_edits):
             for moved in range(0 if max_edits <= 2 else -segment, segment + 1):
-                parts.append(F.substring(line, segment * size + (1 + moved), size))
-        numbers = [0, max_edits, *(i for i in range(1, max_edits) for _ in range(0 if max_edits <= 2 else -i, i + 1))]
-        return F.array(*(F.xxhash64(longest, F.lit(i), part) for i, part in zip(numbers, parts, strict=True)))
+                parts.append((segment, part(segment * size + (1 + moved), size)))
+        return F.array(*(F.xxhash64(F.lit(width), longest, F.lit(i), own) for i, own in parts))
 
-    longest = length - length % CLASS_CHARS
-    # A line just above the edge of its class can have a copy below it.
-    return F.when(length % CLASS_CHARS < max_edits, F.concat(keys(longest), keys(longest - CLASS_CHARS))).otherwise(keys(longest))
+    longest = length - length % width
+    # Something just above the edge of its class can have a copy below it.
+    both = (length % width < max_edits) & (longest - width >= least)
+    return F.when(both, F.concat(keys(longest), keys(longest - width))).otherwise(keys(longest))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -52,33 +70,38 @@ def split_lines(docs: DataFrame) -> DataFrame:
     return rows.select(at.alias("at"), "line", F.xxhash64("line").alias("hash"))
 
 
-def edited_copies(lines: DataFrame, max_edits: int) -> DataFrame:
-    """(hash) of the `lines` (at, line, hash) within `max_edits` edits of a different earlier line."""
-    filed = lines.select("at", "line", "hash", F.explode(segment_keys(F.col("line"), max_edits)).alias("key"))
+def edited_copies(lines: DataFrame, max_edits: int, max_share: float) -> DataFrame:
+    """(hash) of the `lines` (at, line, hash) that are edited copies of a different earlier line."""
+    keys = F.concat(segment_keys(F.col("line"), max_edits), word_keys(F.col("words"), max_edits))
+    filed = lines.withColumn("words", F.split("line", " ")).select("at", "line", "hash", F.explode(keys).alias("key"))
     shared = filed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     shared = broadcast_if_small(stored(shared.select("key")), 16)
     suspects = stored(filed.join(shared, "key").groupBy("key", "hash").agg(F.min("at").alias("at"), F.any_value("line").alias("line")))
     later, earlier = suspects.alias("a"), suspects.alias("b")
-    near = F.levenshtein(F.col("a.line"), F.col("b.line"), max_edits) > 0
+    shorter = F.least(F.char_length("a.line"), F.char_length("b.line"))
+    limit = F.greatest(F.lit(max_edits), F.floor(shorter * max_share).cast("int"))
+    near = F.call_function("levenshtein", F.col("a.line"), F.col("b.line"), limit) > 0
     # A semi join stops at the first match, so a large group of copies does not become pairs.
     found = later.join(earlier, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & near, "left_semi")
     return found.select("hash").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40, max_share: float = 0.05) -> DataFrame:
     """`docs` (doc_id, text, ...) with each line kept only where it first occurs.
 
     Lines of `min_chars` or more characters are dropped if the same line stands earlier in the
-    text or in a document with a smaller doc_id. Those of `near_chars` or more also go if an
-    earlier line is within `max_edits` edits, whether or not that one is kept. Adds `n_lines`
-    and `n_dropped`. Null texts stay null, with 0 lines; a text that loses all lines becomes
+    text or in a document with a smaller doc_id. Those of `near_chars` or more also go if they are an
+    edited copy of an earlier line, whether or not that one is kept. Such a copy differs by up to
+    `max_edits` characters, or `max_share` of the shorter line's characters if that is more. It is
+    found if up to `max_edits` characters differ, or in lines of MIN_WORDS words or more up to `max_edits`
+    words; with more differences, if one of the compared segments is unchanged. Adds `n_lines` and `n_dropped`. Null texts stay null, with 0 lines; a text that loses all lines becomes
     empty. Rows that repeat doc_id and text are one document and keep the same lines. Columns
     of `docs` with the added names are replaced.
     """
     lines = split_lines(docs).where(F.char_length("line") >= min_chars)
     places = stored(lines.select("at", "hash"))
     firsts = places.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    edited = stored(edited_copies(lines.where(F.char_length("line") >= near_chars), max_edits))
+    edited = stored(edited_copies(lines.where(F.char_length("line") >= near_chars), max_edits, max_share))
     repeated = firsts.join(edited, "hash", "left_anti").union(edited.select("hash", F.lit(None).alias("first")))
     dropped = places.join(repeated, "hash").where(F.col("first").isNull() | (F.col("at") != F.col("first")))
     dropped = dropped.groupBy(F.col("at.row").alias("__row")).agg(F.collect_set("at.place").alias("__dropped"))
@@ -92,8 +115,8 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int
     return joined.withColumns({"text": text, **counts}).drop("__row", "__dropped")
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40, max_share: float = 0.05) -> DataFrame:
     """`docs` without repeated lines, and without the documents of which no other line is left."""
-    found = without_repeated_lines(docs, min_chars, max_edits, near_chars)
+    found = without_repeated_lines(docs, min_chars, max_edits, near_chars, max_share)
     emptied = (F.col("n_dropped") > 0) & (F.trim("text") == "")
     return found.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)

@@ -74,6 +74,25 @@ def test_lines_within_the_limit_share_a_key(spark):
         assert df.where(F.col("edits") == limit).where(~shared).isEmpty()
 
 
+def test_long_lines_with_other_words(spark):
+    """Up to two words exchanged, added or left out of lines of 15 to 90 words."""
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghij", k=rng.randint(2, 7))) for _ in range(2000)]
+    docs, copies = [], set()
+    for i in range(300):
+        line = rng.choices(words, k=rng.randint(16, 90))
+        copy = list(line)
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(copy))
+            copy[at : at + rng.randint(0, 1)] = rng.choices(words, k=rng.randint(0, 1))
+        line, copy = " ".join(line), " ".join(copy)
+        docs += [(i, line), (1000 + i, copy)]
+        if line == copy or edits(line, copy) <= max(2, int(min(len(line), len(copy)) * 0.05)):
+            copies.add(1000 + i)
+    got = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).where("n_dropped = 1").collect()
+    assert {r.doc_id for r in got} == copies and 100 < len(copies) < 300
+
+
 def test_repeated_rows_many_copies_and_empty_tables(spark):
     line = "a line of boilerplate that stands in every document, number "
     docs = spark.createDataFrame([(i, f"{line}{i % 10}\nown text {i:05}") for i in range(500)] + [(0, f"{line}0\nown text 00000")], "doc_id long, text string")
