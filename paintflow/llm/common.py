@@ -44,6 +44,24 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
+def possibly_among(df: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """The rows of `df` whose 64-bit hash is among `hashes` (one column of the same name), and up to a quarter of the others.
+
+    A bitmap with four bits for each hash is broadcast, so few rows are left for an exact join to shuffle.
+    """
+    words = hashes.count() // 16 + 1
+
+    def word(of: str) -> Column:
+        return F.pmod(F.col(of), F.lit(words))
+
+    def bit(of: str) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(of, 48), F.lit(64)).cast("int"))
+
+    bits = hashes.groupBy(word(column).alias("__word")).agg(F.bit_or(bit(column)).alias("__bits"))
+    joined = df.withColumn("__word", word(column)).join(broadcast_if_small(stored(bits), 32), "__word")
+    return joined.where(F.col("__bits").bitwiseAND(bit(column)) != 0).drop("__word", "__bits")
+
+
 def lower_ascii(text: Column) -> Column:
     """`text` with A-Z in lower case and all other characters as they are."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

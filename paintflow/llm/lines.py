@@ -17,15 +17,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.llm.common import broadcast_if_small, row_key, stored
+from paintflow.llm.common import possibly_among, row_key, stored
 
 #: Lines whose lengths fall into the same range of this width have segments of one size.
 CLASS_CHARS = 8
 #: The same for lines as words. Lines of fewer than MIN_WORDS would have segments that many lines share.
 CLASS_WORDS, MIN_WORDS = 5, 15
+#: Of lines that occur more often, only the first one is filed, so that its keys don't fill one task.
+OFTEN = 1000
 
 
-def segment_keys(line: Column, max_edits: int) -> Column:
+def segment_keys(line: Column, max_edits: int, length: Column | None = None) -> Column:
     """Array of hashes; lines that are within `max_edits` edits have one in common.
 
     Take the first segment i that no more than i edits reach: it is unchanged, with i edits
@@ -33,32 +35,35 @@ def segment_keys(line: Column, max_edits: int) -> Column:
     only the middle one can have moved, and what one line shows to the left the other
     shows to the right, or else its last segment is unchanged. Then moves to the right suffice.
     """
-    return _keys(F.char_length(line), CLASS_CHARS, 0, max_edits, lambda start, size: F.substring(line, start, size))
+    length = F.char_length(line) if length is None else length
+    return _keys(length, CLASS_CHARS, 0, max_edits, lambda start, size: F.substring(line, start, size))
 
 
 def word_keys(words: Column, max_edits: int) -> Column:
     """The same for arrays of words that differ in at most `max_edits` words; none for short ones."""
-    keys = _keys(F.size(words), CLASS_WORDS, MIN_WORDS, max_edits, lambda start, size: F.slice(words, start, size))
-    return F.when(F.size(words) >= MIN_WORDS, keys).otherwise(F.array().cast("array<bigint>"))
+    return _keys(F.size(words), CLASS_WORDS, MIN_WORDS, max_edits, lambda start, size: F.slice(words, start, size))
 
 
 def _keys(length: Column, width: int, least: int, max_edits: int, part: Callable[[Column, Column], Column]) -> Column:
-    """Keys of something of this `length`, of which `part` gives the piece at a start and of a size."""
+    """Keys of something of this `length`, of which `part` gives the piece at a start and of a size; none below `least`."""
     n = max_edits + 1
 
-    def keys(longest: Column) -> Column:
-        """Keys in the class of lengths from `longest`, a multiple of the class width."""
+    def places(longest: Column) -> Column:
+        """(longest, segment, start, size) of each piece in the class of lengths from `longest`, a multiple of the class width."""
         size = F.floor(longest / n).cast("int")
-        parts = [(0, part(F.lit(1), size)), (max_edits, part(length - size + 1, size))]
+        starts = [(0, F.lit(1)), (max_edits, length - size + 1)]
         for segment in range(1, max_edits):
             for moved in range(0 if max_edits <= 2 else -segment, segment + 1):
-                parts.append((segment, part(segment * size + (1 + moved), size)))
-        return F.array(*(F.xxhash64(F.lit(width), longest, F.lit(i), own) for i, own in parts))
+                starts.append((segment, segment * size + (1 + moved)))
+        return F.array(*(F.struct(longest.alias("longest"), F.lit(i).alias("i"), start.alias("start"), size.alias("size")) for i, start in starts))
 
     longest = length - length % width
+    none = F.filter(places(longest), lambda p: F.lit(False))
     # Something just above the edge of its class can have a copy below it.
     both = (length % width < max_edits) & (longest - width >= least)
-    return F.when(both, F.concat(keys(longest), keys(longest - width))).otherwise(keys(longest))
+    own = F.when(both, F.concat(places(longest), places(longest - width))).when(length >= least, places(longest)).otherwise(none)
+    # One expression for all pieces: written out for each, they make code too long to be compiled.
+    return F.transform(own, lambda p: F.xxhash64(F.lit(width), p.longest, p.i, part(p.start, p.size)))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
@@ -71,19 +76,40 @@ def split_lines(docs: DataFrame) -> DataFrame:
 
 
 def edited_copies(lines: DataFrame, max_edits: int, max_share: float) -> DataFrame:
-    """(hash) of the `lines` (at, line, hash) that are edited copies of a different earlier line."""
-    keys = F.concat(segment_keys(F.col("line"), max_edits), word_keys(F.col("words"), max_edits))
-    filed = lines.withColumn("words", F.split("line", " ")).select("at", "line", "hash", F.explode(keys).alias("key"))
+    """(hash) of the `lines` (at, line, hash) that are edited copies of a different earlier line.
+
+    Keys are filed with the hash of their line. Texts are fetched once for each line that shares a
+    key with another one, so what is shuffled grows with the lines and not with their keys.
+    """
+    # Lengths and words are columns of their own, as each key needs them.
+    measured = lines.select("hash", "line", F.char_length("line").alias("length"), F.split("line", " ").alias("words"))
+    keys = F.concat(segment_keys(F.col("line"), max_edits, F.col("length")), word_keys(F.col("words"), max_edits))
+    filed = measured.select("hash", F.explode(keys).alias("key")).repartition("key")
     shared = filed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
-    shared = broadcast_if_small(stored(shared.select("key")), 16)
-    suspects = stored(filed.join(shared, "key").groupBy("key", "hash").agg(F.min("at").alias("at"), F.any_value("line").alias("line")))
-    later, earlier = suspects.alias("a"), suspects.alias("b")
-    shorter = F.least(F.char_length("a.line"), F.char_length("b.line"))
-    limit = F.greatest(F.lit(max_edits), F.floor(shorter * max_share).cast("int"))
-    near = F.call_function("levenshtein", F.col("a.line"), F.col("b.line"), limit) > 0
+    members = stored(filed.join(shared.select("key").hint("shuffle_hash"), "key").distinct())
+    suspects = stored(members.select("hash").distinct())
+    # Not a semi join: the optimizer would place it before the bitmap, and all texts would be shuffled.
+    texts = possibly_among(lines, "hash", suspects).join(suspects, "hash")
+    texts = stored(texts.groupBy("hash").agg(F.min("at").alias("at"), F.any_value("line").alias("line")))
+
+    def near(one: str, other: str) -> Column:
+        shorter = F.least(F.char_length(one), F.char_length(other))
+        limit = F.greatest(F.lit(max_edits), F.floor(shorter * max_share).cast("int"))
+        return F.call_function("levenshtein", F.col(one), F.col(other), limit) > 0
+
+    # Most copies are near the first line of one of their keys. Each such pair is compared once, however many keys it shares.
+    placed = members.join(texts.select("hash", "at"), "hash")
+    heads = placed.groupBy("key").agg(F.min_by("hash", "at").alias("head"), F.count("*").alias("n"))
+    later = stored(members.join(heads, "key").where("hash <> head"))
+    pairs = later.select("hash", "head").distinct().join(texts.select("hash", "line"), "hash")
+    pairs = pairs.join(texts.select(F.col("hash").alias("head"), F.col("line").alias("first")), "head")
+    found = stored(pairs.where(near("line", "first")).select("hash").distinct())
+    # The others are compared with all further lines of their keys.
+    left = later.where("n > 2").join(found, "hash", "left_anti").join(texts, "hash").alias("a")
+    others = later.where("n > 2").join(texts, "hash").alias("b")
+    match = (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & near("a.line", "b.line")
     # A semi join stops at the first match, so a large group of copies does not become pairs.
-    found = later.join(earlier, (F.col("a.key") == F.col("b.key")) & (F.col("b.at") < F.col("a.at")) & near, "left_semi")
-    return found.select("hash").distinct()
+    return found.union(left.join(others, match, "left_semi").select("hash").distinct()).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int = 2, near_chars: int = 40, max_share: float = 0.05) -> DataFrame:
@@ -100,8 +126,13 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int
     """
     lines = split_lines(docs).where(F.char_length("line") >= min_chars)
     places = stored(lines.select("at", "hash"))
-    firsts = places.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first")
-    edited = stored(edited_copies(lines.where(F.char_length("line") >= near_chars), max_edits, max_share))
+    firsts = places.groupBy("hash").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    firsts = stored(firsts)
+    often = F.broadcast(firsts.where(F.col("n") > OFTEN).select("hash", "first"))
+    long = lines.where(F.char_length("line") >= near_chars).join(often, "hash", "left")
+    long = long.where(F.col("first").isNull() | (F.col("at") == F.col("first"))).drop("first")
+    edited = stored(edited_copies(long, max_edits, max_share))
+    firsts = firsts.select("hash", "first")
     repeated = firsts.join(edited, "hash", "left_anti").union(edited.select("hash", F.lit(None).alias("first")))
     dropped = places.join(repeated, "hash").where(F.col("first").isNull() | (F.col("at") != F.col("first")))
     dropped = dropped.groupBy(F.col("at.row").alias("__row")).agg(F.collect_set("at.place").alias("__dropped"))

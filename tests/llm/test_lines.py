@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import time
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from paintflow.llm.common import possibly_among, shared_dir
 from paintflow.llm.lines import drop_repeated_lines, segment_keys, without_repeated_lines
 
 
@@ -93,6 +96,31 @@ def test_long_lines_with_other_words(spark):
     assert {r.doc_id for r in got} == copies and 100 < len(copies) < 300
 
 
+def test_texts_are_stored_once_and_not_for_each_key(spark):
+    """Made-up lines, each with a copy in which one word differs."""
+    rng = random.Random(5)
+    docs = []
+    for i in range(300):
+        words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+        docs += [(i, " ".join(words)), (1000 + i, " ".join([*words[:200], "other", *words[201:]]))]
+
+    def size():
+        folder = Path(shared_dir(spark).removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = size()
+    table = without_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert size() - before < 2 * sum(len(text) for _, text in docs)
+    assert table.where("n_dropped = 1").count() == 300
+
+
+def test_bitmap_keeps_all_hashes_and_few_others(spark):
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where("id < 2000").select("hash")
+    kept = {r.id for r in possibly_among(rows, "hash", wanted).collect()}
+    assert kept >= set(range(2000)) and len(kept) < 2000 + 18_000 * 0.3
+
+
 def test_repeated_rows_many_copies_and_empty_tables(spark):
     line = "a line of boilerplate that stands in every document, number "
     docs = spark.createDataFrame([(i, f"{line}{i % 10}\nown text {i:05}") for i in range(500)] + [(0, f"{line}0\nown text 00000")], "doc_id long, text string")
