@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 #: A side of a join is broadcast up to this many bytes, after its rows have been counted.
 BROADCAST_BYTES = 8 << 20
+#: Words of 64 bits in the largest bitmap of hashes; each takes a row of 32 bytes.
+BITMAP_WORDS = BROADCAST_BYTES // 32
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -44,22 +46,30 @@ def broadcast_if_small(df: DataFrame, row_bytes: int) -> DataFrame:
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df
 
 
-def possibly_among(df: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
-    """The rows of `df` whose 64-bit hash is among `hashes` (one column of the same name), and up to a quarter of the others.
+def possibly_marked(df: DataFrame, column: str, hashes: DataFrame, mark: str) -> DataFrame:
+    """`df` with the boolean `mark`: true if its 64-bit hash is among `hashes` (one column of the same name), and for few others.
 
-    A bitmap with four bits for each hash is broadcast, so few rows are left for an exact join to shuffle.
+    Each hash sets two bits in one of many words, which are broadcast. Up to BITMAP_WORDS * 8 hashes about
+    one in fifteen other rows is marked. With more hashes that share grows, but not what is broadcast.
     """
-    words = hashes.count() // 16 + 1
+    words = min(hashes.count() // 8 + 1, BITMAP_WORDS)
 
     def word(of: str) -> Column:
         return F.pmod(F.col(of), F.lit(words))
 
-    def bit(of: str) -> Column:
-        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(of, 48), F.lit(64)).cast("int"))
+    def bits(of: str) -> Column:
+        one, other = (F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(of, at), F.lit(64)).cast("int")) for at in (48, 54))
+        return one.bitwiseOR(other)
+
+    bitmap = stored(hashes.groupBy(word(column).alias("__word")).agg(F.bit_or(bits(column)).alias("__bits")))
+    joined = df.withColumn("__word", word(column)).join(F.broadcast(bitmap), "__word", "left")
+    found = F.coalesce(F.col("__bits").bitwiseAND(bits(column)) == bits(column), F.lit(False))
+    return joined.withColumn(mark, found).drop("__word", "__bits")
 
-    bits = hashes.groupBy(word(column).alias("__word")).agg(F.bit_or(bit(column)).alias("__bits"))
-    joined = df.withColumn("__word", word(column)).join(broadcast_if_small(stored(bits), 32), "__word")
-    return joined.where(F.col("__bits").bitwiseAND(bit(column)) != 0).drop("__word", "__bits")
+
+def possibly_among(df: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """The rows of `df` that `possibly_marked` marks, so few are left for an exact join to shuffle."""
+    return possibly_marked(df, column, hashes, "__among").where("__among").drop("__among")
 
 
 def lower_ascii(text: Column) -> Column:

@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paintflow.llm.common import possibly_among, row_key, stored
+from paintflow.llm.common import possibly_among, possibly_marked, row_key, stored
 
 #: Lines whose lengths fall into the same range of this width have segments of one size.
 CLASS_CHARS = 8
@@ -27,50 +27,70 @@ CLASS_WORDS, MIN_WORDS = 5, 15
 OFTEN = 1000
 
 
-def segment_keys(line: Column, max_edits: int, length: Column | None = None) -> Column:
-    """Array of hashes; lines that are within `max_edits` edits have one in common.
+def _classes(length: Column, width: int, least: int, max_edits: int) -> Column:
+    """Array of (width, longest, length): the classes of lengths, from `longest` on, in which something of this `length` is filed.
+
+    There is a null in place of a class that doesn't apply.
+    """
+    longest = length - length % width
+
+    def named(start: Column) -> Column:
+        return F.struct(F.lit(width).alias("width"), start.alias("longest"), length.alias("length"))
+
+    # Something just above the edge of its class can have a copy below it.
+    both = (length % width < max_edits) & (longest - width >= least)
+    return F.array(F.when(length >= least, named(longest)), F.when(both, named(longest - width)))
+
+
+def _segments(max_edits: int) -> Column:
+    """Array of (i, moved, last): segment i, moved by some places, or the last one as counted from the end.
 
     Take the first segment i that no more than i edits reach: it is unchanged, with i edits
     before it and the rest behind it. So it has moved by i places at most. With up to two edits,
     only the middle one can have moved, and what one line shows to the left the other
     shows to the right, or else its last segment is unchanged. Then moves to the right suffice.
     """
-    length = F.char_length(line) if length is None else length
-    return _keys(length, CLASS_CHARS, 0, max_edits, lambda start, size: F.substring(line, start, size))
+    found = [(0, 0, False), (max_edits, 0, True)]
+    found += [(i, moved, False) for i in range(1, max_edits) for moved in range(0 if max_edits <= 2 else -i, i + 1)]
+    return F.array(*(F.struct(F.lit(i).alias("i"), F.lit(moved).alias("moved"), F.lit(last).alias("last")) for i, moved, last in found))
 
 
-def word_keys(words: Column, max_edits: int) -> Column:
-    """The same for arrays of words that differ in at most `max_edits` words; none for short ones."""
-    return _keys(F.size(words), CLASS_WORDS, MIN_WORDS, max_edits, lambda start, size: F.slice(words, start, size))
+def _key(of: Column, segment: Column, max_edits: int, part: Callable[[Column, Column], Column]) -> Column:
+    """Hash of a segment in a class; `part` gives the piece at a start and of a size."""
+    size = F.floor(of.longest / (max_edits + 1)).cast("int")
+    start = F.when(segment.last, of.length - size + 1).otherwise(segment.i * size + segment.moved + 1)
+    return F.xxhash64(of.width, of.longest, segment.i, part(start, size))
 
 
-def _keys(length: Column, width: int, least: int, max_edits: int, part: Callable[[Column, Column], Column]) -> Column:
-    """Keys of something of this `length`, of which `part` gives the piece at a start and of a size; none below `least`."""
-    n = max_edits + 1
+def segment_keys(line: Column, max_edits: int) -> Column:
+    """Array of hashes; lines that are within `max_edits` edits have one in common."""
+    classes = F.array_compact(_classes(F.char_length(line), CLASS_CHARS, 0, max_edits))
+    keys = F.transform(classes, lambda c: F.transform(_segments(max_edits), lambda s: _key(c, s, max_edits, lambda *at: F.substring(line, *at))))
+    return F.flatten(keys)
 
-    def places(longest: Column) -> Column:
-        """(longest, segment, start, size) of each piece in the class of lengths from `longest`, a multiple of the class width."""
-        size = F.floor(longest / n).cast("int")
-        starts = [(0, F.lit(1)), (max_edits, length - size + 1)]
-        for segment in range(1, max_edits):
-            for moved in range(0 if max_edits <= 2 else -segment, segment + 1):
-                starts.append((segment, segment * size + (1 + moved)))
-        return F.array(*(F.struct(longest.alias("longest"), F.lit(i).alias("i"), start.alias("start"), size.alias("size")) for i, start in starts))
 
-    longest = length - length % width
-    none = F.filter(places(longest), lambda p: F.lit(False))
-    # Something just above the edge of its class can have a copy below it.
-    both = (length % width < max_edits) & (longest - width >= least)
-    own = F.when(both, F.concat(places(longest), places(longest - width))).when(length >= least, places(longest)).otherwise(none)
-    # One expression for all pieces: written out for each, they make code too long to be compiled.
-    return F.transform(own, lambda p: F.xxhash64(F.lit(width), p.longest, p.i, part(p.start, p.size)))
+def filed_lines(lines: DataFrame, max_edits: int) -> DataFrame:
+    """(hash, key) of `lines` (hash, line): their `segment_keys`, and the same for the words of long ones.
+
+    Lines of MIN_WORDS words or more share a key if they differ in at most `max_edits` words.
+    """
+    # Lengths and words are columns of their own, as each key needs them.
+    measured = lines.select("hash", "line", F.char_length("line").alias("length"), F.split("line", " ").alias("words"))
+    classes = F.concat(_classes(F.col("length"), CLASS_CHARS, 0, max_edits), _classes(F.size("words"), CLASS_WORDS, MIN_WORDS, max_edits))
+    # Segments become rows before they are hashed, as functions that go through arrays aren't compiled.
+    cut = measured.select("hash", "line", "words", F.explode(classes).alias("of")).where("of is not null")
+    cut = cut.select("*", F.explode(_segments(max_edits)).alias("segment"))
+    of_chars = _key(F.col("of"), F.col("segment"), max_edits, lambda *at: F.substring("line", *at))
+    of_words = _key(F.col("of"), F.col("segment"), max_edits, lambda *at: F.slice("words", *at))
+    return cut.select("hash", F.when(F.col("of.width") == CLASS_CHARS, of_chars).otherwise(of_words).alias("key"))
 
 
 def split_lines(docs: DataFrame) -> DataFrame:
     """(at, line, hash) of each line; `at` orders lines by doc_id and place, rows without id last."""
     # The key is taken before the lines are: beside them, the whole text would be hashed for each.
     rows = docs.select("doc_id", row_key().alias("row"), F.split("text", "\n").alias("lines"))
-    rows = rows.select("doc_id", "row", F.posexplode("lines").alias("place", "line"))
+    # Without "outer", a filter that splits each text twice more would be put before this.
+    rows = rows.select("doc_id", "row", F.posexplode_outer("lines").alias("place", "line")).where("line is not null")
     at = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row", "place")
     return rows.select(at.alias("at"), "line", F.xxhash64("line").alias("hash"))
 
@@ -81,10 +101,7 @@ def edited_copies(lines: DataFrame, max_edits: int, max_share: float) -> DataFra
     Keys are filed with the hash of their line. Texts are fetched once for each line that shares a
     key with another one, so what is shuffled grows with the lines and not with their keys.
     """
-    # Lengths and words are columns of their own, as each key needs them.
-    measured = lines.select("hash", "line", F.char_length("line").alias("length"), F.split("line", " ").alias("words"))
-    keys = F.concat(segment_keys(F.col("line"), max_edits, F.col("length")), word_keys(F.col("words"), max_edits))
-    filed = measured.select("hash", F.explode(keys).alias("key")).repartition("key")
+    filed = filed_lines(lines, max_edits).repartition("key")
     shared = filed.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low <> high")
     members = stored(filed.join(shared.select("key").hint("shuffle_hash"), "key").distinct())
     suspects = stored(members.select("hash").distinct())
@@ -136,7 +153,11 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 10, max_edits: int
     repeated = firsts.join(edited, "hash", "left_anti").union(edited.select("hash", F.lit(None).alias("first")))
     dropped = places.join(repeated, "hash").where(F.col("first").isNull() | (F.col("at") != F.col("first")))
     dropped = dropped.groupBy(F.col("at.row").alias("__row")).agg(F.collect_set("at.place").alias("__dropped"))
-    joined = docs.withColumn("__row", row_key()).join(dropped, "__row", "left")
+    dropped = stored(dropped)
+    # Only texts that may lose lines are shuffled to find out which.
+    marked = possibly_marked(docs.withColumn("__row", row_key()), "__row", dropped.select("__row"), "__changed")
+    unchanged = marked.where("not __changed").withColumn("__dropped", F.lit(None).cast("array<int>"))
+    joined = marked.where("__changed").join(dropped, "__row", "left").unionByName(unchanged).drop("__changed")
     own = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(own) - 1), "__dropped")
     # As a variable of the outer function, the split text is at hand for each line and not split again.

@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from paintflow.llm import common
 from paintflow.llm.common import possibly_among, shared_dir
 from paintflow.llm.lines import drop_repeated_lines, segment_keys, without_repeated_lines
 
@@ -121,6 +122,16 @@ def test_bitmap_keeps_all_hashes_and_few_others(spark):
     assert kept >= set(range(2000)) and len(kept) < 2000 + 18_000 * 0.3
 
 
+def test_bitmap_of_bounded_size_keeps_all_hashes(spark, monkeypatch):
+    """One in ten other rows at most as long as the bitmap may grow; more later, but never fewer of those wanted."""
+    rows = spark.range(20_000).select("id", F.xxhash64("id").alias("hash"))
+    wanted = rows.where("id < 2000").select("hash")
+    assert possibly_among(rows, "hash", wanted).count() < 2000 + 18_000 * 0.1
+    monkeypatch.setattr(common, "BITMAP_WORDS", 100)
+    kept = {r.id for r in possibly_among(rows, "hash", wanted).collect()}
+    assert kept >= set(range(2000)) and len(kept) < 2000 + 18_000 * 0.5
+
+
 def test_repeated_rows_many_copies_and_empty_tables(spark):
     line = "a line of boilerplate that stands in every document, number "
     docs = spark.createDataFrame([(i, f"{line}{i % 10}\nown text {i:05}") for i in range(500)] + [(0, f"{line}0\nown text 00000")], "doc_id long, text string")
