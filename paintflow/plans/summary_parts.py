@@ -25,6 +25,8 @@ SUMMARY_SCHEMA = (
     "station_5_defect_count int, total_defect_count int"
 )
 MAX_PARTS = 32
+#: Parts that one refresh in batches writes at most; with more batches, several share one.
+NEW_PARTS = 16
 
 
 def _figures() -> list:
@@ -71,6 +73,18 @@ def write_part(store: TableStore, rows: DataFrame, lo: int | None, hi: int | Non
     return {**part, **{k: found[k] for k in names if k in found}}, {k: v for k, v in found.items() if k not in names}
 
 
+def write_parts(store: TableStore, rows: DataFrame, lo: int, limits: list[int]) -> tuple[list[dict], str | None]:
+    """Write `rows` as a part for the ids up to each of the rising `limits`, in one pass; returns them and the time of the last id."""
+    place = sum(((F.col("history_id") > limit).cast("int") for limit in limits[:-1]), F.lit(0))
+    # In order of their ids, few tasks write to the same part.
+    path = store.stage(SUMMARY_TABLE, rows.repartitionByRange("history_id").withColumn("part", place), "part")
+    written = store.spark.read.schema(f"{SUMMARY_SCHEMA}, part int").parquet(path)
+    newest = F.max_by(F.col("date_time").cast("string"), "history_id").alias("newest")
+    found = {r.pop("part"): r for r in (row.asDict() for row in written.groupBy("part").agg(*_figures(), newest).collect())}
+    times = [found[i].pop("newest") for i in sorted(found)]
+    return [{"path": f"{path}/part={i}", "lo": ([lo, *limits])[i], "hi": limits[i], **found[i]} for i in sorted(found)], times[-1]
+
+
 def clip_parts(parts: list[dict], low: int) -> list[dict]:
     """Parts restricted to ids <= low; parts left empty are dropped."""
     out = []

@@ -264,6 +264,36 @@ def test_refresh_writes_only_its_window(spark, tiny):
         assert spark.read.parquet(p["path"]).count() <= 10 + 3
 
 
+def test_many_batches_take_no_more_jobs_than_few(spark):
+    """Each batch has its row in the run log, with the ids that it adds and replays."""
+    ids = [i * i % 7 + 10 * i for i in range(1, 101)]
+    stored = ids[:20]
+    rows = [{"history_id": i, "model": 1, "color": 1, "date_time": ntz("2026-01-01 00:00:00")} for i in ids]
+    inspections, none, models = make(spark, "inspections", rows), make(spark, "inspection_defects", []), make(spark, "model_attributes", [])
+
+    def refreshed(size):
+        s = store(spark, f"t-batches-{size}")
+        defect_refresh.refresh_defect_summary(spark, s, inspections.where(F.col("history_id") <= stored[-1]), none, models)
+        spark.sparkContext.setJobGroup(f"batches-{size}", "")
+        out = defect_refresh.refresh_defect_summary(spark, s, inspections, none, models, replay=35, batch_size=size)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"batches-{size}"))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert sorted(r.history_id for r in out.collect()) == ids
+        want, before = [], stored[-1]
+        while True:
+            after = ([i for i in ids if i > before][:size] or [before])[-1]
+            batch = [i for i in ids if before - 35 < i <= after]
+            want.append((len(batch), len(batch), batch[0], batch[-1], str(before), str(after)))
+            if before == after:
+                break
+            before = after
+        log = audit.refresh_audit(audit.read_run_log(spark, s.root), defect_refresh.JOB_NAME, len(want)).drop("run_id").collect()
+        assert [tuple(r)[5:] for r in log] == want[::-1]
+        return jobs
+
+    assert refreshed(2) <= refreshed(20) * 1.5
+
+
 def test_warehouse_refresh_publishes_all_tables_at_once(spark, tiny):
     from paintflow.plans import warehouse_refresh
 
