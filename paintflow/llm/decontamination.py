@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from paintflow.llm.common import broadcast_blocks, broadcast_if_small, lower_ascii, row_key, stored
 
-#: ASCII letters and digits, and everything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Lower-case ASCII letters, digits, and everything outside ASCII. Java takes ten times as long if the class is written as a negation.
+WORD = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 #: Words in a shingle; fewer if an item is shorter.
 SHINGLE_WORDS = 3
 
@@ -26,6 +26,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
 
 
+def word_count(text: Column) -> Column:
+    """The number of `words`, counted without cutting them out or changing their case."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD.replace("a-z", "A-Za-z"))).cast("long")
+
+
 def item_windows(items: DataFrame, window_words: int) -> DataFrame:
     """(item_id string, window_id, window array) of each item; one window if it is shorter."""
     split = items.select(F.col("item_id").cast("string").alias("item_id"), words(F.col("text")).alias("w")).where("size(w) > 0")
@@ -73,14 +78,14 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     without words match nothing. An item without id still marks words, but isn't counted. Rows
     that repeat doc_id and text get the same result each.
     """
-    split = docs.select("doc_id", row_key().alias("row"), words(F.col("text")).alias("w"))
-    sized = split.select("doc_id", "row", F.size("w").cast("long").alias("n_words"))
+    split = docs.select(row_key().alias("row"), words(F.col("text")).alias("w"))
+    sized = docs.select("doc_id", row_key().alias("row"), word_count(F.col("text")).alias("n_words"))
     windows = stored(item_windows(items, window_words))
     none = F.sha2(F.lit(""), 256)
     if windows.isEmpty():
         found = {"n_hit": F.lit(0).cast("long"), "n_items": F.lit(0).cast("long"), "items_sha256": none}
         return sized.withColumns(found).withColumn("contaminated", F.lit(False))
-    hits = stored(window_hits(split.select("row", "w"), windows.select("window_id", "window").distinct()).distinct())
+    hits = stored(window_hits(split, windows.select("window_id", "window").distinct()).distinct())
     covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
     marked = hits.select("row", covered.alias("place")).distinct().groupBy("row").agg(F.count("*").alias("n_hit"))
     ids = broadcast_if_small(windows.select("window_id", "item_id"), 64)

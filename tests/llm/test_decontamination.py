@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
-from paintflow.llm.decontamination import contamination, drop_contaminated
+from pyspark.sql import functions as F
+
+from paintflow.llm.decontamination import contamination, drop_contaminated, words
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -66,3 +69,21 @@ def test_empty_tables(spark):
     assert contamination(docs, items.limit(0)).first().contaminated is False
     assert contamination(docs.limit(0), items).count() == 0
     assert contamination(docs, items).first().n_hit == 10
+
+
+def test_words_are_found_fast(spark):
+    """The same words as the negated class finds, in less than half its time."""
+    every = "".join(f"{chr(c)}a" for c in [*range(1, 0xD800), *range(0xE000, 0x11000), 0x1F600, 0x10FFFF])
+    row = spark.createDataFrame([(every,)], "text string").select(words(F.col("text"))).first()
+    assert row[0] == split(every)
+    texts = spark.range(0, 4000, 1, 4).select(F.repeat(F.concat(F.lit("some Été words, "), "id"), 200).alias("text")).localCheckpoint()
+
+    def seconds(found):
+        taken = []
+        for _ in range(3):
+            started = time.monotonic()
+            texts.agg(F.sum(F.size(found))).first()
+            taken.append(time.monotonic() - started)
+        return min(taken)
+
+    assert seconds(words(F.col("text"))) < seconds(F.regexp_extract_all("text", F.lit(WORD.pattern), F.lit(0))) / 2
